@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.minhash import minhash_band_keys
 from newsloom.functions.urls import canonical_url
 from newsloom.operators.pages import ERROR_CONTENT
 from newsloom.operators.store import best_row_per_url
@@ -42,20 +43,19 @@ def exact_duplicate_content(stored: DataFrame) -> DataFrame:
                     F.col("content_chars").cast("int")))
 
 
-def shingle_digests(text, width: int = 5):
-    """Distinct 64-bit digests of the ``width``-word shingles of a text."""
-    words = F.split(text, " ")
-    n = F.size(words) - F.lit(width - 1)
-    starts = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(
-        starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, width), " "))))
+# Five consecutive space-separated words starting at a word start.
+SHINGLE = r"(?:^| )(?=([^ ]+ [^ ]+ [^ ]+ [^ ]+ [^ ]+))"
 
 
-def minhash_bands(digests, bands: int, rows: int):
-    """One 64-bit key per LSH band from ``bands * rows`` MinHash values."""
-    sig = [F.array_min(F.transform(digests, lambda x, s=s: F.xxhash64(x.bitwiseXOR(F.lit(s)))))
-           for s in range(1, bands * rows + 1)]
-    return F.array(*[F.xxhash64(F.lit(b), *sig[b * rows:(b + 1) * rows]) for b in range(bands)])
+def shingle_digests(text):
+    """Distinct 64-bit digests of the 5-word shingles of a text (native regex)."""
+    shingles = F.array_distinct(F.regexp_extract_all(text, F.lit(SHINGLE), 1))
+    return F.transform(shingles, lambda s: F.xxhash64(s))
+
+
+def band_keys(digests, bands: int, rows: int):
+    """LSH band keys of a digest set, from its MinHash signature."""
+    return minhash_band_keys(digests, F.lit(bands), F.lit(rows))
 
 
 def near_duplicate_articles(stored: DataFrame, threshold: float = 0.8, bands: int = 12,
@@ -67,13 +67,16 @@ def near_duplicate_articles(stored: DataFrame, threshold: float = 0.8, bands: in
     With 12 bands of 5 rows a pair with Jaccard 0.9 becomes a candidate with
     probability above 0.9999 and one with 0.5 about 0.3; every candidate is
     then scored exactly and kept when its similarity reaches ``threshold``.
+    The shingle and signature table is checkpointed once, because both the
+    banding and the scoring read it.
     """
     docs = (best_row_per_url(stored).where(_substantial(F.col("content")))
             .select("url", F.sha2("content", 256).alias("digest"), "content"))
     texts = (docs.dropDuplicates(["digest"])
              .select("digest", shingle_digests(F.col("content")).alias("sh"))
              .where(F.size("sh") > 0))
-    texts = texts.select("digest", "sh", minhash_bands(F.col("sh"), bands, rows).alias("bk"))
+    texts = (texts.select("digest", "sh", band_keys(F.col("sh"), bands, rows).alias("bk"))
+             .checkpoint(eager=True))
     keys = texts.select("digest", F.posexplode("bk").alias("band", "key"))
     a, b = keys.alias("a"), keys.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
