@@ -24,7 +24,19 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A named table of the folder, spread over at least the cluster's cores."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a table that arrives in fewer splits than there are cores.
+
+    A small file with one row group is read by one task; page extraction
+    over it would then use one core. Large inputs already have many splits
+    and pass through unchanged, so they pay no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
