@@ -71,6 +71,12 @@ def page_texts(pages: DataFrame) -> DataFrame:
             .select("fetch_id", clean_text(F.col("text")).alias("content")))
 
 
+def page_contents(pages: DataFrame) -> DataFrame:
+    """Cleaned main text of the latest successful download of every fetched URL."""
+    return (latest_success(pages).join(page_texts(pages), "fetch_id", "left")
+            .select("url", F.coalesce("content", F.lit("")).alias("content")))
+
+
 def url_to_content(flat: DataFrame, pages: DataFrame) -> DataFrame:
     """Cleaned main text of each distinct article URL, or 'Error'.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import clean_text
 from newsloom.functions.times import utc_date_of_text
-from newsloom.operators.pages import ERROR_CONTENT, latest_success, page_texts, url_to_content
+from newsloom.operators.pages import ERROR_CONTENT, latest_success, page_contents, page_texts
 from newsloom.operators.responses import (
     body_articles, flat_columns, flatten_articles, has_articles_array,
     latest_response_per_request)
@@ -33,9 +33,10 @@ def enrich_articles(flat: DataFrame, pages: DataFrame, keep: tuple[str, ...] = (
 
     Rows and repeats are kept; ``content`` is 'Error' when the URL is null or
     has no successful download. Columns come in the output table's order,
-    after any ``keep`` columns.
+    after any ``keep`` columns. The articles are read once: they are joined
+    to the per-URL page contents, which do not depend on them.
     """
-    contents = url_to_content(flat, pages)
+    contents = page_contents(pages)
     return (flat.join(contents, "url", "left")
             .select(*keep, "author", "publishedat", "source_id", "source_name", "title", "url",
                     "urltoimage",
