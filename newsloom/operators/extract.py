@@ -85,12 +85,15 @@ def _link_words(piece: Column) -> Column:
 
 
 def page_structure(pages: DataFrame, key: str = "fetch_id",
-                   html: str = "html", carry: tuple[str, ...] = ()) -> DataFrame:
+                   html: str = "html", carry: tuple[str, ...] = (),
+                   distinct: bool = True) -> DataFrame:
     """One row per page: its title and its ordered block array.
 
     ``blocks`` holds ``struct<block_no, text, words, link_words>`` for every
     non-empty visible text block. Pages with null html are skipped; exact
-    repeats of a key are kept once. ``carry`` names columns passed through.
+    repeats of a key are kept once (``distinct=False`` leaves that to the
+    caller, which can then drop repeats after reducing the page further).
+    ``carry`` names columns passed through.
     """
     h = F.col(html)
     body = F.regexp_replace(h, REMOVE_PATTERN, "")
@@ -117,8 +120,8 @@ def page_structure(pages: DataFrame, key: str = "fetch_id",
     title = F.when(F.col("_has_title"),
                    _normalise(F.regexp_replace(F.element_at("_pieces", -1),
                                                f"[{LINK_OPEN}{LINK_CLOSE}]", "")))
-    return (staged.select(F.col(key), *carry, title.alias("title"), numbered.alias("blocks"))
-            .dropDuplicates([key]))
+    out = staged.select(F.col(key), *carry, title.alias("title"), numbered.alias("blocks"))
+    return out.dropDuplicates([key]) if distinct else out
 
 
 def _neighbour(blocks: Column, i: Column, field: str) -> Column:
@@ -189,12 +192,12 @@ def _blocks_only(c: Column) -> Column:
 
 
 def article_structure(pages: DataFrame, key: str = "fetch_id",
-                      html: str = "html") -> DataFrame:
+                      html: str = "html", distinct: bool = True) -> DataFrame:
     """Per page: title, classified blocks, selected blocks and sentence blocks.
 
     Each stage is its own projection so that the folds run once per page.
     """
-    s = page_structure(pages, key, html)
+    s = page_structure(pages, key, html, distinct=distinct)
     s = s.select(key, "title", _classified(F.col("blocks")).alias("classified"))
     s = s.select(key, "title", "classified",
                  _before_comments(F.col("classified")).alias("before"))
@@ -260,9 +263,14 @@ def main_text(sentences: Column) -> Column:
 
 
 def extract_main_text(pages: DataFrame, key: str = "fetch_id", html: str = "html") -> DataFrame:
-    """Uncleaned article text of every page with html, one row per key."""
-    return (article_structure(pages, key, html)
-            .select(key, main_text(F.col("sentences")).alias("text")))
+    """Uncleaned article text of every page with html, one row per key.
+
+    Repeated fetches are dropped after each page is reduced to its text,
+    the smallest form it takes, so only texts cross the shuffle.
+    """
+    return (article_structure(pages, key, html, distinct=False)
+            .select(key, main_text(F.col("sentences")).alias("text"))
+            .dropDuplicates([key]))
 
 
 def host_template_blocks(pages: DataFrame, min_pages: int = 3,
