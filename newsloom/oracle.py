@@ -486,6 +486,27 @@ SELECT doc_id, regexp_replace(regexp_replace(regexp_replace({_TRIM_SQL},
 FROM documents
 """
 
+STREAM_DEDUPE_FETCHES_SQL = """
+SELECT DISTINCT ON (fetch_id) fetch_id, url, host, fetched_at, status, content_type, html, error
+FROM fetched_pages
+"""
+
+STREAM_FETCH_FAILURES_SQL = """
+WITH a AS (SELECT DISTINCT ON (fetch_id) * FROM fetched_pages)
+SELECT CAST(fetched_at AS DATE) AS day, host, count(*) AS attempts,
+       sum(CASE WHEN html IS NULL THEN 1 ELSE 0 END) AS failures,
+       sum(CASE WHEN html IS NULL AND error = 'read timed out' THEN 1 ELSE 0 END) AS timeouts
+FROM a GROUP BY ALL
+"""
+
+STREAM_ARTICLE_COUNTS_SQL = f"""
+WITH {ELEMENTS_CTE}
+SELECT date_trunc('hour', requested_at) AS window_start,
+       date_trunc('hour', requested_at) + INTERVAL 1 HOUR AS window_end,
+       source_name, count(*) AS elements, count(DISTINCT url) AS urls
+FROM flat_once GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "scan_parameters": SCAN_PARAMETERS_SQL,
     "preview_parameters": PREVIEW_PARAMETERS_SQL,
@@ -527,4 +548,7 @@ ORACLE_SQL: dict[str, str] = {
     "text_printable_ascii": TEXT_PRINTABLE_ASCII_SQL,
     "text_drop_hex_escapes": TEXT_DROP_HEX_ESCAPES_SQL,
     "clean_text": CLEAN_TEXT_SQL,
+    "stream_dedupe_fetches": STREAM_DEDUPE_FETCHES_SQL,
+    "stream_fetch_failures": STREAM_FETCH_FAILURES_SQL,
+    "stream_article_counts": STREAM_ARTICLE_COUNTS_SQL,
 }
