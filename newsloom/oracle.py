@@ -404,7 +404,7 @@ w AS (SELECT url, source_name, {_HOST} AS host FROM flat_once
 SOURCE_COVERAGE_SQL = f"""
 {_CATALOGUE_MATCH}
 SELECT s.source_id, s.host, count(DISTINCT w.url) AS urls, count(w.url) AS elements,
-       sum(CASE WHEN w.url IS NOT NULL AND w.source_name IS DISTINCT FROM s.name THEN 1 ELSE 0 END)
+       sum(CASE WHEN w.url IS NOT NULL AND w.source_name <> s.name THEN 1 ELSE 0 END)
          AS name_mismatch
 FROM news_sources s LEFT JOIN w ON w.host = s.host
 GROUP BY s.source_id, s.host
