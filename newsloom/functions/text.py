@@ -95,7 +95,17 @@ def clean_text(c: Column | str, ascii_only: bool = True) -> Column:
     return F.regexp_replace(out, _lit(HEX_ESCAPE), _lit(""))
 
 
+# A run of Unicode whitespace: the ASCII whitespace, the information
+# separators U+001C..U+001F, and the Unicode space and line-break characters.
+UNICODE_WHITESPACE_RUN = (r"[\x09-\x0D\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                          r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
+
+
 def collapse_spaces(c: Column | str) -> Column:
-    """Trim ASCII whitespace and make inner whitespace runs one space."""
-    out = F.regexp_replace(_col(c), _lit(ASCII_WHITESPACE_RUN), _lit(" "))
+    """Trim whitespace (Unicode included) and make inner runs one space.
+
+    Used for matching keys such as headlines and bylines, where a no-break
+    space and a space should compare equal.
+    """
+    out = F.regexp_replace(_col(c), _lit(UNICODE_WHITESPACE_RUN), _lit(" "))
     return F.regexp_replace(out, _lit(r"^ | $"), _lit(""))

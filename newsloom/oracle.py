@@ -68,6 +68,11 @@ def _has_articles(body: str) -> str:
 
 ELEMENTS_CTE = _ELEMENTS_TEMPLATE.replace("{has_articles}", _has_articles("r.body"))
 
+# Whitespace for matching keys: ASCII whitespace, U+001C..U+001F and the
+# Unicode space and line-break characters.
+_WS_RUN = (r"[\x09-\x0D\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+           r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
+
 SCAN_PARAMETERS_SQL = "SELECT * FROM search_params"
 
 PREVIEW_PARAMETERS_SQL = "SELECT * FROM search_params ORDER BY request_id LIMIT 20"
@@ -305,10 +310,10 @@ SELECT source_name, CAST({_iso_ts('publishedat')} AS DATE) AS published_date,
 FROM article_store GROUP BY ALL
 """
 
-TOP_AUTHORS_BY_SOURCE_SQL = """
+TOP_AUTHORS_BY_SOURCE_SQL = f"""
 WITH a AS (
   SELECT DISTINCT source_name, url,
-         lower(regexp_replace(regexp_replace(author, '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g'),
+         lower(regexp_replace(regexp_replace(author, '{_WS_RUN}', ' ', 'g'),
                               '^ | $', '', 'g')) AS author
   FROM article_store WHERE source_name IS NOT NULL AND author IS NOT NULL),
 c AS (SELECT source_name, author, count(DISTINCT url) AS articles FROM a
@@ -347,7 +352,7 @@ FROM d GROUP BY content HAVING count(*) >= 2
 
 TITLE_DUPLICATES_SQL = f"""
 WITH {ELEMENTS_CTE},
-t AS (SELECT lower(regexp_replace(regexp_replace(title, '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g'),
+t AS (SELECT lower(regexp_replace(regexp_replace(title, '{_WS_RUN}', ' ', 'g'),
                                   '^ | $', '', 'g')) AS title_key, url, source_name
       FROM flat WHERE url IS NOT NULL AND title IS NOT NULL)
 SELECT title_key, count(DISTINCT url) AS n_urls, list_sort(list(DISTINCT url)) AS urls,
