@@ -75,6 +75,8 @@ def test_stream_jobs_equal_batch(spark, sf001):
     stored = jobs.stream_ingest_articles(spark, sf001)
     assert stored.count() == stored.select("url").distinct().count()
     assert stored.count() == flat.select("url").where("url is not null").distinct().count()
+    contents = P.url_to_content(flat, pages).withColumnRenamed("content", "expected")
+    assert stored.join(contents, "url").where("content <> expected").count() == 0
 
 
 def test_stream_restart_adds_nothing(spark, sf001, tmp_path):
