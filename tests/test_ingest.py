@@ -116,3 +116,29 @@ def test_retry_replays_recorded_attempts(spark, sf001):
     assert len(api) == spark.read.parquet(f"{sf001}/search_params.parquet").count()
     assert (api.attempts.between(1, 5)).all()
     assert (api[api.succeeded].status == 200).all()
+
+
+def test_retry_attempts_match_recorded_history(spark, sf001):
+    import json
+
+    res = jobs.retry_until_success(spark, sf001).toPandas()
+    api = res[res.kind == "api"].set_index("item")
+    recorded = (spark.read.parquet(f"{sf001}/api_responses.parquet")
+                .dropDuplicates(["response_id"]).toPandas()
+                .sort_values(["request_id", "requested_at", "response_id"]))
+
+    def usable(row):
+        if row.status != 200 or row.body is None:
+            return False
+        try:
+            doc = json.loads(row.body)
+        except ValueError:
+            return False
+        return isinstance(doc, dict) and isinstance(doc.get("articles"), list)
+
+    for rid in spark.read.parquet(f"{sf001}/search_params.parquet").toPandas().request_id:
+        history = [usable(r) for r in recorded[recorded.request_id == rid].itertuples()]
+        first_ok = next((i + 1 for i, ok in enumerate(history) if ok), None)
+        expected = (first_ok, True) if first_ok and first_ok <= 5 else (5, False)
+        got = api.loc[str(rid)]
+        assert (int(got.attempts), bool(got.succeeded)) == expected, rid
