@@ -15,9 +15,11 @@ reading it twice, and expect at-least-once delivery when tasks are retried.
 from __future__ import annotations
 
 import concurrent.futures
+import re
 import sys
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
@@ -50,27 +52,55 @@ class ReplayTransport:
                              "error": error.where(~nothing, self.missing)})
 
 
+_PRIVATE_HOST = re.compile(
+    r"^(localhost|10\.\d+\.\d+\.\d+|127\.\d+\.\d+\.\d+|169\.254\.\d+\.\d+|"
+    r"172\.(1[6-9]|2\d|3[01])\.\d+\.\d+|192\.168\.\d+\.\d+)(:\d+)?$", re.I)
+
+
+def safe_target(url: str) -> bool:
+    """The same fetch-safety rule as ``unsafe_reason``, for redirect targets."""
+    parts = urllib.parse.urlsplit(url)
+    return (parts.scheme.lower() in ("http", "https") and bool(parts.hostname)
+            and "@" not in parts.netloc and not _PRIVATE_HOST.match(parts.netloc))
+
+
+class _Redirects(urllib.request.HTTPRedirectHandler):
+    def __init__(self, limit: int):
+        self.max_redirections = limit
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if not safe_target(newurl):
+            raise urllib.error.URLError(f"unsafe redirect to {newurl}")
+        return super().redirect_request(req, fp, code, msg, headers, newurl)
+
+
 class HttpTransport:
     """GET each URL with timeouts, a size cap and a small thread pool per task.
 
-    Credentials belong to the transport (``headers``), never to a table.
+    Redirects are capped and must stay on safe targets; requests to one host
+    from one task are spaced by ``per_host_interval`` seconds. Credentials
+    belong to the transport (``headers``), never to a table.
     """
 
     def __init__(self, url_col: str = "request_url", connect_timeout: float = 20.0,
                  read_timeout: float = 100.0, max_bytes: int = 5_000_000, threads: int = 8,
-                 headers: dict[str, str] | None = None):
+                 headers: dict[str, str] | None = None, max_redirects: int = 5,
+                 per_host_interval: float = 0.0):
         self.url_col = url_col
         self.timeout = max(connect_timeout, read_timeout)
         self.max_bytes = max_bytes
         self.threads = threads
         self.headers = dict(headers or {})
+        self.max_redirects = max_redirects
+        self.per_host_interval = per_host_interval
 
     def _one(self, url):
         if url is None:
             return None, None, "no url"
         try:
             req = urllib.request.Request(url, headers=self.headers)
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            opener = urllib.request.build_opener(_Redirects(self.max_redirects))
+            with opener.open(req, timeout=self.timeout) as resp:
                 raw = resp.read(self.max_bytes + 1)
                 if len(raw) > self.max_bytes:
                     return resp.status, None, "body too large"
@@ -82,10 +112,26 @@ class HttpTransport:
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
+    def _host_sequence(self, urls):
+        """Run one host's URLs in order, spaced by the per-host interval."""
+        out = []
+        for i, (pos, url) in enumerate(urls):
+            if i and self.per_host_interval > 0:
+                time.sleep(self.per_host_interval)
+            out.append((pos, self._one(url)))
+        return out
+
     def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
+        by_host: dict[str, list] = {}
+        for pos, url in enumerate(batch[self.url_col].tolist()):
+            host = urllib.parse.urlsplit(url).netloc.lower() if url else ""
+            by_host.setdefault(host, []).append((pos, url))
+        results = [None] * len(batch)
         with concurrent.futures.ThreadPoolExecutor(self.threads) as pool:
-            out = list(pool.map(self._one, batch[self.url_col].tolist()))
-        return pd.DataFrame(out, columns=["status", "body", "error"])
+            for done in pool.map(self._host_sequence, by_host.values()):
+                for pos, result in done:
+                    results[pos] = result
+        return pd.DataFrame(results, columns=["status", "body", "error"])
 
 
 def rest_fanout(requests: DataFrame, transport: Callable[[pd.DataFrame], pd.DataFrame],

@@ -142,3 +142,10 @@ def test_retry_attempts_match_recorded_history(spark, sf001):
         expected = (first_ok, True) if first_ok and first_ok <= 5 else (5, False)
         got = api.loc[str(rid)]
         assert (int(got.attempts), bool(got.succeeded)) == expected, rid
+
+
+def test_redirect_targets_follow_the_safety_rule():
+    assert rest.safe_target("https://news.example/a?b=1")
+    for url in ("http://10.1.2.3/", "ftp://news.example/", "https://user@news.example/",
+                "http://LOCALHOST:8080/x", "http://192.168.0.9/", "https:///nohost"):
+        assert not rest.safe_target(url), url
