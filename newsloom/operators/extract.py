@@ -293,3 +293,26 @@ def host_template_blocks(pages: DataFrame, min_pages: int = 3,
             .withColumn("share", F.col("pages") / F.col("host_pages"))
             .where((F.col("pages") >= min_pages) & (F.col("share") >= min_share))
             .select("host", "text", "pages", "share"))
+
+
+def extraction_health_by_host(pages: DataFrame) -> DataFrame:
+    """Per host: how often extraction finds article text, and how much.
+
+    Over distinct fetches with html: ``pages`` counts them, ``empty`` those
+    whose main text is '', ``empty_share`` their share, and ``avg_words`` the
+    mean word count of the main text. A host whose template defeats the
+    block rules shows up with a high empty share or very few words.
+    """
+    texts = (article_structure(pages, distinct=False)
+             .select("fetch_id", main_text(F.col("sentences")).alias("text"))
+             .dropDuplicates(["fetch_id"]))
+    hosts = pages.where(F.col("html").isNotNull()).select("fetch_id", "host") \
+        .dropDuplicates(["fetch_id"])
+    words = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "[ \n]")))
+    return (texts.join(hosts, "fetch_id")
+            .groupBy("host")
+            .agg(F.count("*").alias("pages"),
+                 F.sum((F.col("text") == "").cast("long")).alias("empty"),
+                 F.avg(words).alias("avg_words"))
+            .withColumn("empty_share", F.col("empty") / F.col("pages"))
+            .select("host", "pages", "empty", "empty_share", "avg_words"))

@@ -279,6 +279,11 @@ def extract_main_text(spark, d):
     return X.extract_main_text(_pages(spark, d))
 
 
+def extraction_health_by_host(spark, d):
+    """Share of empty extractions and mean extracted words per host."""
+    return X.extraction_health_by_host(_pages(spark, d))
+
+
 def host_template_blocks(spark, d):
     return X.host_template_blocks(_pages(spark, d))
 

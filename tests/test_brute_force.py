@@ -120,3 +120,16 @@ def test_block_classifier_accuracy(spark, sf001):
     assert accuracy >= 0.9 and accuracy > majority
     scores = jobs.predict_content_blocks(spark, sf001)
     assert scores.where("score < 0 or score > 1 or (score >= 0.5) != is_content").count() == 0
+
+
+def test_extraction_health_by_host(spark, sf001):
+    fetch = _fetches(spark, sf001)
+    per_host = collections.defaultdict(list)
+    for r in fetch.values():
+        text = RX.main_text(r.html)
+        per_host[r.host].append(len([w for w in text.replace("\n", " ").split(" ") if w]))
+    expected = {h: (len(v), sum(1 for n in v if n == 0), round(sum(v) / len(v), 9))
+                for h, v in per_host.items()}
+    got = {r.host: (r.pages, r.empty, round(r.avg_words, 9))
+           for r in jobs.extraction_health_by_host(spark, sf001).collect()}
+    assert got == expected
