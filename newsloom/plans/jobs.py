@@ -65,14 +65,17 @@ def preview_parameters(spark, d):
 
 
 def validate_parameters(spark, d):
+    """Parameter rows the API would refuse, with sorted problem codes, to quarantine."""
     return Q.validate_parameters(_params(spark, d))
 
 
 def build_requests(spark, d):
+    """One form-encoded API request URL per parameter row."""
     return Q.build_requests(_params(spark, d))
 
 
 def dedupe_requests(spark, d):
+    """Parameter rows that would send identical requests, collapsed to one (saves quota)."""
     return Q.dedupe_requests(_params(spark, d))
 
 
@@ -144,39 +147,48 @@ def retry_until_success(spark, d):
 # --- responses -----------------------------------------------------------------
 
 def decode_responses(spark, d):
+    """Per distinct response: did the body parse, its status, total and article count."""
     return R.decode_responses(_responses(spark, d))
 
 
 def infer_response_schema(spark, d):
+    """Every JSON path in the parseable bodies, its kinds and how many bodies hold it."""
     checkpoint_dir(spark)
     return R.infer_response_schema(_responses(spark, d))
 
 
 def select_articles(spark, d):
+    """Each response projected to its typed article array."""
     return R.select_articles(_responses(spark, d))
 
 
 def explode_articles(spark, d):
+    """One row per article element, with its position in the array."""
     return R.explode_articles(_responses(spark, d))
 
 
 def flatten_articles(spark, d):
+    """Article fields lifted into flat lower-case columns."""
     return _flat(spark, d)
 
 
 def quarantine_bad_responses(spark, d):
+    """Responses without a usable article list, with the first failing reason."""
     return R.quarantine_bad_responses(_responses(spark, d))
 
 
 def request_status_summary(spark, d):
+    """API calls and requests per HTTP status, to watch rate limits."""
     return R.request_status_summary(_responses(spark, d))
 
 
 def validate_articles(spark, d):
+    """Article elements that cannot be stored or fetched as they are, with reasons."""
     return R.validate_articles(_responses(spark, d))
 
 
 def enrich_articles(spark, d):
+    """Flat articles plus cleaned page main text and description, in output order."""
     return I.enrich_articles(_flat(spark, d), _pages(spark, d))
 
 
@@ -187,30 +199,37 @@ def _docs(spark, d, fn):
 
 
 def text_trim(spark, d):
+    """Documents with characters up to U+0020 stripped from both ends."""
     return _docs(spark, d, T.text_trim)
 
 
 def text_collapse_whitespace(spark, d):
+    """Documents with each ASCII whitespace run made one space."""
     return _docs(spark, d, T.text_collapse_whitespace)
 
 
 def text_drop_controls(spark, d):
+    """Documents without characters below U+0020."""
     return _docs(spark, d, T.text_drop_controls)
 
 
 def text_strip_edges(spark, d):
+    """Documents without whitespace before line ends or at the start."""
     return _docs(spark, d, T.text_strip_edges)
 
 
 def text_printable_ascii(spark, d):
+    """Documents reduced to printable ASCII."""
     return _docs(spark, d, T.text_printable_ascii)
 
 
 def text_drop_hex_escapes(spark, d):
+    """Documents without literal byte escapes such as \\xe2."""
     return _docs(spark, d, T.text_drop_hex_escapes)
 
 
 def clean_text(spark, d):
+    """Documents cleaned by the full four-pass cleaning."""
     return _docs(spark, d, T.clean_text)
 
 
@@ -224,58 +243,72 @@ def fetch_pages(spark, d):
 
 
 def url_to_content(spark, d):
+    """Each distinct article URL with its cleaned main text, or 'Error'."""
     return P.url_to_content(_flat(spark, d), _pages(spark, d))
 
 
 def content_errors(spark, d):
+    """Why article URLs have content 'Error', with the last fetch failure."""
     return P.content_errors(_flat(spark, d), _pages(spark, d))
 
 
 def latest_page_per_url(spark, d):
+    """Last attempt and last success of every downloaded URL."""
     return P.latest_page_per_url(_pages(spark, d))
 
 
 def dead_links(spark, d):
+    """URLs whose latest download says the page is gone (404 or 410)."""
     return P.dead_links(_pages(spark, d))
 
 
 def pending_page_fetches(spark, d):
+    """The fetch queue: safe article URLs without a successful download."""
     return P.pending_page_fetches(_flat(spark, d), _pages(spark, d))
 
 
 def unsafe_urls(spark, d):
+    """Article URLs that must never be fetched, with the reason."""
     return P.unsafe_urls(_flat(spark, d))
 
 
 def page_changes(spark, d):
+    """URLs whose main text changed between first and latest successful download."""
     return P.page_changes(_pages(spark, d))
 
 
 def fetch_status_by_host(spark, d):
+    """Download successes, failures and the top error per host."""
     return P.fetch_status_by_host(_pages(spark, d))
 
 
 def page_blocks(spark, d):
+    """Ordered visible text blocks and the title of every downloaded page."""
     return X.page_blocks(_pages(spark, d))
 
 
 def block_features(spark, d):
+    """Words, linked words and link density of every block."""
     return X.block_features(_pages(spark, d))
 
 
 def classify_blocks(spark, d):
+    """Content or boilerplate label of every block."""
     return X.classify_blocks(_pages(spark, d))
 
 
 def select_article_blocks(spark, d):
+    """Blocks of each page's main content run, cut before comments."""
     return X.select_article_blocks(_pages(spark, d))
 
 
 def sentence_blocks(spark, d):
+    """Selected blocks that hold a full clause."""
     return X.sentence_blocks(_pages(spark, d))
 
 
 def extract_main_text(spark, d):
+    """Uncleaned main text of every page, blocks joined by line feeds."""
     return X.extract_main_text(_pages(spark, d))
 
 
@@ -285,16 +318,19 @@ def extraction_health_by_host(spark, d):
 
 
 def host_template_blocks(spark, d):
+    """Block texts repeated across a host's pages: its site template."""
     return X.host_template_blocks(_pages(spark, d))
 
 
 # --- labels and the learned classifier -------------------------------------------
 
 def block_label_agreement(spark, d):
+    """Majority label and annotator disagreement per labelled block."""
     return L.block_label_agreement(_t(spark, d, "block_labels"))
 
 
 def extraction_quality(spark, d):
+    """Word-level precision and recall of the extraction per labelled page."""
     return L.extraction_quality(_pages(spark, d), _t(spark, d, "block_labels"))
 
 
@@ -329,6 +365,7 @@ def ingest_articles_upsert(spark, d):
 
 
 def upsert_articles(spark, d):
+    """Enriched articles upserted by url into a new snapshot of the stored table."""
     rows = I.enrich_articles(_flat(spark, d), _pages(spark, d))
     out = staging_path(spark, "article_store_snapshot")
     I.upsert_articles(_store(spark, d), rows.where(F.col("url").isNotNull()), out)
@@ -336,12 +373,14 @@ def upsert_articles(spark, d):
 
 
 def compact_article_store(spark, d):
+    """The stored table rewritten with one best row per url (new snapshot)."""
     out = staging_path(spark, "article_store_compacted")
     I.compact_article_store(_store(spark, d), out)
     return spark.read.parquet(out)
 
 
 def repair_error_content(spark, d):
+    """Stored 'Error' rows that a successful download can now fill."""
     out = staging_path(spark, "article_store_repaired")
     fixes = I.repair_error_content(_store(spark, d), _pages(spark, d), out)
     return fixes
@@ -356,6 +395,7 @@ def export_articles_partitioned(spark, d):
 
 
 def resume_ingestion(spark, d):
+    """Requests still lacking a usable response, to resend after a stop."""
     return I.resume_ingestion(_params(spark, d), _responses(spark, d))
 
 
@@ -368,82 +408,101 @@ def incremental_ingest(spark, d):
 
 
 def dedupe_articles(spark, d):
+    """One row per article URL with its first sighting and counts."""
     return A.dedupe_articles(_responses(spark, d)).drop("publishedat")
 
 
 def parse_published_at(spark, d):
+    """Each stored publication time string with its UTC instant."""
     return S.parse_published_at(_store(spark, d))
 
 
 # --- reports ------------------------------------------------------------------------
 
 def source_daily_summary(spark, d):
+    """Rows, URLs, errors and mean text length per source and UTC day."""
     return S.source_daily_summary(_store(spark, d))
 
 
 def top_authors_by_source(spark, d):
+    """The five most prolific bylines of each source."""
     return S.top_authors_by_source(_store(spark, d))
 
 
 def content_length_by_source(spark, d):
+    """Exact main-text length summary per source."""
     return S.content_length_by_source(_store(spark, d))
 
 
 def approx_content_length_quantiles(spark, d):
+    """Approximate main-text length percentiles per source."""
     return S.approx_content_length_quantiles(_store(spark, d))
 
 
 def approx_distinct_urls_by_source(spark, d):
+    """Approximate distinct URLs per source and day (HLL sketches)."""
     return S.approx_distinct_urls_by_source(_store(spark, d))
 
 
 def sample_articles_for_review(spark, d):
+    """A seeded stratified sample of one URL in a hundred per source."""
     return S.sample_articles_for_review(_store(spark, d), seed=0)
 
 
 def exact_duplicate_content(spark, d):
+    """Texts of 200+ characters held by two or more distinct URLs."""
     return D.exact_duplicate_content(_store(spark, d))
 
 
 def near_duplicate_articles(spark, d):
+    """URL pairs whose texts share most 5-word shingles (MinHash LSH)."""
     checkpoint_dir(spark)
     return D.near_duplicate_articles(_store(spark, d))
 
 
 def duplicate_clusters(spark, d):
+    """Connected components of URLs linked by spelling or identical text."""
     checkpoint_dir(spark)
     return D.duplicate_clusters(_store(spark, d))
 
 
 def articles_per_query(spark, d):
+    """Requests, answers, elements and distinct URLs per search phrase."""
     return A.articles_per_query(_params(spark, d), _responses(spark, d))
 
 
 def query_match_rate(spark, d):
+    """Share of each request's articles that mention its phrase."""
     return A.query_match_rate(_params(spark, d), _responses(spark, d))
 
 
 def top_title_terms(spark, d):
+    """The ten most used title terms per publication day."""
     return A.top_title_terms(_responses(spark, d))
 
 
 def trending_terms(spark, d):
+    """Title terms whose daily use jumps against the previous week."""
     return A.trending_terms(_responses(spark, d))
 
 
 def heavy_hitter_hosts(spark, d):
+    """Hosts holding at least 5% of returned article elements."""
     return A.heavy_hitter_hosts(_responses(spark, d))
 
 
 def source_coverage(spark, d):
+    """Distinct articles and elements per catalogued publisher."""
     return A.source_coverage(_t(spark, d, "news_sources"), _responses(spark, d))
 
 
 def unknown_sources(spark, d):
+    """Hosts that send articles but are missing from the catalogue."""
     return A.unknown_sources(_t(spark, d, "news_sources"), _responses(spark, d))
 
 
 def title_duplicates(spark, d):
+    """Headlines carried by two or more distinct article URLs."""
     return A.title_duplicates(_responses(spark, d))
 
 
@@ -455,24 +514,28 @@ def _stream(spark, d, name):
 
 
 def stream_ingest_articles(spark, d):
+    """Continuous ingestion of the response stream into one row per URL."""
     return ST.stream_ingest_articles(spark, _stream(spark, d, "api_responses"), _pages(spark, d),
                                      staging_path(spark, "stream_articles"),
                                      staging_path(spark, "stream_articles_ck"))
 
 
 def stream_article_counts(spark, d):
+    """Hourly elements and URLs per source from the response stream."""
     return ST.stream_article_counts(spark, _stream(spark, d, "api_responses"),
                                     staging_path(spark, "stream_counts"),
                                     staging_path(spark, "stream_counts_ck"))
 
 
 def stream_fetch_failures(spark, d):
+    """Daily attempts, failures and timeouts per host from the fetch stream."""
     return ST.stream_fetch_failures(spark, _stream(spark, d, "fetched_pages"),
                                     staging_path(spark, "stream_failures"),
                                     staging_path(spark, "stream_failures_ck"))
 
 
 def stream_dedupe_fetches(spark, d):
+    """The fetch stream with re-delivered records dropped, as a page store."""
     return ST.stream_dedupe_fetches(spark, _stream(spark, d, "fetched_pages"),
                                     staging_path(spark, "page_store"),
                                     staging_path(spark, "page_store_ck"))
