@@ -193,3 +193,43 @@ def fetch_status_by_host(pages: DataFrame) -> DataFrame:
             .select("host", "attempts", "ok", (F.col("attempts") - F.col("ok")).alias("failed"),
                     "urls", "dead_urls", (F.col("ok") / F.col("attempts")).alias("ok_share"),
                     "top_error"))
+
+
+def fetch_latency_by_host(elements: DataFrame, pages: DataFrame,
+                          accuracy: int = 10000) -> DataFrame:
+    """How long article URLs wait between first sighting and first download.
+
+    ``elements`` holds article elements with ``url`` and ``requested_at``.
+    Per URL, ``first_seen`` is its earliest sighting in a response and the
+    latency runs to its earliest successful download at or after that time.
+    Per host of the URL: ``urls`` seen, ``fetched`` (a download followed the
+    sighting), ``prefetched`` (only downloads from before the sighting) and
+    ``pending`` (never downloaded), then the mean, approximate median and
+    90th percentile and the maximum latency in seconds over fetched URLs.
+
+    Every step is a partial aggregate by URL or host, and the per-URL join
+    pairs each download with exactly one sighting row.
+    """
+    seen = (elements.where(F.col("url").isNotNull()).groupBy("url")
+            .agg(F.min("requested_at").alias("first_seen")))
+    ok = pages.where(_ok()).select("url", "fetched_at")
+    state = (seen.join(ok, "url", "left")
+             .groupBy("url", "first_seen")
+             .agg(F.min(F.when(F.col("fetched_at") >= F.col("first_seen"),
+                               F.col("fetched_at"))).alias("first_ok"),
+                  F.max(F.col("fetched_at").isNotNull()).alias("any_ok")))
+    latency = F.col("first_ok").cast("double") - F.col("first_seen").cast("double")
+    per_url = state.select(url_host("url").alias("host"), latency.alias("latency"),
+                           F.col("first_ok").isNotNull().alias("fetched"),
+                           (F.col("first_ok").isNull() & F.col("any_ok")).alias("prefetched"))
+    return (per_url.groupBy("host")
+            .agg(F.count("*").alias("urls"),
+                 F.sum(F.col("fetched").cast("long")).alias("fetched"),
+                 F.sum(F.col("prefetched").cast("long")).alias("prefetched"),
+                 F.sum((~F.col("fetched") & ~F.col("prefetched")).cast("long")).alias("pending"),
+                 F.avg("latency").alias("mean_latency_s"),
+                 F.percentile_approx("latency", [0.5, 0.9], accuracy).alias("q"),
+                 F.max("latency").alias("max_latency_s"))
+            .select("host", "urls", "fetched", "prefetched", "pending", "mean_latency_s",
+                    F.col("q")[0].alias("p50_latency_s"), F.col("q")[1].alias("p90_latency_s"),
+                    "max_latency_s"))

@@ -146,6 +146,39 @@ def repair_error_content(stored: DataFrame, pages: DataFrame,
     return fixes
 
 
+def stale_articles(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored article texts that a newer download of their URL would change.
+
+    For every stored (url, content) other than 'Error', the URL's latest
+    successful download is extracted and cleaned; the stored text is stale
+    when that text differs, so re-extracting the row would update it. Texts
+    are compared by SHA-256 digest, so only digests cross the shuffles.
+    ``produced_by`` is the latest download whose text equals the stored one
+    (null when no stored download produced it); the latest download is then
+    necessarily newer. ``stored_rows`` counts the stored rows holding it.
+    """
+    held = (stored.where(F.col("url").isNotNull() & (F.col("content") != ERROR_CONTENT))
+            .groupBy("url", F.sha2("content", 256).alias("content_digest"))
+            .agg(F.count("*").alias("stored_rows")))
+    downloads = (pages.where(F.col("html").isNotNull())
+                 .select("fetch_id", "url", "fetched_at").dropDuplicates(["fetch_id"])
+                 .join(page_texts(pages).select("fetch_id",
+                                                F.sha2("content", 256).alias("text_digest")),
+                       "fetch_id"))
+    order = F.struct("fetched_at", "fetch_id")
+    latest = (downloads.groupBy("url")
+              .agg(F.max_by(F.struct("fetch_id", "fetched_at", "text_digest"), order)
+                   .alias("l")))
+    produced = (downloads.groupBy("url", F.col("text_digest").alias("content_digest"))
+                .agg(F.max_by("fetch_id", order).alias("produced_by")))
+    return (held.join(latest, "url")
+            .where(F.col("l.text_digest") != F.col("content_digest"))
+            .join(produced, ["url", "content_digest"], "left")
+            .select("url", "content_digest", "stored_rows", "produced_by",
+                    F.col("l.fetch_id").alias("latest_fetch_id"),
+                    F.col("l.fetched_at").alias("latest_fetched_at")))
+
+
 def with_published_date(stored: DataFrame) -> DataFrame:
     """Stored rows plus the UTC date of their publication time (null if unreadable)."""
     return stored.withColumn("published_date", utc_date_of_text("publishedat"))

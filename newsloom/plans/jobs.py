@@ -317,6 +317,13 @@ def extraction_health_by_host(spark, d):
     return X.extraction_health_by_host(_pages(spark, d))
 
 
+def fetch_latency_by_host(spark, d):
+    """Seconds from an article's first sighting to its first download, per host."""
+    return P.fetch_latency_by_host(A.distinct_elements(_responses(spark, d),
+                                                       keep=("requested_at",)),
+                                   _pages(spark, d))
+
+
 def host_template_blocks(spark, d):
     """Block texts repeated across a host's pages: its site template."""
     return X.host_template_blocks(_pages(spark, d))
@@ -386,6 +393,11 @@ def repair_error_content(spark, d):
     return fixes
 
 
+def stale_articles(spark, d):
+    """Stored texts that the latest download of their URL would change."""
+    return I.stale_articles(_store(spark, d), _pages(spark, d))
+
+
 def export_articles_partitioned(spark, d):
     """Write the stored table partitioned by UTC publication date; read it back."""
     out = staging_path(spark, "articles_by_date")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import json
+import math
+import re
 
 import reference_extract as RX
+from test_text import _six_steps
 
 from newsloom.plans import jobs
 
@@ -133,3 +137,78 @@ def test_extraction_health_by_host(spark, sf001):
     got = {r.host: (r.pages, r.empty, round(r.avg_words, 9))
            for r in jobs.extraction_health_by_host(spark, sf001).collect()}
     assert got == expected
+
+
+def test_stale_articles(spark, sf001):
+    fetch = _fetches(spark, sf001)
+    text = {fid: _six_steps(RX.main_text(r.html)) for fid, r in fetch.items()}
+    by_url = collections.defaultdict(list)
+    for fid, r in fetch.items():
+        by_url[r.url].append((r.fetched_at, fid))
+    held = collections.Counter(
+        (r.url, r.content) for r in spark.read.parquet(f"{sf001}/article_store.parquet").collect()
+        if r.url is not None and r.content != "Error")
+    expected = {}
+    for (url, content), n in held.items():
+        if url not in by_url:
+            continue
+        seen = sorted(by_url[url])
+        latest_at, latest = seen[-1]
+        if text[latest] == content:
+            continue
+        producers = [fid for _, fid in seen if text[fid] == content]
+        digest = hashlib.sha256(content.encode()).hexdigest()
+        expected[(url, digest)] = (n, producers[-1] if producers else None, latest, latest_at)
+    got = {(r.url, r.content_digest): (r.stored_rows, r.produced_by, r.latest_fetch_id,
+                                       r.latest_fetched_at)
+           for r in jobs.stale_articles(spark, sf001).collect()}
+    assert expected and got == expected
+
+
+def _host(url):
+    m = re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#]*@)?([^/?#]*)", url)
+    return m.group(1).lower() if m else ""
+
+
+def test_fetch_latency_by_host(spark, sf001):
+    first_seen, done = {}, set()
+    for r in spark.read.parquet(f"{sf001}/api_responses.parquet").collect():
+        if r.response_id in done:
+            continue
+        done.add(r.response_id)
+        try:
+            body = json.loads(r.body)
+        except (TypeError, ValueError):
+            continue
+        articles = body.get("articles") if isinstance(body, dict) else None
+        for a in articles if isinstance(articles, list) else []:
+            url = a.get("url") if isinstance(a, dict) else None
+            if isinstance(url, str):
+                first_seen[url] = min(first_seen.get(url, r.requested_at), r.requested_at)
+    oks = collections.defaultdict(list)
+    for r in _fetches(spark, sf001).values():
+        oks[r.url].append(r.fetched_at)
+    per_host = collections.defaultdict(lambda: [0, 0, 0, 0, []])
+    for url, seen in first_seen.items():
+        h = per_host[_host(url)]
+        h[0] += 1
+        after = [f for f in oks.get(url, []) if f >= seen]
+        if after:
+            h[1] += 1
+            h[4].append((min(after) - seen).total_seconds())
+        elif oks.get(url):
+            h[2] += 1
+        else:
+            h[3] += 1
+    expected = {}
+    for host, (n, fetched, pre, pending, lat) in per_host.items():
+        lat.sort()
+        rank = [lat[max(math.ceil(q * len(lat)), 1) - 1] if lat else None for q in (0.5, 0.9)]
+        expected[host] = (n, fetched, pre, pending,
+                          round(sum(lat) / len(lat), 6) if lat else None, *rank,
+                          lat[-1] if lat else None)
+    got = {r.host: (r.urls, r.fetched, r.prefetched, r.pending,
+                    None if r.mean_latency_s is None else round(r.mean_latency_s, 6),
+                    r.p50_latency_s, r.p90_latency_s, r.max_latency_s)
+           for r in jobs.fetch_latency_by_host(spark, sf001).collect()}
+    assert got == expected
