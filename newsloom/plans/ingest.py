@@ -20,8 +20,9 @@ from newsloom.functions.text import clean_text
 from newsloom.functions.times import utc_date_of_text
 from newsloom.operators.pages import ERROR_CONTENT, latest_success, page_contents, page_texts
 from newsloom.operators.responses import (
-    body_articles, flat_columns, flatten_articles, has_articles_array,
-    latest_response_per_request)
+    body_articles, elements_with_position, flat_columns, flatten_articles,
+    has_articles_array, latest_response_per_request)
+from newsloom.session import checkpoint_dir
 from newsloom.sources.tables import append_table, upsert_rows, write_snapshot
 
 OUTPUT_COLUMNS = ("author", "publishedat", "source_id", "source_name", "title", "url",
@@ -55,10 +56,9 @@ def requested_articles(params: DataFrame, responses: DataFrame,
     latest = latest_response_per_request(
         responses.select("request_id", "response_id", "requested_at", "body"))
     joined = params.select("request_id", *keep).join(latest, "request_id")
-    return (joined.select("request_id", "response_id", *keep,
-                          F.posexplode(body_articles("body")).alias("pos", "col"))
-            .select("request_id", "response_id", *keep, F.col("pos").cast("int").alias("pos"),
-                    *flat_columns("col")))
+    return (elements_with_position(joined, body_articles("body"),
+                                   ("request_id", "response_id", *keep))
+            .select("request_id", "response_id", *keep, "pos", *flat_columns("col")))
 
 
 def ingest_articles(params: DataFrame, responses: DataFrame, pages: DataFrame,
@@ -106,7 +106,9 @@ def upsert_articles(stored: DataFrame, new_rows: DataFrame,
     table version, never over the table being read.
     """
     kept = one_row_per_url(new_rows.select(*stored.columns))
-    result = upsert_rows(stored, kept, "url")
+    # The replaced keys are just the new urls: a plan that needs no content.
+    keys = new_rows.select("url").where(F.col("url").isNotNull()).distinct()
+    result = upsert_rows(stored, kept, "url", keys=keys)
     if snapshot_path is not None:
         write_snapshot(result, snapshot_path, fmt)
     return result
@@ -165,12 +167,20 @@ def stale_articles(stored: DataFrame, pages: DataFrame) -> DataFrame:
                  .join(page_texts(pages).select("fetch_id",
                                                 F.sha2("content", 256).alias("text_digest")),
                        "fetch_id"))
-    order = F.struct("fetched_at", "fetch_id")
-    latest = (downloads.groupBy("url")
-              .agg(F.max_by(F.struct("fetch_id", "fetched_at", "text_digest"), order)
-                   .alias("l")))
-    produced = (downloads.groupBy("url", F.col("text_digest").alias("content_digest"))
-                .agg(F.max_by("fetch_id", order).alias("produced_by")))
+    # One row per (url, distinct text) with its latest download; both the
+    # latest text per url and the producing download come from it, so it is
+    # checkpointed rather than extracted twice.
+    checkpoint_dir(stored.sparkSession)
+    versions = (downloads.groupBy("url", "text_digest")
+                .agg(F.max_by(F.struct("fetch_id", "fetched_at"),
+                              F.struct("fetched_at", "fetch_id")).alias("v"))
+                .checkpoint(eager=True))
+    latest = (versions.groupBy("url")
+              .agg(F.max_by(F.struct(F.col("v.fetch_id").alias("fetch_id"),
+                                     F.col("v.fetched_at").alias("fetched_at"), "text_digest"),
+                            F.struct("v.fetched_at", "v.fetch_id")).alias("l")))
+    produced = versions.select("url", F.col("text_digest").alias("content_digest"),
+                               F.col("v.fetch_id").alias("produced_by"))
     return (held.join(latest, "url")
             .where(F.col("l.text_digest") != F.col("content_digest"))
             .join(produced, ["url", "content_digest"], "left")

@@ -61,11 +61,15 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
-def upsert_rows(stored: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
+def upsert_rows(stored: DataFrame, new_rows: DataFrame, key: str,
+                keys: DataFrame | None = None) -> DataFrame:
     """Keyed overwrite as a plan: stored rows whose key matches no new row,
     plus the new rows. Stored rows with a null key stay; ``new_rows`` must
-    already hold one row per key."""
-    kept_keys = new_rows.select(key).where(F.col(key).isNotNull())
+    already hold one row per key. ``keys`` may give the new keys by a
+    cheaper plan than ``new_rows`` (the same set of non-null keys), so that
+    the anti join does not recompute the new rows' other columns."""
+    kept_keys = (keys if keys is not None else new_rows).select(key) \
+        .where(F.col(key).isNotNull())
     survivors = stored.join(kept_keys, stored[key].eqNullSafe(kept_keys[key]), "left_anti")
     return survivors.unionByName(new_rows.select(*stored.columns))
 
