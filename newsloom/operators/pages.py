@@ -71,9 +71,20 @@ def page_texts(pages: DataFrame) -> DataFrame:
             .select("fetch_id", clean_text(F.col("text")).alias("content")))
 
 
-def page_contents(pages: DataFrame) -> DataFrame:
-    """Cleaned main text of the latest successful download of every fetched URL."""
-    return (latest_success(pages).join(page_texts(pages), "fetch_id", "left")
+def page_contents(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Cleaned main text of the latest successful download of every fetched URL.
+
+    With ``urls`` (a one-column frame of URLs, such as one micro-batch's
+    articles) only those URLs are resolved, and only their latest downloads
+    are extracted: extraction costs far more per byte than the shuffle that
+    picks those pages out, so a small batch never re-extracts the whole
+    page store.
+    """
+    latest = latest_success(pages)
+    if urls is not None:
+        latest = latest.join(urls.select("url"), "url", "left_semi")
+        pages = pages.join(latest.select("fetch_id"), "fetch_id", "left_semi")
+    return (latest.join(page_texts(pages), "fetch_id", "left")
             .select("url", F.coalesce("content", F.lit("")).alias("content")))
 
 

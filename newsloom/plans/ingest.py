@@ -29,15 +29,21 @@ OUTPUT_COLUMNS = ("author", "publishedat", "source_id", "source_name", "title",
                   "urltoimage", "content", "description")
 
 
-def enrich_articles(flat: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def enrich_articles(flat: DataFrame, pages: DataFrame, keep: tuple[str, ...] = (),
+                    only_article_urls: bool = False) -> DataFrame:
     """Add cleaned page main text and a cleaned description to flat articles.
 
     Rows and repeats are kept; ``content`` is 'Error' when the URL is null or
     has no successful download. Columns come in the output table's order,
-    after any ``keep`` columns. The articles are read once: they are joined
-    to the per-URL page contents, which do not depend on them.
+    after any ``keep`` columns. By default the articles are read once: they
+    are joined to the per-URL page contents, which do not depend on them.
+    With ``only_article_urls`` (for a small slice of articles against a large
+    page store, such as a micro-batch) only the pages of these articles'
+    URLs are extracted, at the cost of reading the articles twice.
     """
-    contents = page_contents(pages)
+    urls = (flat.select("url").where(F.col("url").isNotNull()).distinct()
+            if only_article_urls else None)
+    contents = page_contents(pages, urls)
     return (flat.join(contents, "url", "left")
             .select(*keep, "author", "publishedat", "source_id", "source_name", "title", "url",
                     "urltoimage",

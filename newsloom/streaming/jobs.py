@@ -129,11 +129,12 @@ def stream_ingest_articles(spark: SparkSession, response_stream: DataFrame, page
 
     Each micro-batch is flattened, enriched with page main text and reduced
     to one row per URL, then upserted: written as that batch's delta and
-    merged on read, where a URL's row from the latest batch wins.
+    merged on read, where a URL's row from the latest batch wins. A batch
+    extracts only the pages of its own article URLs.
     """
     def upsert_delta(batch: DataFrame, batch_id: int) -> DataFrame:
         flat = flatten_articles(batch)
-        rows = enrich_articles(flat, pages).select(*OUTPUT_COLUMNS)
+        rows = enrich_articles(flat, pages, only_article_urls=True).select(*OUTPUT_COLUMNS)
         return one_row_per_url(rows)
 
     run_available(lambda: response_stream.writeStream

@@ -37,6 +37,25 @@ def test_ingest_rows_follow_latest_response(spark, sf001):
     assert rows.where(~F.col("description").rlike(r"^[\x20-\x7E]*$")).count() == 0
 
 
+def test_enrich_restricted_to_article_urls_is_unchanged(spark, sf001):
+    responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    pages = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
+    # The responses of one time window (as a micro-batch sees), plus made-up odd
+    # elements: a null url and a url that was never downloaded.
+    odd = spark.createDataFrame(
+        [(10**9, 1, '{"articles": [{"url": null, "title": "a"}, '
+                    '{"url": "https://nowhere.example/x", "description": " b "}]}')],
+        "response_id long, request_id long, body string")
+    batch = (responses.where(F.col("requested_at") >= F.lit("2026-03-01").cast("timestamp"))
+             .select("response_id", "request_id", "body").unionByName(odd))
+    flat = R.flatten_articles(batch)
+    whole = I.enrich_articles(flat, pages)
+    only = I.enrich_articles(flat, pages, only_article_urls=True)
+    assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, only.collect()),
+                                                                   key=str)
+    assert only.where("url is null and content = 'Error'").count() == 1
+
+
 def test_incremental_windows_add_up(spark, sf001):
     responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
     pages = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
