@@ -23,6 +23,7 @@ from newsloom.functions.html import decode_pieces
 LINK_OPEN = "\ue000"
 LINK_CLOSE = "\ue001"
 BLOCK_BREAK = "\ue002"
+WORD_START = "\ue003"
 
 # The attribute part of a tag; a '>' inside quotes does not end the tag.
 _ATTRS = r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+"""
@@ -62,26 +63,18 @@ def _normalise(c: Column) -> Column:
 def _link_words(piece: Column) -> Column:
     """Words of a block whose first character lies inside an <a> element.
 
-    The piece keeps link markers; it is cut into regions that each start at a
-    marker, and a fold over the regions carries whether the last visible
-    character so far was a space (a word boundary).
+    The piece keeps link markers, which are transparent to word boundaries.
+    Three native passes: mark each word start (a visible character after the
+    block start or a space, markers skipped), delete the text outside links
+    (from the block start or a closing marker up to the next opening one)
+    and count the marks that remain. The link state starts closed in every
+    block and an opening marker inside a link keeps it open.
     """
+    marks = f"{LINK_OPEN}{LINK_CLOSE}"
     spaced = F.regexp_replace(piece, _WS, " ")
-    regions = F.split(spaced, f"(?=[{LINK_OPEN}{LINK_CLOSE}])")
-    visible = f"[^ {LINK_OPEN}{LINK_CLOSE}]"
-
-    def step(acc, r):
-        has_text = F.regexp_replace(r, f"[{LINK_OPEN}{LINK_CLOSE}]", "") != ""
-        starts = (F.regexp_count(r, F.lit(" " + visible))
-                  + F.when(acc["boundary"] & r.rlike(f"^[{LINK_OPEN}{LINK_CLOSE}]?{visible}"),
-                           1).otherwise(0))
-        inside = r.startswith(LINK_OPEN)
-        return F.struct(
-            F.when(has_text, r.endswith(" ")).otherwise(acc["boundary"]).alias("boundary"),
-            (acc["n"] + F.when(inside, starts).otherwise(0)).cast("int").alias("n"))
-
-    init = F.struct(F.lit(True).alias("boundary"), F.lit(0).alias("n"))
-    return F.aggregate(regions, init, step)["n"]
+    starts = F.regexp_replace(spaced, f"(^| )([{marks}]*)(?=[^ {marks}])", f"$1$2{WORD_START}")
+    inside = F.regexp_replace(starts, f"(?:^|{LINK_CLOSE})[^{LINK_OPEN}]*", "")
+    return F.regexp_count(inside, F.lit(WORD_START)).cast("int")
 
 
 def page_structure(pages: DataFrame, key: str = "fetch_id",
