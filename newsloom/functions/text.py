@@ -3,7 +3,7 @@
 The cleaning applied to descriptions and page text is six steps in a fixed
 order: trim, collapse whitespace, drop control characters, strip whitespace
 before line ends, keep printable ASCII and drop literal byte escapes. Run in
-that order, the six steps reduce to the four regular-expression passes of
+that order, the six steps reduce to the four passes of
 ``clean_text``. Each step is also available alone.
 
 All patterns are Java regular expressions evaluated by Spark inside
@@ -33,6 +33,12 @@ HEX_ESCAPE = r"\\x[0-9A-Fa-f]{2}"
 # trimming and collapsing have run.
 LINE_END_OR_NOT_PRINTABLE = (
     r"[\x00-\x20]*[\x{85}\x{2028}\x{2029}]|[^\x20-\x7E]")
+# The same deletion in two parts: a Unicode line end with the blanks before
+# it, then any character outside printable ASCII.
+UNICODE_LINE_END = r"[\x{85}\x{2028}\x{2029}]"
+BLANKS_AND_LINE_END = r"[\x00-\x20]*[\x{85}\x{2028}\x{2029}]"
+# The characters U+0000..U+0020, for Spark's native trim.
+EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -44,8 +50,8 @@ def _lit(s: str) -> Column:
 
 
 def text_trim(c: Column | str) -> Column:
-    """Strip every character up to U+0020 from both ends."""
-    return F.regexp_replace(_col(c), _lit(EDGE_CONTROLS), _lit(""))
+    """Strip every character up to U+0020 from both ends (native trim, no regex)."""
+    return F.btrim(_col(c), _lit(EDGE_CHARS))
 
 
 def text_collapse_whitespace(c: Column | str) -> Column:
@@ -77,6 +83,9 @@ def text_drop_hex_escapes(c: Column | str) -> Column:
 def clean_text(c: Column | str, ascii_only: bool = True) -> Column:
     """The full cleaning of descriptions and page text, as four passes.
 
+    The first pass is Spark's native trim; the others are regular
+    expressions.
+
     1. trim characters up to U+0020 at both ends;
     2. collapse ASCII whitespace runs to one space;
     3. delete Unicode line ends with the blanks before them, and everything
@@ -89,9 +98,16 @@ def clean_text(c: Column | str, ascii_only: bool = True) -> Column:
     if not ascii_only:
         out = text_collapse_whitespace(text_trim(c))
         return text_drop_hex_escapes(text_strip_edges(text_drop_controls(out)))
-    out = F.regexp_replace(_col(c), _lit(EDGE_CONTROLS), _lit(""))
+    out = text_trim(c)
     out = F.regexp_replace(out, _lit(ASCII_WHITESPACE_RUN), _lit(" "))
-    out = F.regexp_replace(out, _lit(LINE_END_OR_NOT_PRINTABLE), _lit(""))
+    # Pass 3 as two cheap scans: an alternation that starts with a star is
+    # tried at every position, while a plain class is found by a fast scan.
+    # Deleting blanks before line ends first and then every non-printable
+    # character removes exactly what LINE_END_OR_NOT_PRINTABLE removes, and
+    # texts without a Unicode line end skip the first scan.
+    out = F.when(out.rlike(UNICODE_LINE_END),
+                 F.regexp_replace(out, _lit(BLANKS_AND_LINE_END), _lit(""))).otherwise(out)
+    out = F.regexp_replace(out, _lit(NOT_PRINTABLE_ASCII), _lit(""))
     return F.regexp_replace(out, _lit(HEX_ESCAPE), _lit(""))
 
 
@@ -108,4 +124,4 @@ def collapse_spaces(c: Column | str) -> Column:
     space and a space should compare equal.
     """
     out = F.regexp_replace(_col(c), _lit(UNICODE_WHITESPACE_RUN), _lit(" "))
-    return F.regexp_replace(out, _lit(r"^ | $"), _lit(""))
+    return F.btrim(out, _lit(" "))

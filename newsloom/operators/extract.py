@@ -57,7 +57,7 @@ BLOCK_FIELDS = "block_no int, text string, words int, link_words int"
 
 def _normalise(c: Column) -> Column:
     """Collapse ASCII whitespace runs to one space and trim spaces."""
-    return F.regexp_replace(F.regexp_replace(c, _WS, " "), r"^ | $", "")
+    return F.btrim(F.regexp_replace(c, _WS, " "), F.lit(" "))
 
 
 def _link_words(piece: Column) -> Column:
