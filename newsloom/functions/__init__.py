@@ -1,5 +1,6 @@
 """Column expressions: text cleaning, URL handling and time parsing."""
 
+from newsloom.functions.arrays import elements_with_position, explode_elements
 from newsloom.functions.text import (
     clean_text, collapse_spaces, text_collapse_whitespace, text_drop_controls,
     text_drop_hex_escapes, text_printable_ascii, text_strip_edges, text_trim)
@@ -7,6 +8,7 @@ from newsloom.functions.times import parse_iso_utc, utc_date, utc_date_of_text
 from newsloom.functions.urls import canonical_url, is_web_url, unsafe_reason, url_host
 
 __all__ = [
+    "elements_with_position", "explode_elements",
     "clean_text", "collapse_spaces", "text_collapse_whitespace", "text_drop_controls",
     "text_drop_hex_escapes", "text_printable_ascii", "text_strip_edges", "text_trim",
     "parse_iso_utc", "utc_date", "utc_date_of_text",

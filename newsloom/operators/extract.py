@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import explode_elements
 from newsloom.functions.html import decode_pieces
 
 # Markers put in place of tags during segmentation (Unicode private use).
@@ -209,16 +210,14 @@ def article_structure(pages: DataFrame, key: str = "fetch_id",
 
 def page_blocks(pages: DataFrame) -> DataFrame:
     """Ordered visible text blocks of each downloaded page, with its title."""
-    return (page_structure(pages)
-            .select("fetch_id", "title", F.explode("blocks").alias("b"))
+    return (explode_elements(page_structure(pages), "blocks", ("fetch_id", "title"), "b")
             .select("fetch_id", F.col("b.block_no").alias("block_no"),
                     F.col("b.text").alias("text"), "title"))
 
 
 def block_features(pages: DataFrame) -> DataFrame:
     """Words and linked words of each block, with link density."""
-    return (page_structure(pages)
-            .select("fetch_id", F.explode("blocks").alias("b"))
+    return (explode_elements(page_structure(pages), "blocks", ("fetch_id",), "b")
             .select("fetch_id", F.col("b.block_no").alias("block_no"),
                     F.col("b.words").alias("words"), F.col("b.link_words").alias("link_words"),
                     (F.col("b.link_words") / F.col("b.words")).cast("double")
@@ -228,23 +227,21 @@ def block_features(pages: DataFrame) -> DataFrame:
 def classify_blocks(pages: DataFrame) -> DataFrame:
     """Content or boilerplate label of every block."""
     s = page_structure(pages)
-    return (s.select("fetch_id", F.explode(_classified(F.col("blocks"))).alias("b"))
+    return (explode_elements(s, _classified(F.col("blocks")), ("fetch_id",), "b")
             .select("fetch_id", F.col("b.block_no").alias("block_no"),
                     F.col("b.is_content").alias("is_content")))
 
 
 def select_article_blocks(pages: DataFrame) -> DataFrame:
     """The blocks of each page's main content run."""
-    return (article_structure(pages)
-            .select("fetch_id", F.explode("selected").alias("b"))
+    return (explode_elements(article_structure(pages), "selected", ("fetch_id",), "b")
             .select("fetch_id", F.col("b.block_no").alias("block_no"),
                     F.col("b.text").alias("text")))
 
 
 def sentence_blocks(pages: DataFrame) -> DataFrame:
     """Selected blocks that hold at least one full clause."""
-    return (article_structure(pages)
-            .select("fetch_id", F.explode("sentences").alias("b"))
+    return (explode_elements(article_structure(pages), "sentences", ("fetch_id",), "b")
             .select("fetch_id", F.col("b.block_no").alias("block_no"),
                     F.col("b.text").alias("text")))
 
@@ -278,9 +275,9 @@ def host_template_blocks(pages: DataFrame, min_pages: int = 3,
     with_html = pages.where(F.col("html").isNotNull())
     hosts = (with_html.select("fetch_id", "host").dropDuplicates(["fetch_id"])
              .groupBy("host").agg(F.count("*").alias("host_pages")))
-    blocks = (page_structure(pages, carry=("host",))
-              .select("host", F.explode(F.array_distinct(
-                  F.transform("blocks", lambda b: b["text"]))).alias("text")))
+    blocks = explode_elements(page_structure(pages, carry=("host",)),
+                              F.array_distinct(F.transform("blocks", lambda b: b["text"])),
+                              ("host",), "text")
     counts = blocks.groupBy("host", "text").agg(F.count("*").alias("pages"))
     return (counts.join(hosts, "host")
             .withColumn("share", F.col("pages") / F.col("host_pages"))

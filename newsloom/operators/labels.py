@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import explode_elements
 from newsloom.operators.extract import (
     CLAUSE, COMMENTS_HEADING, _classified, extract_main_text, page_structure)
 
@@ -36,7 +37,7 @@ def block_label_agreement(labels: DataFrame) -> DataFrame:
 
 
 def _word_counts(df: DataFrame, words_col) -> DataFrame:
-    return (df.select("fetch_id", F.explode(words_col).alias("w"))
+    return (explode_elements(df, words_col, ("fetch_id",), "w")
             .where(F.col("w") != "").groupBy("fetch_id", "w").agg(F.count("*").alias("n")))
 
 
@@ -96,7 +97,7 @@ def block_feature_table(pages: DataFrame) -> DataFrame:
             b["is_content"].cast("double").alias("rule_content"),
             ((F.col("cut") > 0) & (i + 1 >= F.col("cut"))).cast("double").alias("after_comments"),
             F.regexp_count(b["text"], F.lit(r"[.,;:!?]")).cast("double").alias("punct"))
-    return (s.select("fetch_id", "n_blocks", F.explode(F.transform("c", row)).alias("b"))
+    return (explode_elements(s, F.transform("c", row), ("fetch_id", "n_blocks"), "b")
             .select("fetch_id", "b.*", F.col("n_blocks").cast("double").alias("n_blocks")))
 
 

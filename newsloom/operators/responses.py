@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import elements_with_position
 from newsloom.functions.times import parse_iso_utc
 
 ARTICLE_TYPE = ("struct<author:string,description:string,publishedAt:string,"
@@ -109,21 +110,6 @@ def select_articles(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return responses.select("response_id", *keep, body_articles("body").alias("articles"))
 
 
-def elements_with_position(df: DataFrame, array: Column | str,
-                           keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns plus one row per array element: 0-based ``pos`` and ``col``.
-
-    Null or empty arrays give no row; a null element gives a row with null
-    col. For an inner explode Spark infers a ``size(array) > 0`` filter and
-    pushes it towards the scan, where it evaluates the array expression (a
-    JSON parse of the body) a second and third time. The outer form
-    filtered on the position yields the same rows and parses each body once.
-    """
-    return (df.select(*keep, F.posexplode_outer(_col(array)).alias("pos", "col"))
-            .where(F.col("pos").isNotNull())
-            .withColumn("pos", F.col("pos").cast("int")))
-
-
 def explode_articles(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per article element, with its 0-based position.
 

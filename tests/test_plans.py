@@ -25,3 +25,22 @@ def test_extraction_has_one_batched_python_step(spark, sf001):
 def test_reports_read_only_needed_columns(spark, sf001):
     text = _explain(jobs.fetch_status_by_host(spark, sf001))
     assert "content_type" not in text and "fetched_at" not in text
+
+
+def _longest_filter(df) -> int:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return max([len(line) for line in plan.split("\n") if "Filter" in line] or [0])
+
+
+def test_unnesting_does_not_copy_array_expressions_into_filters(spark, sf001):
+    # An inferred size filter pushed through the block-selection projections
+    # would inline the whole chain of array expressions (tens of kilobytes).
+    for job in (jobs.select_article_blocks, jobs.sentence_blocks, jobs.classify_blocks,
+                jobs.host_template_blocks, jobs.flatten_articles, jobs.query_match_rate):
+        assert _longest_filter(job(spark, sf001)) < 500, job.__name__
+
+
+def test_response_bodies_are_parsed_once(spark, sf001):
+    for job in (jobs.flatten_articles, jobs.enrich_articles, jobs.articles_per_query):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, job.__name__
