@@ -16,20 +16,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     longest chain. It ends when no root changes. Nodes with very many
     neighbours are safe: their minimum is taken partly before the shuffle.
     """
-    both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
-                                                                   F.col("a").alias("b")))
-                  .where("a <> b").distinct())
-    roots = stored(both.groupBy(F.col("a").alias("node"))
-                   .agg(F.least(F.first("a"), F.min("b")).alias("root")))
+    back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    own = edges.select("a", F.col("a").alias("b")).unionByName(
+        edges.select(F.col("b").alias("a"), "b"))
+    near = stored(edges.select("a", "b").unionByName(back).unionByName(own).distinct())
+    roots = near.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    roots = stored(roots)
     while True:
-        near = (both.join(roots, F.col("b") == F.col("node"))
-                .groupBy("a").agg(F.min("root").alias("near")))
-        lower = (roots.join(near, F.col("node") == F.col("a"))
-                 .select("node", F.col("root").alias("old"),
-                         F.least("root", "near").alias("next")))
-        jump = roots.select(F.col("node").alias("next"), F.col("root").alias("beyond"))
-        new = stored(lower.join(jump, "next", "left")
-                     .select("node", "old", F.least("next", "beyond").alias("root")))
-        if new.where("root <> old").isEmpty():
-            return new.select("node", "root")
+        seen = F.when(F.col("a") == F.col("b"), F.col("root"))
+        lower = (near.join(roots, F.col("b") == F.col("node")).groupBy("a")
+                 .agg(F.max(seen).alias("old"), F.min("root").alias("next")))
+        beyond = roots.select(F.col("node").alias("next"), F.col("root").alias("beyond"))
+        new = stored(lower.join(beyond, "next").select(F.col("a").alias("node"), "old",
+                                                       F.col("beyond").alias("root")))
         roots = new.select("node", "root")
+        if new.where("root <> old").isEmpty():
+            return roots

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsloom.llm.language import learn_languages, predict_language
 from newsloom.llm.near_duplicates import near_duplicates
+from newsloom.llm.packing import pack_documents
+from newsloom.llm.quality import learn_quality, score_quality
+from newsloom.llm.subword_model import score_texts
 from newsloom.sources.tables import table_path
 
 
@@ -15,3 +23,43 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(_table(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def _fold(folds: int):
+    """A document's fold: the CRC-32 of its id, written as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the declared languages of four folds in five."""
+    docs = _table(spark, tables_dir, "documents")
+    model = learn_languages(docs.where(_fold(5) != 0))
+    return predict_language(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"),
+                            model).drop("text")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from labels of three folds in four."""
+    docs = _table(spark, tables_dir, "documents")
+    model = learn_quality(docs, _table(spark, tables_dir, "labels").where(_fold(4) != 2))
+    scored = score_quality(docs.select("doc_id", (_fold(4) == 2).alias("held_out"), "text"), model)
+    return scored.drop("text").withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def _tokenizer(name: str) -> bytes:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    return (Path(os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2,048 tokens, with a checksum each."""
+    pieces = pack_documents(_table(spark, tables_dir, "documents"),
+                            _tokenizer("byte_bpe_50k.tiktoken"), 2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document, learned from four folds in five."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _fold(5) == 1)
+    return score_texts(docs, _tokenizer("piece_bpe_32k.model"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -36,17 +37,18 @@ CHUNKS, WIDTH, ERRORS = 8, 5, 1
 HUB_PASSES = 3
 BLOCK_SHINGLES = 200_000
 
-_seeds = mixed(np.arange(1, 2 * CHUNKS * WIDTH + 1, dtype=np.uint64))
-_FLIP, _FACTOR = _seeds[::2, None], _seeds[1::2, None] | np.uint64(1)
+_seeds = mixed(np.arange(1, 2 * CHUNKS * WIDTH + 1, dtype=np.uint64)).astype(np.uint32)
+_FLIP, _FACTOR = _seeds[::2, None], _seeds[1::2, None] | np.uint32(1)
 
 
 def minhash_signature(shingles: np.ndarray) -> np.ndarray:
     """16 bits of the smallest hash under each of the hash functions."""
-    least = np.full(CHUNKS * WIDTH, ~np.uint64(0))
-    for start in range(0, len(shingles), 2048):
-        part = (shingles[None, start:start + 2048] ^ _FLIP) * _FACTOR
+    least = np.full(CHUNKS * WIDTH, ~np.uint32(0))
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(values), 2048):
+        part = (values[None, start:start + 2048] ^ _FLIP) * _FACTOR
         np.minimum(least, part.min(axis=1), out=least)
-    return mixed(least).astype(np.uint16)
+    return mixed(least.astype(np.uint64)).astype(np.uint16)
 
 
 def index_keys(signature: np.ndarray) -> np.ndarray:
@@ -108,27 +110,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))))
 
 
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels after merging the components that ``links`` (a, b) connect."""
-    roots = connected_components(links)
-    return stored(labels.join(roots, F.col("label") == F.col("node"), "left")
-                  .select("doc_id", "n_shingles", F.coalesce("root", "label").alias("label")))
-
-
 def _compare_blocks(percent: int):
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        members = block[block["member"]]
-        sizes = members["n_shingles"].to_numpy()
-        starts = np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64)
-        values = np.concatenate(members["shingles"].to_list() or [np.empty(0, np.int64)]) \
-            .view(np.uint64)
-        found = []
-        for row in block[~block["member"]].itertuples() if len(members) else ():
-            own = np.asarray(row.shingles).view(np.uint64)
-            at = np.minimum(np.searchsorted(own, values), len(own) - 1)
-            common = np.add.reduceat((own[at] == values).astype(np.int64), starts)
-            if (100 * common >= percent * (sizes + len(own) - common)).any():
-                found.append((row.label, row.target))
+        sets = [np.asarray(x).view(np.uint64) for x in block["shingles"]]
+        sizes, is_member = np.array([len(x) for x in sets]), block["member"].to_numpy()
+        labels, found = block["label"].to_numpy(), []
+        for target, rows in block.groupby("target").indices.items():
+            members = rows[is_member[rows]]
+            if not len(members):
+                continue
+            theirs = sizes[members]
+            values = np.concatenate([sets[i] for i in members])
+            starts = np.concatenate(([0], np.cumsum(theirs)[:-1]))
+            for i in rows[~is_member[rows]]:
+                own = sets[i]
+                at = np.minimum(np.searchsorted(own, values), len(own) - 1)
+                common = np.add.reduceat((own[at] == values).astype(np.int64), starts)
+                if (100 * common >= percent * (theirs + len(own) - common)).any():
+                    found.append((labels[i], target))
         return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
 
     return run
@@ -136,38 +135,50 @@ def _compare_blocks(percent: int):
 
 def _links_between_components(shared: DataFrame, labels: DataFrame, sets: DataFrame,
                               percent: int) -> DataFrame:
-    """Links between components that still meet in the index, at most one per document and block."""
+    """Links between components that still meet in the index, at most one per document and block.
+
+    Of two components the one with fewer documents is compared, document by
+    document, with all members of the other. Two single documents meet only
+    in the first index entry they share, so that none is listed repeatedly.
+    """
     groups = labels.groupBy("label").agg(
         F.count("*").alias("docs"), F.sum("n_shingles").alias("total"),
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    met = shared.select("key", "doc_id").join(labels, "doc_id").select("key", "label").distinct()
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+        F.first("keys").alias("keys"))
+    groups = stored(groups.withColumn("keys", F.when(F.col("docs") == 1, F.col("keys"))))
+    met = (shared.select("key", "doc_id").join(labels.select("doc_id", "label"), "doc_id")
+           .select("key", "label").distinct())
     met = (met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
            .join(met, "key").join(groups, "label"))
-    size = F.struct("docs", "label")
-    one = met.select("key", "label", "least", "most", size.alias("size"))
-    two = met.select("key", F.col("label").alias("target"), F.col("least").alias("t_least"),
-                     F.col("most").alias("t_most"), size.alias("t_size"), "total")
-    apart = stored(one.join(two, "key")
-                   .where((F.col("size") < F.col("t_size"))
+    met = stored(met.withColumn("size", F.struct("docs", "label")))
+    other = met.select("key", *[F.col(c).alias(f"t_{c}") for c in met.columns if c != "key"])
+    first = F.coalesce(F.array_intersect("keys", "t_keys")[0] == F.col("key"), F.lit(True))
+    apart = stored(met.join(other, "key")
+                   .where((F.col("size") < F.col("t_size")) & first
                           & (100 * F.col("most") >= percent * F.col("t_least"))
                           & (100 * F.col("t_most") >= percent * F.col("least")))
-                   .select("label", "target", "total").distinct())
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
-    load = (apart.join(groups.select("label", F.col("total").alias("own")), "label")
-            .groupBy("target").agg(F.first("total").alias("total"), F.sum("own").alias("outside"))
-            .select("target", blocks.alias("blocks"),
-                    F.ceil(F.col("outside") / BLOCK_SHINGLES).cast("int").alias("slices")))
+                   .groupBy("label", F.col("t_label").alias("target"))
+                   .agg(F.first("total").alias("own"), F.first("t_total").alias("total")))
+    share = lambda c: F.ceil(F.col(c) / BLOCK_SHINGLES).cast("int")
+    load = stored(apart.groupBy("target")
+                  .agg(F.first("total").alias("total"), F.sum("own").alias("outside"))
+                  .select("target", share("total").alias("blocks"), share("outside").alias("slices"),
+                          (F.col("total") + F.col("outside")).alias("load")))
+    small = F.col("blocks") * F.col("slices") == 1
+    bins = 1 + (load.where(small).agg(F.sum("load")).first()[0] or 0) // BLOCK_SHINGLES
+    load = load.select("target", "blocks", "slices", F.when(
+        small, F.pmod(F.xxhash64("target"), F.lit(bins))).otherwise(-F.col("target") - 1)
+        .alias("bin"))
     upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     part = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
-    members = (load.join(labels.withColumnRenamed("label", "target"), "target")
-               .select("target", part("blocks").alias("block"), upto("slices").alias("slice"),
-                       "doc_id", "n_shingles", F.col("target").alias("label"),
-                       F.lit(True).alias("member")))
-    outside = (apart.drop("total").join(load, "target").join(labels, "label")
-               .select("target", upto("blocks").alias("block"), part("slices").alias("slice"),
-                       "doc_id", "n_shingles", "label", F.lit(False).alias("member")))
-    return (members.unionByName(outside).join(sets, "doc_id")
-            .groupBy("target", "block", "slice")
+    members = (load.join(labels.select("doc_id", F.col("label").alias("target")), "target")
+               .select("bin", "target", part("blocks").alias("block"), upto("slices").alias("slice"),
+                       "doc_id", F.col("target").alias("label"), F.lit(True).alias("member")))
+    outside = (apart.select("label", "target").join(load, "target")
+               .join(labels.select("doc_id", "label"), "label")
+               .select("bin", "target", upto("blocks").alias("block"), part("slices").alias("slice"),
+                       "doc_id", "label", F.lit(False).alias("member")))
+    return (members.unionByName(outside).join(sets, "doc_id").groupBy("bin", "block", "slice")
             .applyInPandas(_compare_blocks(percent), "a long, b long"))
 
 
@@ -194,28 +205,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     entries = classes.select("doc_id", "n_shingles", F.explode(_keys("signature")).alias("key"))
     crowds = entries.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     shared = stored(entries.join(crowds, "key"))
-    weights = shared.groupBy("doc_id", "n_shingles").agg(F.sum("crowd").alias("weight"))
-    weights = stored(weights)
-    sets = stored(_shingle_sets(texts.join(weights.select("doc_id").distinct(), "doc_id",
-                                           "left_semi"), words).dropDuplicates(["doc_id"]))
-    labels = weights.select("doc_id", "n_shingles", F.col("doc_id").alias("label"))
+    members = stored(shared.groupBy("doc_id", "n_shingles")
+                     .agg(F.sum("crowd").alias("weight"),
+                          F.sort_array(F.collect_list("key")).alias("keys")))
+    sets = stored(_shingle_sets(texts.join(members.select("doc_id"), "doc_id", "left_semi"),
+                                words).dropDuplicates(["doc_id"]))
+    labels = members.select("doc_id", "weight", F.col("doc_id").alias("label"))
+    links = []
     for turn in range(HUB_PASSES):
         rank = F.col("weight") if turn == 0 else F.xxhash64("key", "doc_id", F.lit(turn))
-        order = F.struct(rank.alias("rank"), "doc_id", "n_shingles", "label")
-        placed = shared.select("key", "doc_id").join(
-            labels.join(weights.select("doc_id", "weight"), "doc_id"), "doc_id")
-        hubs = (placed.groupBy("key").agg(F.max(order).alias("hub"))
-                .select("key", F.col("hub.doc_id").alias("hub"),
-                        F.col("hub.n_shingles").alias("hub_size"),
-                        F.col("hub.label").alias("hub_label")))
-        pairs = (placed.join(hubs, "key").where(F.col("label") != F.col("hub_label"))
-                 .where(_similar_sizes("n_shingles", "hub_size", percent))
-                 .select("doc_id", "hub", F.col("label").alias("a"),
-                         F.col("hub_label").alias("b")).distinct())
-        labels = _relabelled(labels, _confirmed(pairs, sets, percent).select("a", "b"))
-    labels = _relabelled(labels, _links_between_components(shared, labels, sets, percent))
-
-    of_class = (classes.join(labels.select("doc_id", "label"), "doc_id", "left")
+        hub = F.max(F.struct(rank.alias("rank"), "doc_id", "n_shingles", "label"))
+        placed = shared.join(labels, "doc_id")
+        pairs = (placed.join(placed.groupBy("key").agg(hub.alias("hub")), "key")
+                 .where(F.col("label") != F.col("hub.label"))
+                 .where(_similar_sizes("n_shingles", "hub.n_shingles", percent))
+                 .select("doc_id", F.col("hub.doc_id").alias("hub"),
+                         F.col("hub.label").alias("hub_label")).distinct())
+        links.append(stored(_confirmed(pairs, sets, percent)))
+        moved = links[-1].groupBy("doc_id").agg(F.min("hub_label").alias("hub_label"))
+        labels = stored(labels.join(moved, "doc_id", "left").select(
+            "doc_id", "weight", F.coalesce("hub_label", "label").alias("label")))
+    edges = reduce(DataFrame.unionByName, links).select(F.col("doc_id").alias("a"),
+                                                        F.col("hub").alias("b"))
+    labels = stored(members.join(connected_components(edges), F.col("doc_id") == F.col("node"),
+                                 "left")
+                    .select("doc_id", "n_shingles", "keys",
+                            F.coalesce("root", "doc_id").alias("label")))
+    late = connected_components(_links_between_components(shared, labels, sets, percent))
+    labels = (labels.join(late, F.col("label") == F.col("node"), "left")
+              .select("doc_id", F.coalesce("root", "label").alias("label")))
+
+    of_class = (classes.join(labels, "doc_id", "left")
                 .select("digest", F.coalesce("label", "doc_id").alias("component_id")))
     alone = F.col("component_id").isNull()
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))

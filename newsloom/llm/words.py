@@ -36,7 +36,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     words = words_of(text)
     if not words:
         return np.empty(0, np.uint64)
-    hashes = pd.util.hash_array(np.array(words, dtype=object))
+    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
     size = min(size, len(words))
     runs = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
