@@ -10,17 +10,16 @@ shingle sets.
 
 Groups of copies may hold a large share of all documents, so pairs inside a group are never
 listed. Texts with equal sets count as one. In each index entry, members are compared with a
-single hub; the first hubs are the members that share the most entries, which are the texts
-that copies derive from. What a few passes of this leave apart is settled by comparing the
-members of the smaller component with every member of the larger one, in blocks of bounded
-size that return one link at most for each document.
+single hub, the one that shares the most entries with others; that is the text which copies
+derive from. What this leaves apart is settled by comparing the members of the smaller component
+with every member of the larger one, in blocks of bounded size that return one link at most for
+each document.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -34,11 +33,16 @@ from newsloom.llm.storage import stored
 from newsloom.llm.words import mixed, shingle_set
 
 CHUNKS, WIDTH, ERRORS = 8, 5, 1
-HUB_PASSES = 3
 BLOCK_SHINGLES = 200_000
 
+# One-bit MinHash values of documents that meet. At a similarity of 0.8 a bit differs with
+# probability 0.1; more than 83 of 512 differ in about one pair of 100,000.
+SKETCH_WORDS = 8
+
 _seeds = mixed(np.arange(1, 2 * CHUNKS * WIDTH + 1, dtype=np.uint64)).astype(np.uint32)
 _FLIP, _FACTOR = _seeds[::2, None], _seeds[1::2, None] | np.uint32(1)
+_more = mixed(np.arange(1001, 1001 + 128 * SKETCH_WORDS, dtype=np.uint64)).astype(np.uint32)
+_sketch_seeds = [(w[:64, None], w[64:, None] | np.uint32(1)) for w in _more.reshape(-1, 128)]
 
 
 def minhash_signature(shingles: np.ndarray) -> np.ndarray:
@@ -51,6 +55,24 @@ def minhash_signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(least.astype(np.uint64)).astype(np.uint16)
 
 
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of the smallest hash under each of 512 further hash functions, in 64-bit words."""
+    values, bits = (shingles >> np.uint64(32)).astype(np.uint32), []
+    for flip, factor in _sketch_seeds:
+        least = np.full(len(flip), ~np.uint32(0))
+        for start in range(0, len(values), 2048):
+            part = (values[None, start:start + 2048] ^ flip) * factor
+            np.minimum(least, part.min(axis=1), out=least)
+        bits.append(np.packbits(mixed(least.astype(np.uint64)) & np.uint64(1) == 1))
+    return np.concatenate(bits).view(np.int64)
+
+
+def most_differing_bits(percent: int) -> int:
+    """Bits that pairs as similar as ``percent`` practically never exceed: 4.7 deviations up."""
+    n, p = 64 * SKETCH_WORDS, (100 - percent) / 200
+    return int(n * p + 4.7 * (n * p * (1 - p)) ** 0.5)
+
+
 def index_keys(signature: np.ndarray) -> np.ndarray:
     """Keys of signatures (rows): one for each chunk and set of values left out of it."""
     chunks = signature.astype(np.uint64).reshape(-1, CHUNKS, WIDTH)
@@ -83,10 +105,12 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [
-                    shingle_set(text, words).view(np.int64) for text in part["text"]]})
+                sets = [shingle_set(text, words) for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"],
+                                    "shingles": [s.view(np.int64) for s in sets],
+                                    "sketch": [bit_sketch(s) for s in sets]})
 
-    return docs.mapInPandas(run, "doc_id long, shingles array<long>")
+    return docs.mapInPandas(run, "doc_id long, shingles array<long>, sketch array<long>")
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -101,7 +125,7 @@ def _similar_sizes(a: str, b: str, percent: int):
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (doc_id, hub) whose full sets are similar enough."""
-    own = sets.withColumnRenamed("shingles", "own")
+    own = sets.select("doc_id", F.col("shingles").alias("own"))
     other = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("own", "other"))
     return (pairs.join(own, "doc_id").join(other, "hub")
@@ -139,13 +163,15 @@ def _links_between_components(shared: DataFrame, labels: DataFrame, sets: DataFr
 
     Of two components the one with fewer documents is compared, document by
     document, with all members of the other. Two single documents meet only
-    in the first index entry they share, so that none is listed repeatedly.
+    in the first index entry they share, so that no pair is listed repeatedly,
+    and only if their sketches don't rule a link out.
     """
     groups = labels.groupBy("label").agg(
         F.count("*").alias("docs"), F.sum("n_shingles").alias("total"),
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
-        F.first("keys").alias("keys"))
-    groups = stored(groups.withColumn("keys", F.when(F.col("docs") == 1, F.col("keys"))))
+        F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
+    alone = {c: F.when(F.col("docs") == 1, F.col(c)) for c in ("keys", "sketch")}
+    groups = stored(groups.withColumns(alone))
     met = (shared.select("key", "doc_id").join(labels.select("doc_id", "label"), "doc_id")
            .select("key", "label").distinct())
     met = (met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
@@ -153,8 +179,11 @@ def _links_between_components(shared: DataFrame, labels: DataFrame, sets: DataFr
     met = stored(met.withColumn("size", F.struct("docs", "label")))
     other = met.select("key", *[F.col(c).alias(f"t_{c}") for c in met.columns if c != "key"])
     first = F.coalesce(F.array_intersect("keys", "t_keys")[0] == F.col("key"), F.lit(True))
+    differing = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("t_sketch", F.lit(i))))
+                    for i in range(SKETCH_WORDS))
+    close = F.coalesce(differing <= most_differing_bits(percent), F.lit(True))
     apart = stored(met.join(other, "key")
-                   .where((F.col("size") < F.col("t_size")) & first
+                   .where((F.col("size") < F.col("t_size")) & close & first
                           & (100 * F.col("most") >= percent * F.col("t_least"))
                           & (100 * F.col("t_most") >= percent * F.col("least")))
                    .groupBy("label", F.col("t_label").alias("target"))
@@ -178,7 +207,7 @@ def _links_between_components(shared: DataFrame, labels: DataFrame, sets: DataFr
                .join(labels.select("doc_id", "label"), "label")
                .select("bin", "target", upto("blocks").alias("block"), part("slices").alias("slice"),
                        "doc_id", "label", F.lit(False).alias("member")))
-    return (members.unionByName(outside).join(sets, "doc_id").groupBy("bin", "block", "slice")
+    return (members.unionByName(outside).join(sets.drop("sketch"), "doc_id").groupBy("bin", "block", "slice")
             .applyInPandas(_compare_blocks(percent), "a long, b long"))
 
 
@@ -210,26 +239,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                           F.sort_array(F.collect_list("key")).alias("keys")))
     sets = stored(_shingle_sets(texts.join(members.select("doc_id"), "doc_id", "left_semi"),
                                 words).dropDuplicates(["doc_id"]))
-    labels = members.select("doc_id", "weight", F.col("doc_id").alias("label"))
-    links = []
-    for turn in range(HUB_PASSES):
-        rank = F.col("weight") if turn == 0 else F.xxhash64("key", "doc_id", F.lit(turn))
-        hub = F.max(F.struct(rank.alias("rank"), "doc_id", "n_shingles", "label"))
-        placed = shared.join(labels, "doc_id")
-        pairs = (placed.join(placed.groupBy("key").agg(hub.alias("hub")), "key")
-                 .where(F.col("label") != F.col("hub.label"))
-                 .where(_similar_sizes("n_shingles", "hub.n_shingles", percent))
-                 .select("doc_id", F.col("hub.doc_id").alias("hub"),
-                         F.col("hub.label").alias("hub_label")).distinct())
-        links.append(stored(_confirmed(pairs, sets, percent)))
-        moved = links[-1].groupBy("doc_id").agg(F.min("hub_label").alias("hub_label"))
-        labels = stored(labels.join(moved, "doc_id", "left").select(
-            "doc_id", "weight", F.coalesce("hub_label", "label").alias("label")))
-    edges = reduce(DataFrame.unionByName, links).select(F.col("doc_id").alias("a"),
-                                                        F.col("hub").alias("b"))
-    labels = stored(members.join(connected_components(edges), F.col("doc_id") == F.col("node"),
-                                 "left")
-                    .select("doc_id", "n_shingles", "keys",
+    hub = F.max(F.struct("weight", "doc_id", "n_shingles"))
+    placed = shared.join(members.select("doc_id", "weight"), "doc_id")
+    pairs = (placed.join(placed.groupBy("key").agg(hub.alias("hub")), "key")
+             .where(F.col("doc_id") != F.col("hub.doc_id"))
+             .where(_similar_sizes("n_shingles", "hub.n_shingles", percent))
+             .select("doc_id", F.col("hub.doc_id").alias("hub")).distinct())
+    roots = connected_components(_confirmed(pairs, sets, percent)
+                                 .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    labels = stored(members.join(roots, F.col("doc_id") == F.col("node"), "left")
+                    .join(sets.select("doc_id", "sketch"), "doc_id")
+                    .select("doc_id", "n_shingles", "keys", "sketch",
                             F.coalesce("root", "doc_id").alias("label")))
     late = connected_components(_links_between_components(shared, labels, sets, percent))
     labels = (labels.join(late, F.col("label") == F.col("node"), "left")
