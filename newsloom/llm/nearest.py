@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from newsloom.llm.storage import stored
+from newsloom.llm.storage import sample_of, stored
 
 SAMPLE_ROWS = 20_000
 LIST_ROWS = 1_000
@@ -106,7 +106,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     no neighbour of itself. Vectors that are null or zero, hold a null or
     non-finite component or differ in length from most others take no part,
     nor do rows without an id; a repeated id counts once. Centres are fitted
-    on up to 20,000 vectors; all are indexed. A query reads ``probes`` lists, and
+    on about 20,000 vectors; all are indexed. A query reads ``probes`` lists, and
     more where those hold too few vectors.
     """
     whole = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
@@ -121,8 +121,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     common = lengths.first()
     width, total = (common["d"], common["count"]) if common else (1, 0)
     rows = rows.where(F.size("embedding") == width)
-    sample = (rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS)
-              .select("embedding").toPandas())
+    sample = sample_of(rows, "vec_id", SAMPLE_ROWS).select("embedding").toPandas()
     sample = np.array(sample["embedding"].to_list(), np.float64).reshape(-1, width)
     spark = vectors.sparkSession
     lists = fit_lists(sample, min(MOST_LISTS, 1 + total // LIST_ROWS))

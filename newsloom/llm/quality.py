@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from newsloom.llm.boosting import BoostedTrees, fit_boosted_trees
+from newsloom.llm.storage import sample_of
 
 SAMPLE_ROWS = 20_000
 
@@ -55,13 +56,12 @@ def _statistics(texts: pd.Series) -> pd.Series:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> BoostedTrees:
     """Trees fitted to ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
-    At most ``sample_rows`` labelled documents, chosen by a hash of their id,
+    About ``sample_rows`` labelled documents, chosen by a hash of their id,
     take part, so that training fits in memory at any size. Null labels and ids
     are left out.
     """
-    chosen = (labels.select("doc_id", "quality")
-              .where("doc_id IS NOT NULL AND quality IN (0, 1)")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    usable = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    chosen = sample_of(usable, "doc_id", sample_rows)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("quality", _statistics("text").alias("x")).toPandas())
     x = np.array(rows["x"].to_list()).reshape(len(rows), -1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.session import checkpoint_dir
 
@@ -15,3 +16,13 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sample_of(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer, chosen by a hash of ``key``.
+
+    The choice is made where the rows lie, so that no task and not the driver
+    sees more than its part of the sample. It is the same in every run.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log, log10
+from math import ceil, exp, log, log10
 
 import numpy as np
 import pandas as pd
@@ -119,6 +119,19 @@ def learn_subwords(words: DataFrame, vocabulary: bytes) -> SubwordModel:
     return SubwordModel(pieces, single_bytes, end, max(map(len, pieces)))
 
 
+def _least_count(words: DataFrame, most: int) -> int:
+    """The smallest power of 1.2 that at most ``most`` words reach with their count."""
+    step = F.floor(F.log(F.lit(1.2), "n") + 1e-9)
+    steps = words.where("n > 0").groupBy(step.alias("step")).count().collect()
+    total, least = 0, 0
+    for row in sorted(steps, key=lambda r: -r["step"]):
+        total += row["count"]
+        if total > most:
+            least = row["step"] + 1
+            break
+    return ceil(1.2 ** least)
+
+
 def score_texts(docs: DataFrame, vocabulary: bytes, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Log10 probability of every text under word counts and under the subword model.
 
@@ -139,7 +152,7 @@ def score_texts(docs: DataFrame, vocabulary: bytes, frequent: int = FREQUENT_WOR
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)),
                                  F.count_if(F.col("n") > 0)).first()
     model = spark.sparkContext.broadcast(learn_subwords(words, vocabulary))
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = words.where(F.col("n") >= _least_count(words, frequent)).toPandas()
     head = spark.sparkContext.broadcast((
         {w: i for i, w in enumerate(top["word"])}, top["n"].to_numpy(),
         np.array([model.value.word(w) for w in top["word"]])))
