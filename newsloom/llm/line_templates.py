@@ -1,7 +1,7 @@
 """Lines that recur across documents, found as templates in a tree of fixed depth.
 
-A line's place in the tree is its number of tokens and its first three tokens, with tokens that
-hold a digit taken as variable. Where enough different texts share a place, tokens that enough of
+A line's place in the tree is its number of tokens, which single spaces part, and its first three
+tokens, whatever numbers these hold. Where enough different texts share a place, tokens that enough of
 them have at the same position are constant and all others variable; what a line looks like after
 that is its template. Only lines in crowded places are taken apart into tokens.
 """
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.line_frequency import BLANKS
-from newsloom.llm.storage import stored
+from newsloom.llm.storage import stored, stored_table
 
 LEAST_TEXTS = 4
 LEADING = 3
@@ -26,18 +25,20 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     A template recurs when ``least_texts`` different texts have it. Its lines
     in the text with the smallest ``doc_id`` aren't listed, so one remains.
     """
-    line = F.posexplode(F.split("text", "\n")).alias("at", "line")
-    tokens = F.transform(F.array_remove(F.split(F.lower("line"), BLANKS), ""),
-                         lambda w: F.when(w.rlike("[0-9]"), F.lit(0)).otherwise(F.xxhash64(w)))
-    lines = (docs.where("text IS NOT NULL")
-             .select("doc_id", F.md5("text").alias("digest"), line)
-             .select("doc_id", "digest", "at", tokens.alias("tokens")).where(F.size("tokens") > 0)
-             .select("doc_id", "digest", "at", "tokens", F.xxhash64(
-                 F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("place")))
-    crowded = (lines.select("place", "digest").distinct().groupBy("place").count()
-               .where(F.col("count") >= least_texts).select("place"))
-    lines = stored(lines.join(crowded, "place").groupBy("place", "digest", "at")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")))
+    leading = F.regexp_replace(F.substring_index("line", " ", LEADING), "[0-9]+", "0")
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    texts = docs.where("text IS NOT NULL").withColumn("digest", F.md5("text"))
+    lines = (texts.select("doc_id", "digest", F.posexplode_outer(F.split("text", "\n"))
+                          .alias("at", "line"))
+             .where(F.col("line").rlike(r"[^ \t-\r]"))
+             .withColumn("place", F.xxhash64(spaces, leading)))
+    crowded = stored_table(lines.select("place", "digest").distinct().groupBy("place").count()
+                           .where(F.col("count") >= least_texts).select("place"), "places")
+    token = lambda w: F.when(w.rlike("[0-9]"), F.lit(0)).otherwise(F.xxhash64(w))
+    lines = stored(lines.join(crowded, "place").groupBy("digest", "at")
+                   .agg(F.min("doc_id").alias("doc_id"), F.first("place").alias("place"),
+                        F.first("line").alias("line"))
+                   .withColumn("tokens", F.transform(F.split("line", " "), token)).drop("line"))
     spots = lines.select("place", "digest", "at", "doc_id",
                          F.posexplode("tokens").alias("spot", "token"))
     constant = (spots.where("token <> 0").groupBy("place", "spot", "token")
@@ -46,8 +47,8 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     fixed = F.coalesce("fixed", F.lit(False))
     shape = F.array_sort(F.collect_list(F.when(fixed, F.struct("spot", "token"))))
     templates = (spots.join(constant, ["place", "spot", "token"], "left")
-                 .groupBy("place", "digest", "at")
-                 .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("words"),
+                 .groupBy("digest", "at")
+                 .agg(F.first("place").alias("place"), F.min("doc_id").alias("doc_id"), F.count("*").alias("words"),
                       F.count_if(fixed).alias("constants"), F.xxhash64(shape).alias("shape"))
                  .where(F.col("constants") >= LEAST_CONSTANT * F.col("words")))
     templates = stored(templates.drop("constants"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.session import checkpoint_dir
+from newsloom.session import checkpoint_dir, staging_path
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -18,6 +18,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to a table of their own in the checkpoint folder.
+
+    Unlike those of ``stored``, their size is known when the next query is
+    planned, so Spark can send a small table to all tasks of a join.
+    """
+    path = staging_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def sample_of(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows, or all if there are fewer, chosen by a hash of ``key``.
 

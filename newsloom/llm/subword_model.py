@@ -23,8 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.llm.storage import stored_table
 from newsloom.llm.words import words_of
-from newsloom.session import staging_path
 
 FREQUENT_WORDS = 200_000
 END = b""  # stands for a text's end among its words; no word is empty
@@ -144,11 +144,9 @@ def score_texts(docs: DataFrame, vocabulary: bytes, frequent: int = FREQUENT_WOR
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    path = staging_path(spark, "words")
-    (docs.select("text", (~F.col("held_out")).alias("learn"))
-     .mapInPandas(_count_words, "word binary, n long")
-     .groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path))
-    words = spark.read.parquet(path)
+    words = stored_table(docs.select("text", (~F.col("held_out")).alias("learn"))
+                         .mapInPandas(_count_words, "word binary, n long")
+                         .groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)),
                                  F.count_if(F.col("n") > 0)).first()
     model = spark.sparkContext.broadcast(learn_subwords(words, vocabulary))
