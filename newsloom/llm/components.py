@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.storage import stored
+from newsloom.llm.storage import stored, stored_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass gives a node the smallest root among its neighbours and then the
     root of that root, so the number of passes grows with the logarithm of the
-    longest chain. It ends when no root changes. Nodes with very many
+    longest chain. It ends when no root changes. Passes are written as tables, whose
+    size Spark knows, since estimates would multiply from pass to pass. Nodes with very many
     neighbours are safe: their minimum is taken partly before the shuffle.
     """
     back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
@@ -27,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower = (near.join(roots, F.col("b") == F.col("node")).groupBy("a")
                  .agg(F.max(seen).alias("old"), F.min("root").alias("next")))
         beyond = roots.select(F.col("node").alias("next"), F.col("root").alias("beyond"))
-        new = stored(lower.join(beyond, "next").select(F.col("a").alias("node"), "old",
-                                                       F.col("beyond").alias("root")))
+        new = stored_table(lower.join(beyond, "next").select(F.col("a").alias("node"), "old",
+                                                       F.col("beyond").alias("root")), "roots")
         roots = new.select("node", "root")
         if new.where("root <> old").isEmpty():
             return roots

@@ -41,6 +41,8 @@ class Lists:
 
 def fit_lists(sample: np.ndarray, n: int, rounds: int = 10) -> Lists:
     """Centres by k-means over a sample."""
+    if not len(sample):
+        return Lists(np.zeros((1, sample.shape[1])))
     random = np.random.default_rng(0)
     centres = sample[random.permutation(len(sample))[:max(1, n)]].copy()
     for _ in range(rounds):

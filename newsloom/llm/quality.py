@@ -21,6 +21,7 @@ _GROUPS = {
     "sentence_ends": b".!?", "commas": b",;:", "symbols": b"#*$%&|<>", "brackets": b"()[]{}/\\",
     "marks": b"@_=+~^", "quotes": b"\"'", "beyond_ascii": bytes(range(128, 256)),
 }
+N_STATISTICS = len(_GROUPS) + 10
 _IN_GROUP = np.stack([np.isin(np.arange(256), list(g)) for g in _GROUPS.values()], 1).astype(float)
 
 
@@ -29,7 +30,7 @@ def text_statistics(text: str | None) -> list[float]:
     raw = (text or "").encode("utf-8", "replace")
     words = raw.split()
     if not words:
-        return [0.0] * (len(_GROUPS) + 10)
+        return [0.0] * N_STATISTICS
     bytes_seen = np.zeros(256)
     for start in range(0, len(raw), 1 << 20):
         bytes_seen += np.bincount(np.frombuffer(raw[start:start + (1 << 20)], np.uint8),
@@ -45,7 +46,7 @@ def text_statistics(text: str | None) -> list[float]:
 
 
 def _matrix(texts: pd.Series) -> np.ndarray:
-    return np.array([text_statistics(t) for t in texts]).reshape(len(texts), -1)
+    return np.array([text_statistics(t) for t in texts]).reshape(-1, N_STATISTICS)
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -64,7 +65,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     chosen = sample_of(usable, "doc_id", sample_rows)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("quality", _statistics("text").alias("x")).toPandas())
-    x = np.array(rows["x"].to_list()).reshape(len(rows), -1)
+    x = np.array(rows["x"].to_list()).reshape(-1, N_STATISTICS)
     return fit_boosted_trees(x, rows["quality"].to_numpy(float))
 
 

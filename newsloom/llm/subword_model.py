@@ -121,7 +121,7 @@ def learn_subwords(words: DataFrame, vocabulary: bytes) -> SubwordModel:
 
 def _least_count(words: DataFrame, most: int) -> int:
     """The smallest power of 1.2 that at most ``most`` words reach with their count."""
-    step = F.floor(F.log(F.lit(1.2), "n") + 1e-9)
+    step = F.floor(F.log(1.2, "n") + 1e-9)
     steps = words.where("n > 0").groupBy(step.alias("step")).count().collect()
     total, least = 0, 0
     for row in sorted(steps, key=lambda r: -r["step"]):
