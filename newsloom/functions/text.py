@@ -21,8 +21,9 @@ EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 ASCII_WHITESPACE_RUN = r"[\x09-\x0D ]+"
 # Characters below U+0020.
 CONTROL_CHARS = r"[\x00-\x1F]"
-# Whitespace before a line end (LF, CR, U+0085, U+2028, U+2029 or the end).
-WHITESPACE_BEFORE_LINE_END = r"[\x09-\x0D ]+(?=[\n\r\x{85}\x{2028}\x{2029}]|\z)"
+# Whitespace before a line end (LF, CR, U+0085, U+2028, U+2029 or the end). A match
+# starts only where a run of blanks does, so long runs take linear time.
+WHITESPACE_BEFORE_LINE_END = r"(?<![\x09-\x0D ])[\x09-\x0D ]+(?=[\n\r\x{85}\x{2028}\x{2029}]|\z)"
 LEADING_WHITESPACE = r"^[\x09-\x0D ]+"
 # Anything outside printable ASCII U+0020..U+007E.
 NOT_PRINTABLE_ASCII = r"[^\x20-\x7E]"

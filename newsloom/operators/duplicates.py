@@ -18,6 +18,7 @@ from newsloom.functions.minhash import minhash_band_keys
 from newsloom.functions.urls import canonical_url
 from newsloom.operators.pages import ERROR_CONTENT
 from newsloom.operators.store import best_row_per_url
+from newsloom.session import staging_path
 
 MIN_CHARS = 200
 
@@ -104,13 +105,22 @@ def near_duplicate_articles(stored: DataFrame, threshold: float = 0.8, bands: in
                         "similarity")
 
 
-def duplicate_clusters(stored: DataFrame, max_rounds: int = 50) -> DataFrame:
+def _written(df: DataFrame) -> DataFrame:
+    """The same rows from a table of known size; a checkpoint would keep the size that
+    Spark estimated for the joins behind it, which grows without bound over the rounds."""
+    path = staging_path(df.sparkSession, "labels")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def duplicate_clusters(stored: DataFrame) -> DataFrame:
     """Connected components of URLs linked by canonical spelling or same text.
 
     Every URL joins one group per canonical form and one per substantial
     text digest. Labels start as the URL itself; each round a group takes
     the least label of its members and each URL the least label of its
-    groups. Each round's labels are checkpointed to the shared checkpoint
+    groups, then that URL's own label, so rounds grow with the logarithm of the
+    longest chain. Each round's labels are written to the shared checkpoint
     folder; the loop ends when no label changes. The cluster id is the
     least URL of the component.
     """
@@ -121,11 +131,14 @@ def duplicate_clusters(stored: DataFrame, max_rounds: int = 50) -> DataFrame:
     member = by_form.unionByName(by_text).distinct().checkpoint(eager=True)
     labels = member.select("url").distinct().withColumn("label", F.col("url"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         group_min = (member.join(labels, "url").groupBy("g")
                      .agg(F.min("label").alias("gl")))
-        new = (member.join(group_min, "g").groupBy("url").agg(F.min("gl").alias("label"))
-               .checkpoint(eager=True))
+        beyond = labels.select(F.col("url").alias("near"), F.col("label").alias("beyond"))
+        new = (member.join(group_min, "g").groupBy("url").agg(F.min("gl").alias("near"))
+               .join(beyond, "near")
+               .select("url", F.least("near", "beyond").alias("label")))
+        new = _written(new)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "url")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new

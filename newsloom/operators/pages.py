@@ -71,20 +71,22 @@ def page_texts(pages: DataFrame) -> DataFrame:
             .select("fetch_id", clean_text(F.col("text")).alias("content")))
 
 
+def only_fetches(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The page rows whose fetch_id is in ``wanted``: extraction costs far more than this join."""
+    return pages.join(wanted.select("fetch_id"), "fetch_id", "left_semi")
+
+
 def page_contents(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """Cleaned main text of the latest successful download of every fetched URL.
 
-    With ``urls`` (a one-column frame of URLs, such as one micro-batch's
-    articles) only those URLs are resolved, and only their latest downloads
-    are extracted: extraction costs far more per byte than the shuffle that
-    picks those pages out, so a small batch never re-extracts the whole
-    page store.
+    With ``urls`` (a frame with a ``url`` column, such as one batch's articles)
+    only those URLs are resolved. Only the latest downloads are extracted, so
+    a small batch never re-extracts the whole page store.
     """
     latest = latest_success(pages)
     if urls is not None:
         latest = latest.join(urls.select("url"), "url", "left_semi")
-        pages = pages.join(latest.select("fetch_id"), "fetch_id", "left_semi")
-    return (latest.join(page_texts(pages), "fetch_id", "left")
+    return (latest.join(page_texts(only_fetches(pages, latest)), "fetch_id", "left")
             .select("url", F.coalesce("content", F.lit("")).alias("content")))
 
 
@@ -95,7 +97,7 @@ def url_to_content(flat: DataFrame, pages: DataFrame) -> DataFrame:
     without kept text gives ''. A failing URL never fails the job.
     """
     resolved = article_urls(flat).join(latest_success(pages), "url", "left")
-    return (resolved.join(page_texts(pages), "fetch_id", "left")
+    return (resolved.join(page_texts(only_fetches(pages, resolved)), "fetch_id", "left")
             .select("url", F.when(F.col("fetch_id").isNull(), F.lit(ERROR_CONTENT))
                     .otherwise(F.coalesce("content", F.lit(""))).alias("content")))
 
@@ -178,12 +180,11 @@ def page_changes(pages: DataFrame) -> DataFrame:
                   F.min_by("fetch_id", _latest_order()).alias("first_fetch_id"),
                   F.max_by("fetch_id", _latest_order()).alias("last_fetch_id"))
              .where(F.col("downloads") >= 2))
-    texts = extract_main_text(pages)
-    first = texts.select(F.col("fetch_id").alias("first_fetch_id"), F.col("text").alias("_t1"))
-    last = texts.select(F.col("fetch_id").alias("last_fetch_id"), F.col("text").alias("_t2"))
-    return (spans.join(first, "first_fetch_id").join(last, "last_fetch_id")
-            .select("url", "first_fetch_id", "last_fetch_id", "downloads",
-                    (F.col("_t1") != F.col("_t2")).alias("changed")))
+    ends = spans.withColumn("fetch_id", F.explode(F.array("first_fetch_id", "last_fetch_id")))
+    texts = extract_main_text(only_fetches(pages, ends)).select("fetch_id", "text")
+    return (ends.join(texts, "fetch_id")
+            .groupBy("url", "first_fetch_id", "last_fetch_id", "downloads")
+            .agg((F.min("text") != F.max("text")).alias("changed")))
 
 
 def fetch_status_by_host(pages: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ def validate_articles(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id", "pos"]))
 
 
-def infer_response_schema(responses: DataFrame, max_depth: int = 64) -> DataFrame:
+def infer_response_schema(responses: DataFrame) -> DataFrame:
     """Every JSON path present in the parseable bodies, its kinds and body count.
 
     Paths are walked one nesting level per step with ``variant_explode``.
@@ -219,7 +219,7 @@ def infer_response_schema(responses: DataFrame, max_depth: int = 64) -> DataFram
                  .when(kind.isin("bigint", "int", "smallint", "tinyint"), "integer")
                  .when(kind.isin("decimal", "double", "float"), "number"))
     found = []
-    for _ in range(max_depth):
+    while True:
         level = level.checkpoint(eager=True)
         found.append(level.select("response_id", "path", kind_name.alias("kind")))
         children = spark.sql(

@@ -12,13 +12,20 @@ incremental runs from a recorded checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import clean_text
 from newsloom.functions.times import utc_date_of_text
-from newsloom.operators.pages import ERROR_CONTENT, latest_success, page_contents, page_texts
+from newsloom.operators.pages import (
+    ERROR_CONTENT,
+    latest_success,
+    only_fetches,
+    page_contents,
+    page_texts,
+)
 from newsloom.operators.responses import (
     body_articles, elements_with_position, flat_columns, flatten_articles,
     has_articles_array, latest_response_per_request)
@@ -35,11 +42,10 @@ def enrich_articles(flat: DataFrame, pages: DataFrame, keep: tuple[str, ...] = (
 
     Rows and repeats are kept; ``content`` is 'Error' when the URL is null or
     has no successful download. Columns come in the output table's order,
-    after any ``keep`` columns. By default the articles are read once: they
-    are joined to the per-URL page contents, which do not depend on them.
-    With ``only_article_urls`` (for a small slice of articles against a large
-    page store, such as a micro-batch) only the pages of these articles'
-    URLs are extracted, at the cost of reading the articles twice.
+    after any ``keep`` columns. Of each URL only the latest page is extracted.
+    By default the articles are read once; with ``only_article_urls``, for a slice
+    of articles against a large page store, they are read again to leave out
+    the pages of all other URLs.
     """
     urls = (flat.select("url").where(F.col("url").isNotNull()).distinct()
             if only_article_urls else None)
@@ -140,8 +146,8 @@ def repair_error_content(stored: DataFrame, pages: DataFrame,
     """
     errors = (stored.where(F.col("content") == ERROR_CONTENT).groupBy("url")
               .agg(F.count("*").alias("rows")))
-    fixes = (errors.join(latest_success(pages), "url")
-             .join(page_texts(pages), "fetch_id")
+    wanted = errors.join(latest_success(pages), "url")
+    fixes = (wanted.join(page_texts(only_fetches(pages, wanted)), "fetch_id")
              .select("url", "fetch_id", "content", "rows"))
     if snapshot_path is not None:
         patch = fixes.select("url", F.col("content").alias("_new"))
@@ -168,6 +174,7 @@ def stale_articles(stored: DataFrame, pages: DataFrame) -> DataFrame:
     held = (stored.where(F.col("url").isNotNull() & (F.col("content") != ERROR_CONTENT))
             .groupBy("url", F.sha2("content", 256).alias("content_digest"))
             .agg(F.count("*").alias("stored_rows")))
+    pages = pages.join(held.select("url"), "url", "left_semi")
     downloads = (pages.where(F.col("html").isNotNull())
                  .select("fetch_id", "url", "fetched_at").dropDuplicates(["fetch_id"])
                  .join(page_texts(pages).select("fetch_id",
@@ -242,7 +249,8 @@ def incremental_articles(responses: DataFrame, pages: DataFrame, since: dt.datet
     window = responses_between(responses, since, until)
     flat = (flatten_articles(window, keep=("request_id",))
             .dropDuplicates(["response_id", "pos"]))
-    return enrich_articles(flat, pages, keep=("response_id", "request_id"))
+    return enrich_articles(flat, pages, keep=("response_id", "request_id"),
+                           only_article_urls=True)
 
 
 def incremental_ingest(spark: SparkSession, responses: DataFrame, pages: DataFrame,
@@ -252,9 +260,11 @@ def incremental_ingest(spark: SparkSession, responses: DataFrame, pages: DataFra
     """One scheduled run: ingest responses newer than the recorded checkpoint.
 
     The checkpoint is the greatest ``requested_at`` already ingested, kept
-    in a small table at ``state_path``; it is recorded only after the rows
-    are appended, so a run that fails is simply repeated. Returns the rows
-    of this run, read back from the written table.
+    in a small table at ``state_path``. A run first fixes its upper bound, so
+    responses that arrive meanwhile wait for the next run; with none newer it
+    writes nothing. Each batch has a folder of its own, which is recorded with
+    the checkpoint once it is complete; a run that fails is simply repeated, and
+    ``ingested_articles`` never reads what it left. Returns the rows of this run.
     """
     since = default_since
     try:
@@ -264,11 +274,18 @@ def incremental_ingest(spark: SparkSession, responses: DataFrame, pages: DataFra
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    batch_path = f"{output_path}/_batch={since.strftime('%Y%m%dT%H%M%S%f')}"
-    rows = incremental_articles(responses, pages, since)
+    upper = responses_between(responses, since).agg(F.max("requested_at")).first()[0]
+    rows = incremental_articles(responses, pages, since, upper)
+    if upper is None:
+        return rows.limit(0)
+    batch_path = f"{output_path}/{upper:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
     write_snapshot(rows, batch_path, fmt)
-    upper = (responses_between(responses, since).agg(F.max("requested_at")).first()[0])
-    if upper is not None:
-        (spark.createDataFrame([(upper,)], "checkpoint timestamp")
-         .write.mode("append").parquet(state_path))
+    (spark.createDataFrame([(upper, batch_path)], "checkpoint timestamp, batch string")
+     .write.mode("append").parquet(state_path))
     return spark.read.format(fmt).load(batch_path)
+
+
+def ingested_articles(spark: SparkSession, state_path: str, fmt: str = "parquet") -> DataFrame:
+    """All rows of the batches that incremental runs have completed."""
+    batches = spark.read.parquet(state_path).select("batch").distinct().collect()
+    return spark.read.format(fmt).load([row["batch"] for row in batches])

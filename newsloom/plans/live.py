@@ -43,21 +43,18 @@ def call_api(params: DataFrame, transport: Transport, base: str = DEFAULT_BASE,
                         "error"))
 
 
-def download_pages(responses: DataFrame, transport: Transport, partitions: int = 10,
-                   max_chars: int = 5_000_000) -> DataFrame:
+def download_pages(responses: DataFrame, transport: Transport, partitions: int = 10) -> DataFrame:
     """Download each distinct safe article URL once, as page-store rows.
 
-    A page is kept as html only for a 2xx answer within the size cap;
+    A page is kept whole as html for a 2xx answer;
     otherwise html is null and error says why. Unsafe URLs are not sent.
     """
     urls = (flatten_articles(responses).select("url").where(F.col("url").isNotNull())
             .distinct().where(unsafe_reason("url").isNull()))
     got = rest_fanout(urls, transport, partitions, url_col="url")
-    ok = (F.col("status").between(200, 299) & F.col("body").isNotNull()
-          & (F.length("body") <= max_chars))
+    ok = F.col("status").between(200, 299) & F.col("body").isNotNull()
     error = (F.when(F.col("error").isNotNull(), F.col("error"))
-             .when(~F.col("status").between(200, 299), F.concat(F.lit("HTTP "), F.col("status")))
-             .when(F.length("body") > max_chars, F.lit("body too large")))
+             .when(~F.col("status").between(200, 299), F.concat(F.lit("HTTP "), F.col("status"))))
     return got.select(F.monotonically_increasing_id().alias("fetch_id"), "url",
                       url_host("url").alias("host"), F.current_timestamp().alias("fetched_at"),
                       "status", F.when(ok, F.col("body")).alias("html"),

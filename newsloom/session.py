@@ -33,14 +33,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Staging tables, snapshots, stream checkpoints and ``DataFrame.checkpoint``
     data live under it, so that any executor can reach them and a lost
-    executor loses nothing. When the session names none, a folder under the
-    SQL warehouse (which a cluster keeps on shared storage) is used and
-    registered as the checkpoint folder.
+    executor loses nothing. When the session names none, a local session uses
+    a folder under its SQL warehouse; on a cluster that is an error, since
+    executors could not see each other's files there.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         value = f"{warehouse.rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

@@ -75,7 +75,7 @@ class _Redirects(urllib.request.HTTPRedirectHandler):
 
 
 class HttpTransport:
-    """GET each URL with timeouts, a size cap and a small thread pool per task.
+    """GET each URL with timeouts and a small thread pool per task; bodies are kept whole.
 
     Redirects are capped and must stay on safe targets; requests to one host
     from one task are spaced by ``per_host_interval`` seconds. Credentials
@@ -83,12 +83,11 @@ class HttpTransport:
     """
 
     def __init__(self, url_col: str = "request_url", connect_timeout: float = 20.0,
-                 read_timeout: float = 100.0, max_bytes: int = 5_000_000, threads: int = 8,
+                 read_timeout: float = 100.0, threads: int = 8,
                  headers: dict[str, str] | None = None, max_redirects: int = 5,
                  per_host_interval: float = 0.0):
         self.url_col = url_col
         self.timeout = max(connect_timeout, read_timeout)
-        self.max_bytes = max_bytes
         self.threads = threads
         self.headers = dict(headers or {})
         self.max_redirects = max_redirects
@@ -101,13 +100,10 @@ class HttpTransport:
             req = urllib.request.Request(url, headers=self.headers)
             opener = urllib.request.build_opener(_Redirects(self.max_redirects))
             with opener.open(req, timeout=self.timeout) as resp:
-                raw = resp.read(self.max_bytes + 1)
-                if len(raw) > self.max_bytes:
-                    return resp.status, None, "body too large"
                 charset = resp.headers.get_content_charset() or "utf-8"
-                return resp.status, raw.decode(charset, errors="replace"), None
+                return resp.status, resp.read().decode(charset, errors="replace"), None
         except urllib.error.HTTPError as exc:
-            body = exc.read(self.max_bytes).decode("utf-8", errors="replace")
+            body = exc.read().decode("utf-8", errors="replace")
             return exc.code, body, None
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}"

@@ -6,6 +6,7 @@ import datetime as dt
 import sys
 
 import pandas as pd
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -68,6 +69,30 @@ def test_incremental_windows_add_up(spark, sf001):
                                                                    key=str)
 
 
+def test_incremental_runs_take_every_response_once(spark, sf001, tmp_path, monkeypatch):
+    responses = jobs._responses(spark, sf001)
+    pages = jobs._pages(spark, sf001)
+    t0, t1 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 12)
+    early = responses.where(F.col("requested_at") <= F.lit(t1))
+    out, state = str(tmp_path / "out"), str(tmp_path / "state")
+
+    def run(df):
+        return I.incremental_ingest(spark, df, pages, out, state, default_since=t0)
+
+    first = run(early).count()
+    assert first > 0 and run(early).count() == 0 and run(early).count() == 0
+    with monkeypatch.context() as patch:  # the batch is written, its record is not
+        patch.setattr(spark, "createDataFrame", lambda *_: 1 / 0, raising=False)
+        with pytest.raises(ZeroDivisionError):
+            run(responses)
+    assert run(responses).count() > 0 and run(responses).count() == 0
+    whole = I.incremental_articles(responses, pages, t0)
+    stored = I.ingested_articles(spark, state)
+    keys = ["response_id", "url"]
+    assert stored.select(keys).exceptAll(whole.select(keys)).isEmpty()
+    assert stored.count() == whole.count()
+
+
 def test_incremental_job_records_checkpoint(spark, sf001):
     assert jobs.incremental_ingest(spark, sf001).where(F.col("response_id").isNull()).count() == 0
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from newsloom.plans import ingest as I
 from newsloom.plans import jobs
 
 
@@ -44,3 +47,11 @@ def test_response_bodies_are_parsed_once(spark, sf001):
     for job in (jobs.flatten_articles, jobs.enrich_articles, jobs.articles_per_query):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1, job.__name__
+
+
+def test_incremental_runs_extract_only_the_pages_they_need(spark, sf001):
+    """The pages are cut down to the wanted fetches below the Python step."""
+    rows = I.incremental_articles(jobs._responses(spark, sf001), jobs._pages(spark, sf001),
+                                  dt.datetime(2026, 3, 1))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi, (fetch_id") > plan.index("ArrowEvalPython")

@@ -128,3 +128,16 @@ def test_export_round_trip(spark, sf001):
     a = out.astype(str).sort_values(key).reset_index(drop=True)
     b = stored.astype(str).sort_values(key).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_long_chains_are_one_cluster(spark):
+    """Invented rows: each text is shared with the next address, in two spellings of it."""
+    rows = []
+    for i in range(120):
+        rows.append((f"https://a.example/{i}", f"text {i} " * 60))
+        rows.append((f"http://a.example/{i}?utm_source=x", f"text {i + 1} " * 60))
+    columns = ["author", "publishedat", "source_id", "source_name", "title", "urltoimage",
+               "description"]
+    stored = spark.createDataFrame(rows, "url string, content string").withColumns(
+        {c: F.lit(None).cast("string") for c in columns})
+    assert D.duplicate_clusters(stored).select("cluster_id", "cluster_size").distinct().count() == 1

@@ -111,3 +111,9 @@ def test_strip_edges_brute_force(spark, texts):
 ])
 def test_single_steps(spark, fn, src, expected):
     assert _apply(spark, fn, [src, None]) == [expected, None]
+
+
+def test_strip_edges_of_long_blank_runs_takes_linear_time(spark):
+    text = "a" + " " * 300_000 + "b" + " " * 300_000 + "\nc"
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(T.text_strip_edges("t")).first()[0] == "a" + " " * 300_000 + "b\nc"
