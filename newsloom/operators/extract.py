@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import explode_elements
 from newsloom.functions.html import decode_pieces
 
-# Markers put in place of tags during segmentation (Unicode private use).
-LINK_OPEN = "\ue000"
-LINK_CLOSE = "\ue001"
-BLOCK_BREAK = "\ue002"
-WORD_START = "\ue003"
-
-# The attribute part of a tag; a '>' inside quotes does not end the tag.
-_ATTRS = r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+"""
+# Markers put in place of tags during segmentation: Unicode noncharacters, which no text may
+# hold (icon fonts use the private-use characters). Stray ones in a page are removed.
+LINK_OPEN = "\ufdd0"
+LINK_CLOSE = "\ufdd1"
+BLOCK_BREAK = "\ufdd2"
+WORD_START = "\ufdd3"
+
+# The attribute part of a tag. A '>' inside a quoted value does not end the tag; a quote opens
+# a value only right after '=', so the apostrophe of title=don't is plain text.
+_ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 # Elements removed with their content; an unclosed one runs to the end.
 DROPPED_ELEMENTS = ("script", "style", "head", "nav", "footer")
 # Tags that split text into blocks.
@@ -37,12 +39,15 @@ BLOCK_TAGS = ("p", "div", "br", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul",
               "form", "body", "html")
 
 REMOVE_PATTERN = (r"(?is)<!--.*?(?:-->|\z)|<(" + "|".join(DROPPED_ELEMENTS)
-                  + r")(?=[\s/>])" + _ATTRS + r">.*?(?:</\1\s*>|\z)")
+                  + r")(?=[\s/>])" + _ATTRS + r">.*?(?:</\1\s*>|\z)"
+                  + f"|[{LINK_OPEN}-{WORD_START}]+")
 LINK_OPEN_PATTERN = r"(?i)<a(?=[\s/>])" + _ATTRS + ">"
 LINK_CLOSE_PATTERN = r"(?i)</a\s*>"
 BLOCK_TAG_PATTERN = (r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")(?=[\s/>])"
                      + _ATTRS + ">")
 ANY_TAG_PATTERN = r"</?[A-Za-z][^\s/>]*" + _ATTRS + r">|<![^>]*>|<\?[^>]*>"
+# A block break inside a link; the next match starts where this one ended.
+LINKED_BREAK_PATTERN = (f"(?:{LINK_OPEN}|(?!^)\\G)[^{LINK_CLOSE}{BLOCK_BREAK}]*+{BLOCK_BREAK}")
 TITLE_PATTERN = r"(?is)<title(?=[\s/>])" + _ATTRS + r">(.*?)(?:</title\s*>|\z)"
 # Block text that opens a comments section: '12 Comments', 'comment'.
 COMMENTS_HEADING = r"(?i)^([0-9]+ )?comments?$"
@@ -68,8 +73,8 @@ def _link_words(piece: Column) -> Column:
     Three native passes: mark each word start (a visible character after the
     block start or a space, markers skipped), delete the text outside links
     (from the block start or a closing marker up to the next opening one)
-    and count the marks that remain. The link state starts closed in every
-    block and an opening marker inside a link keeps it open.
+    and count the marks that remain. A block that begins inside a link starts
+    with an opening marker; another one inside a link keeps it open.
     """
     marks = f"{LINK_OPEN}{LINK_CLOSE}"
     spaced = F.regexp_replace(piece, _WS, " ")
@@ -95,6 +100,7 @@ def page_structure(pages: DataFrame, key: str = "fetch_id",
     body = F.regexp_replace(body, LINK_CLOSE_PATTERN, LINK_CLOSE)
     body = F.regexp_replace(body, BLOCK_TAG_PATTERN, BLOCK_BREAK)
     body = F.regexp_replace(body, ANY_TAG_PATTERN, "")
+    body = F.regexp_replace(body, LINKED_BREAK_PATTERN, f"$0{LINK_OPEN}")
     raw_title = F.when(h.rlike(r"(?i)<title(?=[\s/>])"),
                        F.regexp_extract(h, TITLE_PATTERN, 1))
     # The title rides along as the last piece so one decode call serves both.

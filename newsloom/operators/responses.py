@@ -21,7 +21,6 @@ ARTICLE_TYPE = ("struct<author:string,description:string,publishedAt:string,"
                 "source:struct<id:string,name:string>,title:string,url:string,"
                 "urlToImage:string>")
 ARTICLES_TYPE = f"array<{ARTICLE_TYPE}>"
-BODY_TYPE = f"struct<articles:{ARTICLES_TYPE}>"
 
 # Nested article field and its flat output column (lower-case, '_' joins levels).
 FLAT_FIELDS = (("author", "author"), ("description", "description"),
@@ -29,7 +28,6 @@ FLAT_FIELDS = (("author", "author"), ("description", "description"),
                ("source.name", "source_name"), ("title", "title"), ("url", "url"),
                ("urlToImage", "urltoimage"))
 
-_JSON_WS = r"[ \t\r\n]*"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -37,42 +35,55 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def looks_like_object(body: Column | str) -> Column:
-    """The body text is enclosed in braces, allowing JSON whitespace."""
-    b = _col(body)
-    return b.rlike("^" + _JSON_WS + r"\{") & b.rlike(r"\}" + _JSON_WS + "$")
+def _closed(body: Column | str) -> Column:
+    """The body as first element of a JSON array whose second element marks its end.
+
+    Spark's parsers ignore what follows the first value of a text. In this
+    array the end mark is only reached when the body is one whole value.
+    """
+    return F.concat(F.lit("["), _col(body), F.lit(',{"complete":true}]'))
+
+
+def body_object(body: Column | str, fields: str) -> Column:
+    """Top-level ``fields`` of a body that is one complete JSON object, else null.
+
+    Field names match case-sensitively, unknown fields are ignored, missing
+    fields and fields of another type are null, and of a repeated name the
+    last value counts.
+    """
+    parsed = F.from_json(_closed(body), f"array<struct<{fields},complete:boolean>>",
+                         {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.get(p, 1)["complete"])
+    return F.get(F.get(whole, 0), 0)
 
 
 def parse_body(body: Column | str) -> Column:
     """The body as a VARIANT when it is one complete JSON value, else null."""
-    return F.try_parse_json(_col(body))
+    v = F.try_parse_json(_closed(body))
+    return F.when(F.try_variant_get(v, "$[1].complete", "boolean"),
+                  F.try_variant_get(v, "$[0]", "variant"))
 
 
 def is_json_object(body: Column | str) -> Column:
     """True when the body is exactly one complete JSON object."""
-    b = _col(body)
-    return F.coalesce(looks_like_object(b) & parse_body(b).isNotNull(), F.lit(False))
+    return body_object(body, "articles:variant").isNotNull()
 
 
 def body_articles(body: Column | str) -> Column:
     """The typed top-level 'articles' array of a JSON-object body, else null.
 
-    Field names match case-sensitively, unknown fields are ignored, missing
-    fields are null and a null element stays null.
+    Missing fields are null; an element that is null or no object is null.
     """
-    b = _col(body)
-    return F.when(looks_like_object(b), F.from_json(b, BODY_TYPE)["articles"])
-
-
-def _articles_variant(v: Column) -> Column:
-    return F.try_variant_get(v, "$.articles", "array<variant>")
+    typed = body_object(body, f"articles:{ARTICLES_TYPE}")["articles"]
+    # One element of another type makes the typed array null: read its elements one by one.
+    texts = body_object(body, "articles:array<string>")["articles"]
+    return F.coalesce(typed, F.transform(
+        texts, lambda t: F.when(t.startswith("{"), F.from_json(t, ARTICLE_TYPE))))
 
 
 def has_articles_array(body: Column | str) -> Column:
     """True when the body is a JSON object holding an 'articles' array."""
-    b = _col(body)
-    return F.coalesce(looks_like_object(b) & _articles_variant(parse_body(b)).isNotNull(),
-                      F.lit(False))
+    return body_object(body, "articles:array<string>")["articles"].isNotNull()
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -82,24 +93,19 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Whether each distinct body decoded, and what its top level holds."""
-    staged = (responses
-              .select("response_id", "request_id", "status", "body",
-                      parse_body("body").alias("_v"))
-              .withColumn("_obj", F.coalesce(looks_like_object("body") & F.col("_v").isNotNull(),
-                                             F.lit(False))))
-    v, parsed = F.col("_v"), F.col("_obj")
-    status_v = F.try_variant_get(v, "$.status", "variant")
-    total_v = F.try_variant_get(v, "$.totalResults", "variant")
-    articles = _articles_variant(v)
-    return staged.select(
-        "response_id", "request_id", "status", parsed.alias("parsed"),
-        F.when(parsed & (F.schema_of_variant(status_v) == "STRING"),
-               F.try_variant_get(v, "$.status", "string")).alias("api_status"),
-        F.when(parsed & F.schema_of_variant(total_v).isin(*_INTEGER_KINDS),
-               F.try_variant_get(v, "$.totalResults", "bigint")).alias("total_results"),
-        F.when(parsed & articles.isNotNull(), F.size(articles)).cast("int").alias("n_articles"),
-        F.when(F.col("body").isNotNull() & ~parsed, F.col("body")).alias("corrupt_body")
-    ).dropDuplicates(["response_id"])
+    top = body_object("body", "status:variant,totalResults:variant,articles:array<string>")
+    parsed = F.col("_top").isNotNull()
+    status, total = F.col("_top.status"), F.col("_top.totalResults")
+    return (responses.select("response_id", "request_id", "status", "body", top.alias("_top"))
+            .select("response_id", "request_id", "status", parsed.alias("parsed"),
+                    F.when(F.schema_of_variant(status) == "STRING",
+                           F.try_variant_get(status, "$", "string")).alias("api_status"),
+                    F.when(F.schema_of_variant(total).isin(*_INTEGER_KINDS),
+                           F.try_variant_get(total, "$", "bigint")).alias("total_results"),
+                    F.when(F.col("_top.articles").isNotNull(), F.size("_top.articles"))
+                    .cast("int").alias("n_articles"),
+                    F.when(~parsed, F.col("body")).alias("corrupt_body"))
+            .dropDuplicates(["response_id"]))
 
 
 def select_articles(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -136,12 +142,11 @@ def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
     Reasons in order: 'transport_error' (no status), 'http_error' (status not
     200), 'unparseable' (no complete JSON object), 'no_articles'.
     """
-    staged = responses.withColumn("_v", parse_body("body"))
-    is_obj = F.coalesce(looks_like_object("body") & F.col("_v").isNotNull(), F.lit(False))
+    staged = responses.withColumn("_top", body_object("body", "articles:array<string>"))
     reason = (F.when(F.col("status").isNull(), "transport_error")
               .when(F.col("status") != 200, "http_error")
-              .when(~is_obj, "unparseable")
-              .when(_articles_variant(F.col("_v")).isNull(), "no_articles"))
+              .when(F.col("_top").isNull(), "unparseable")
+              .when(F.col("_top.articles").isNull(), "no_articles"))
     return (staged.select("response_id", "request_id", "status", reason.alias("reason"),
                           "error", "body")
             .where(F.col("reason").isNotNull())
@@ -185,7 +190,7 @@ def validate_articles(responses: DataFrame) -> DataFrame:
     """
     flat = flatten_articles(responses)
     blank = lambda c: F.coalesce(F.trim(F.col(c)) == "", F.lit(True))
-    url_ok = F.col("url").rlike(r"(?i)^https?://[^/?#]")
+    url_ok = F.col("url").rlike(r"(?i)^https?://(?:[^/?#@]*@)?[^/?#@:]")
     checks = [
         ("no_url", blank("url")),
         ("bad_url", ~blank("url") & ~F.coalesce(url_ok, F.lit(False))),
@@ -238,10 +243,10 @@ def infer_response_schema(responses: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ARTICLE_TYPE", "ARTICLES_TYPE", "body_articles", "decode_responses",
+    "ARTICLE_TYPE", "ARTICLES_TYPE", "body_articles", "body_object", "decode_responses",
     "distinct_responses", "elements_with_position", "explode_articles", "flat_columns", "flatten_articles",
     "has_articles_array", "infer_response_schema", "is_json_object",
-    "latest_response_per_request", "looks_like_object", "parse_body",
+    "latest_response_per_request", "parse_body",
     "quarantine_bad_responses", "request_status_summary", "select_articles",
     "usable_responses", "validate_articles",
 ]

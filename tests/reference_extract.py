@@ -11,7 +11,7 @@ import re
 
 BLOCK = ("p|div|br|h1|h2|h3|h4|h5|h6|li|ul|ol|table|tr|td|th|article|section|aside|header|"
          "main|figure|figcaption|blockquote|pre|form|body|html")
-ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+ATTRS = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|(?!["'])[^\s>]*))*"""
 DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|nav|footer)(?=[\s/>])" + ATTRS
                      + r">.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"</?([A-Za-z][^\s/>]*)" + ATTRS + r">|<![^>]*>|<\?[^>]*>")
@@ -40,7 +40,7 @@ def blocks(page: str) -> tuple[str | None, list[dict]]:
             in_link = not t.group(0).startswith("</")
         elif BLOCK_NAME.match(name):
             pieces.append(cur)
-            cur, in_link = [], False
+            cur = []
     cur.append((body[pos:], in_link))
     pieces.append(cur)
     out = []

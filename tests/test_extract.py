@@ -70,6 +70,23 @@ def test_markup_traps_match_reference(spark):
     assert texts[10] == "One <p> two\u2019s \xa0three"
 
 
+def test_links_around_blocks_and_unquoted_apostrophes(spark):
+    pages = _pages(spark, [
+        (1, '<a href="/x"><h3>Linked headline here</h3><p>teaser words</p></a><p>plain text</p>'),
+        (2, "<p title=don't>First para</p><p>Second's para</p>"),
+        (3, "<p>An icon \ue002 stays \ue000 here</p>"),
+        (4, '<p data-x = "a>b" hidden>Shown</p><p class="open>Also shown</p>')])
+    got = {}
+    for r in X.block_features(pages).join(X.page_blocks(pages), ["fetch_id", "block_no"]) \
+            .orderBy("block_no").collect():
+        got.setdefault(r.fetch_id, []).append((r.text, r.words, r.link_words))
+    assert got == {
+        1: [("Linked headline here", 3, 3), ("teaser words", 2, 2), ("plain text", 2, 0)],
+        2: [("First para", 2, 0), ("Second's para", 2, 0)],
+        3: [("An icon \ue002 stays \ue000 here", 6, 0)],
+        4: [("Shown", 1, 0), ("Also shown", 2, 0)]}
+
+
 def test_extraction_matches_reference_on_stored_pages(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/fetched_pages.parquet")
     src = pages.where(F.col("html").isNotNull()).select("fetch_id", "html").toPandas()

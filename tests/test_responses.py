@@ -72,3 +72,31 @@ def _document(text):
         return json.loads(text)
     except (TypeError, ValueError):
         return None
+
+
+def test_one_rule_for_complete_objects_and_odd_elements(spark):
+    # Made-up API bodies for the test.
+    cases = {
+        1: ('{"articles":[{"url":"u"}]} {"x":1}', False, None),
+        2: ('{"articles":[{"url":"u"}]} junk}', False, None),
+        3: ('{"status":"a","status":"b","articles":[{"url":"u"}]}', True, ["u"]),
+        4: ('{"articles":[{"url":"u"},7,"s",null,{"url":"v"}]}', True, ["u", None, None, None, "v"]),
+        5: ('{"articles":{"url":"u"}}', True, None),
+        6: ('{"a":1}],[{"b":1}', False, None),
+        7: ("null", False, None),
+        8: (' {"articles":[]}\n', True, []),
+    }
+    df = spark.createDataFrame([(i, i, 200, None, c[0]) for i, c in cases.items()],
+                               "response_id long, request_id long, status int, error string, "
+                               "body string")
+    decoded = {r.response_id: r for r in R.decode_responses(df).collect()}
+    arrays = {r.response_id: r.articles for r in R.select_articles(df).collect()}
+    refused = {r.response_id: r.reason for r in R.quarantine_bad_responses(df).collect()}
+    for i, (body, whole, urls) in cases.items():
+        assert decoded[i].parsed is whole, body
+        assert decoded[i].corrupt_body == (None if whole else body)
+        assert decoded[i].n_articles == (None if urls is None else len(urls)), body
+        assert (arrays[i] if arrays[i] is None else [a and a.url for a in arrays[i]]) == urls
+        expected = "unparseable" if not whole else "no_articles" if urls is None else None
+        assert refused.get(i) == expected, body
+    assert decoded[3].api_status == "b"
