@@ -12,10 +12,11 @@ extraction itself is narrow (see ``newsloom.operators.extract``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import clean_text
+from newsloom.functions.times import utc_date
 from newsloom.functions.urls import unsafe_reason, url_host
 from newsloom.operators.extract import extract_main_text
 
@@ -52,16 +53,20 @@ def fetch_pages(flat: DataFrame, pages: DataFrame) -> DataFrame:
 
     The page is the latest successful download of exactly that URL; all page
     columns are null when there is none. ``attempts`` counts every download
-    of the URL, successful or not.
+    of the URL, successful or not. Pages are chosen by their small columns
+    first; only the html of chosen ones is shuffled.
     """
-    page = F.struct("fetch_id", "fetched_at", "status", "html")
     stats = (pages.groupBy("url")
              .agg(F.count_distinct("fetch_id").alias("attempts"),
-                  F.max_by(F.when(_ok(), page), F.when(_ok(), _latest_order())).alias("p")))
-    return (article_urls(flat).join(stats, "url", "left")
-            .select("url", F.col("p.fetch_id").alias("fetch_id"),
-                    F.col("p.fetched_at").alias("fetched_at"),
-                    F.col("p.status").alias("status"), F.col("p.html").alias("html"),
+                  F.max_by(F.when(_ok(), F.col("fetch_id")), F.when(_ok(), _latest_order()))
+                  .alias("fetch_id")))
+    wanted = article_urls(flat).join(stats, "url", "left")
+    # Joined on both columns, so that URLs without a page spread over the tasks.
+    key = ["url", "fetch_id"]
+    found = (pages.select(*key, "fetched_at", "status", "html")
+             .join(wanted.select(*key), key, "left_semi").dropDuplicates(key))
+    return (wanted.join(found, key, "left")
+            .select("url", "fetch_id", "fetched_at", "status", "html",
                     F.coalesce("attempts", F.lit(0)).alias("attempts")))
 
 
@@ -245,3 +250,54 @@ def fetch_latency_by_host(elements: DataFrame, pages: DataFrame,
             .select("host", "urls", "fetched", "prefetched", "pending", "mean_latency_s",
                     F.col("q")[0].alias("p50_latency_s"), F.col("q")[1].alias("p90_latency_s"),
                     "max_latency_s"))
+
+
+def host_fetch_budget(elements: DataFrame, pages: DataFrame) -> DataFrame:
+    """Downloads attempted and articles first seen, per host and UTC day.
+
+    ``elements`` holds article elements with ``url`` and ``requested_at``. An
+    article belongs to the day of its first sighting. A host whose new
+    articles outnumber its attempts day after day needs a higher limit.
+    """
+    attempts = (pages.select("fetch_id", F.lower("host").alias("host"),
+                             utc_date("fetched_at").alias("day"))
+                .dropDuplicates(["fetch_id"])
+                .select("host", "day", F.lit(1).alias("attempt"), F.lit(0).alias("article")))
+    host = F.lower(F.regexp_extract("url", r"(?i)^https?://(?:[^/?#]*@)?([^/?#:]*)", 1))
+    articles = (elements.where(F.col("url").isNotNull()).groupBy("url")
+                .agg(F.min("requested_at").alias("first_seen"))
+                .select(host.alias("host"), utc_date("first_seen").alias("day"),
+                        F.lit(0).alias("attempt"), F.lit(1).alias("article"))
+                .where(F.col("host") != ""))
+    return (attempts.unionByName(articles).groupBy("host", "day")
+            .agg(F.sum("attempt").alias("attempts"), F.sum("article").alias("new_articles")))
+
+
+def successive_downloads(pages: DataFrame) -> DataFrame:
+    """Every successful download that follows another one of the same URL, with that one's id."""
+    before = F.lag("fetch_id").over(Window.partitionBy("url").orderBy("fetched_at", "fetch_id"))
+    return (pages.where(_ok()).select("fetch_id", "url", "fetched_at")
+            .dropDuplicates(["fetch_id"])
+            .withColumn("previous_fetch_id", before)
+            .where(F.col("previous_fetch_id").isNotNull()))
+
+
+def article_revisions(downloads: DataFrame, texts: DataFrame) -> DataFrame:
+    """Downloads whose main text differs from the one before, with the paragraphs that changed.
+
+    ``downloads`` comes from ``successive_downloads``; ``texts`` holds the main text of
+    each of them and of their predecessors, and is read twice. ``added`` and ``removed`` are
+    sorted and distinct; both are empty when paragraphs only moved or repeated.
+    """
+    def paragraphs(c: str):
+        return F.filter(F.split(c, "\n"), lambda p: p != "")
+
+    new = texts.select("fetch_id", F.col("text").alias("new"))
+    old = texts.select(F.col("fetch_id").alias("previous_fetch_id"), F.col("text").alias("old"))
+    return (downloads.join(new, "fetch_id").join(old, "previous_fetch_id")
+            .where(F.col("new") != F.col("old"))
+            .select("fetch_id", "url", "previous_fetch_id", "fetched_at",
+                    F.array_sort(F.array_except(paragraphs("new"), paragraphs("old")))
+                    .alias("added"),
+                    F.array_sort(F.array_except(paragraphs("old"), paragraphs("new")))
+                    .alias("removed")))

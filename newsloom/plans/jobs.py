@@ -20,6 +20,7 @@ from newsloom.operators import labels as L
 from newsloom.operators import pages as P
 from newsloom.operators import responses as R
 from newsloom.operators import store as S
+from newsloom.operators.search import search_articles as search
 from newsloom.plans import ingest as I
 from newsloom.session import checkpoint_dir, staging_path
 from newsloom.sources import requests as Q
@@ -518,6 +519,49 @@ def title_duplicates(spark, d):
     return A.title_duplicates(_responses(spark, d))
 
 
+def host_fetch_budget(spark, d):
+    """Downloads attempted against articles first seen, per host and UTC day."""
+    elements = R.flatten_articles(_responses(spark, d), keep=("requested_at",))
+    return P.host_fetch_budget(elements, _pages(spark, d))
+
+
+def article_revisions(spark, d):
+    """Every change of an article's text between two downloads, by paragraph."""
+    pages = _pages(spark, d)
+    downloads = P.successive_downloads(pages).checkpoint()
+    wanted = downloads.select(F.explode(F.array("fetch_id", "previous_fetch_id"))
+                              .alias("fetch_id"))
+    texts = X.extract_main_text(P.only_fetches(pages, wanted)).checkpoint()
+    return P.article_revisions(downloads, texts)
+
+
+def overlapping_searches(spark, d):
+    """Search phrases that return the same articles."""
+    return A.overlapping_searches(_responses(spark, d))
+
+
+def next_result_pages(spark, d):
+    """Requests for the result pages that no call has read yet."""
+    return A.next_result_pages(_params(spark, d), _responses(spark, d))
+
+
+def reconcile_article_store(spark, d):
+    """Differences between the stored table and the API responses, per URL."""
+    return S.reconcile_article_store(_store(spark, d), _responses(spark, d))
+
+
+def remove_withdrawn_articles(spark, d):
+    """The stored table without withdrawn articles (new snapshot)."""
+    out = staging_path(spark, "article_store_after_takedown")
+    TB.write_snapshot(S.without_withdrawn(_store(spark, d), _pages(spark, d)), out)
+    return spark.read.parquet(out)
+
+
+def search_articles(spark, d):
+    """The ten best stored articles for every saved search phrase."""
+    return search(_params(spark, d), _store(spark, d))
+
+
 # --- streaming ------------------------------------------------------------------------
 
 def _stream(spark, d, name):
@@ -527,7 +571,8 @@ def _stream(spark, d, name):
 
 def stream_ingest_articles(spark, d):
     """Continuous ingestion of the response stream into one row per URL."""
-    return ST.stream_ingest_articles(spark, _stream(spark, d, "api_responses"), _pages(spark, d),
+    return ST.stream_ingest_articles(spark, _stream(spark, d, "api_responses"),
+                                     lambda: _pages(spark, d),
                                      staging_path(spark, "stream_articles"),
                                      staging_path(spark, "stream_articles_ck"))
 

@@ -123,18 +123,20 @@ def stream_article_counts(spark: SparkSession, response_stream: DataFrame, out_p
             .agg(F.sum("n").alias("elements"), F.count("url").alias("urls")))
 
 
-def stream_ingest_articles(spark: SparkSession, response_stream: DataFrame, pages: DataFrame,
-                           out_path: str, checkpoint: str) -> DataFrame:
+def stream_ingest_articles(spark: SparkSession, response_stream: DataFrame,
+                           read_pages: Callable[[], DataFrame], out_path: str,
+                           checkpoint: str) -> DataFrame:
     """Continuous ingestion: one stored row per article URL.
 
     Each micro-batch is flattened, enriched with page main text and reduced
     to one row per URL, then upserted: written as that batch's delta and
     merged on read, where a URL's row from the latest batch wins. A batch
-    extracts only the pages of its own article URLs.
+    extracts only the pages of its own article URLs. ``read_pages`` opens the
+    page table anew for each batch, so pages downloaded meanwhile are found.
     """
     def upsert_delta(batch: DataFrame, batch_id: int) -> DataFrame:
         flat = flatten_articles(batch)
-        rows = enrich_articles(flat, pages, only_article_urls=True).select(*OUTPUT_COLUMNS)
+        rows = enrich_articles(flat, read_pages(), only_article_urls=True).select(*OUTPUT_COLUMNS)
         return one_row_per_url(rows)
 
     run_available(lambda: response_stream.writeStream
