@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import elements_with_position
 from newsloom.functions.times import parse_iso_utc
 
-ARTICLE_TYPE = ("struct<author:string,description:string,publishedAt:string,"
-                "source:struct<id:string,name:string>,title:string,url:string,"
-                "urlToImage:string>")
-ARTICLES_TYPE = f"array<{ARTICLE_TYPE}>"
-
 # Nested article field and its flat output column (lower-case, '_' joins levels).
 FLAT_FIELDS = (("author", "author"), ("description", "description"),
                ("publishedAt", "publishedat"), ("source.id", "source_id"),
@@ -49,7 +44,7 @@ def body_object(body: Column | str, fields: str) -> Column:
 
     Field names match case-sensitively, unknown fields are ignored, missing
     fields and fields of another type are null, and of a repeated name the
-    last value counts.
+    last value counts. A variant field is null when a name repeats within it.
     """
     parsed = F.from_json(_closed(body), f"array<struct<{fields},complete:boolean>>",
                          {"allowSingleQuotes": "false"})
@@ -73,17 +68,29 @@ def body_articles(body: Column | str) -> Column:
     """The typed top-level 'articles' array of a JSON-object body, else null.
 
     Missing fields are null; an element that is null or no object is null.
+    The body is parsed once, into variants, because one element of another
+    type would make a typed array null as a whole.
     """
-    typed = body_object(body, f"articles:{ARTICLES_TYPE}")["articles"]
-    # One element of another type makes the typed array null: read its elements one by one.
-    texts = body_object(body, "articles:array<string>")["articles"]
-    return F.coalesce(typed, F.transform(
-        texts, lambda t: F.when(t.startswith("{"), F.from_json(t, ARTICLE_TYPE))))
+    def is_object(v: Column) -> Column:
+        return F.schema_of_variant(v).startswith("OBJECT")
+
+    def text(v: Column, name: str) -> Column:
+        return F.try_variant_get(v, f"$.{name}", "string").alias(name)
+
+    def article(v: Column) -> Column:
+        source = F.try_variant_get(v, "$.source", "variant")
+        return F.when(is_object(v), F.struct(
+            text(v, "author"), text(v, "description"), text(v, "publishedAt"),
+            F.when(is_object(source), F.struct(text(source, "id"), text(source, "name")))
+            .alias("source"),
+            text(v, "title"), text(v, "url"), text(v, "urlToImage")))
+
+    return F.transform(body_object(body, "articles:array<variant>")["articles"], article)
 
 
 def has_articles_array(body: Column | str) -> Column:
     """True when the body is a JSON object holding an 'articles' array."""
-    return body_object(body, "articles:array<string>")["articles"].isNotNull()
+    return body_object(body, "articles:array<variant>")["articles"].isNotNull()
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -93,7 +100,7 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Whether each distinct body decoded, and what its top level holds."""
-    top = body_object("body", "status:variant,totalResults:variant,articles:array<string>")
+    top = body_object("body", "status:variant,totalResults:variant,articles:array<variant>")
     parsed = F.col("_top").isNotNull()
     status, total = F.col("_top.status"), F.col("_top.totalResults")
     return (responses.select("response_id", "request_id", "status", "body", top.alias("_top"))
@@ -142,7 +149,7 @@ def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
     Reasons in order: 'transport_error' (no status), 'http_error' (status not
     200), 'unparseable' (no complete JSON object), 'no_articles'.
     """
-    staged = responses.withColumn("_top", body_object("body", "articles:array<string>"))
+    staged = responses.withColumn("_top", body_object("body", "articles:array<variant>"))
     reason = (F.when(F.col("status").isNull(), "transport_error")
               .when(F.col("status") != 200, "http_error")
               .when(F.col("_top").isNull(), "unparseable")
@@ -243,7 +250,7 @@ def infer_response_schema(responses: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ARTICLE_TYPE", "ARTICLES_TYPE", "body_articles", "body_object", "decode_responses",
+    "body_articles", "body_object", "decode_responses",
     "distinct_responses", "elements_with_position", "explode_articles", "flat_columns", "flatten_articles",
     "has_articles_array", "infer_response_schema", "is_json_object",
     "latest_response_per_request", "parse_body",
