@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import explode_elements
 from newsloom.operators.extract import (
     CLAUSE, COMMENTS_HEADING, _classified, extract_main_text, page_structure)
+from newsloom.operators.pages import only_fetches
+from newsloom.session import checkpoint_dir
 
 FEATURES = ("words", "link_words", "link_density", "prev_words", "prev_density",
             "next_words", "next_density", "position", "clause", "rule_content",
@@ -46,11 +48,12 @@ def extraction_quality(pages: DataFrame, labels: DataFrame) -> DataFrame:
 
     Truth is the words of the distinct blocks resolved as content; the
     overlap is the multiset intersection, computed as a per-word minimum
-    over a join on (fetch_id, word).
+    over a join on (fetch_id, word). Only labelled pages are extracted, once.
     """
+    checkpoint_dir(pages.sparkSession)
     agreed = block_label_agreement(labels)
     labelled = labels.select("fetch_id").distinct()
-    texts = extract_main_text(pages).join(labelled, "fetch_id")
+    texts = extract_main_text(only_fetches(pages, labelled)).checkpoint()
     truth = _word_counts(agreed.where(F.col("label") == "content"),
                          F.split("block_text", " ")).withColumnRenamed("n", "t")
     got = _word_counts(texts, F.split("text", "[ \n]")).withColumnRenamed("n", "e")
@@ -106,7 +109,7 @@ def labelled_blocks(pages: DataFrame, labels: DataFrame) -> DataFrame:
     agreed = (block_label_agreement(labels).where(F.col("label").isNotNull())
               .select("fetch_id", F.col("block_text").alias("text"),
                       (F.col("label") == "content").alias("label")))
-    return block_feature_table(pages).join(agreed, ["fetch_id", "text"])
+    return block_feature_table(only_fetches(pages, agreed)).join(agreed, ["fetch_id", "text"])
 
 
 def is_held_out(fetch_id) -> F.Column:
@@ -125,8 +128,10 @@ def fit_block_classifier(training: DataFrame, seed: int = 7) -> PipelineModel:
 def train_block_classifier(pages: DataFrame, labels: DataFrame,
                            model_path: str | None = None) -> DataFrame:
     """Train on labelled blocks of fetches with fetch_id % 5 != 0 and report
-    held-out predictions. With ``model_path`` the model is saved there."""
-    data = labelled_blocks(pages, labels)
+    held-out predictions. With ``model_path`` the model is saved there. The
+    labelled blocks are stored first, since every training step reads them."""
+    checkpoint_dir(pages.sparkSession)
+    data = labelled_blocks(pages, labels).checkpoint()
     model = fit_block_classifier(data.where(~is_held_out(F.col("fetch_id"))))
     if model_path is not None:
         model.write().overwrite().save(model_path)

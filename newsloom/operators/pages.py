@@ -81,16 +81,13 @@ def only_fetches(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     return pages.join(wanted.select("fetch_id"), "fetch_id", "left_semi")
 
 
-def page_contents(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """Cleaned main text of the latest successful download of every fetched URL.
+def page_contents(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """Cleaned main text of the latest successful download of each of ``urls``.
 
-    With ``urls`` (a frame with a ``url`` column, such as one batch's articles)
-    only those URLs are resolved. Only the latest downloads are extracted, so
-    a small batch never re-extracts the whole page store.
+    Only these downloads are extracted, so a small batch never re-extracts the
+    whole page store.
     """
-    latest = latest_success(pages)
-    if urls is not None:
-        latest = latest.join(urls.select("url"), "url", "left_semi")
+    latest = latest_success(pages).join(urls.select("url"), "url", "left_semi")
     return (latest.join(page_texts(only_fetches(pages, latest)), "fetch_id", "left")
             .select("url", F.coalesce("content", F.lit("")).alias("content")))
 

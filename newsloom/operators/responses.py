@@ -216,7 +216,8 @@ def infer_response_schema(responses: DataFrame) -> DataFrame:
     """Every JSON path present in the parseable bodies, its kinds and body count.
 
     Paths are walked one nesting level per step with ``variant_explode``.
-    Each level is checkpointed to the session's checkpoint folder, so a
+    Each level is checkpointed to the session's checkpoint folder (values only
+    where another level lies below them), so a
     level is computed once from the one before it and lineage stays short;
     the walk stops at the first empty level. One aggregation at the end
     counts distinct bodies per path.
@@ -230,10 +231,12 @@ def infer_response_schema(responses: DataFrame) -> DataFrame:
                  .when(kind == "string", "string").when(kind == "boolean", "boolean")
                  .when(kind.isin("bigint", "int", "smallint", "tinyint"), "integer")
                  .when(kind.isin("decimal", "double", "float"), "number"))
+    nested = F.when(kind.isin("object", "array"), F.col("value"))
     found = []
     while True:
-        level = level.checkpoint(eager=True)
-        found.append(level.select("response_id", "path", kind_name.alias("kind")))
+        level = (level.select("response_id", "path", kind_name.alias("kind"),
+                              nested.alias("value")).checkpoint(eager=True))
+        found.append(level.drop("value"))
         children = spark.sql(
             "SELECT t.response_id, CASE WHEN e.key IS NULL THEN t.path || '[]' "
             "ELSE t.path || '.' || e.key END AS path, e.value "

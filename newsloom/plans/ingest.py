@@ -21,6 +21,7 @@ from newsloom.functions.text import clean_text
 from newsloom.functions.times import utc_date_of_text
 from newsloom.operators.pages import (
     ERROR_CONTENT,
+    article_urls,
     latest_success,
     only_fetches,
     page_contents,
@@ -36,20 +37,19 @@ OUTPUT_COLUMNS = ("author", "publishedat", "source_id", "source_name", "title",
                   "urltoimage", "content", "description")
 
 
-def enrich_articles(flat: DataFrame, pages: DataFrame, keep: tuple[str, ...] = (),
-                    only_article_urls: bool = False) -> DataFrame:
+def enrich_articles(flat: DataFrame, pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add cleaned page main text and a cleaned description to flat articles.
 
     Rows and repeats are kept; ``content`` is 'Error' when the URL is null or
     has no successful download. Columns come in the output table's order,
-    after any ``keep`` columns. Of each URL only the latest page is extracted.
-    By default the articles are read once; with ``only_article_urls``, for a slice
-    of articles against a large page store, they are read again to leave out
-    the pages of all other URLs.
+    after any ``keep`` columns. Only the latest page of each of these articles
+    is extracted, however many others the page store holds. The articles are
+    needed twice for that, so they are kept in the checkpoint folder rather than
+    unnested again.
     """
-    urls = (flat.select("url").where(F.col("url").isNotNull()).distinct()
-            if only_article_urls else None)
-    contents = page_contents(pages, urls)
+    checkpoint_dir(flat.sparkSession)
+    flat = flat.checkpoint()
+    contents = page_contents(pages, article_urls(flat))
     return (flat.join(contents, "url", "left")
             .select(*keep, "author", "publishedat", "source_id", "source_name", "title", "url",
                     "urltoimage",
@@ -74,16 +74,18 @@ def requested_articles(params: DataFrame, responses: DataFrame,
 
 
 def ingest_articles(params: DataFrame, responses: DataFrame, pages: DataFrame,
-                    output_path: str | None = None, fmt: str = "parquet") -> DataFrame:
+                    output_path: str | None = None, fmt: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
     """The whole job: parameters and responses to enriched article rows.
 
-    With ``output_path`` the rows are appended to that table. Returns the
+    With ``output_path``, or ``options`` that address a table of the format
+    ``fmt``, the rows are appended to that table. Returns the
     rows (a lazy plan; when written, read the table back instead of
     recomputing).
     """
     rows = enrich_articles(requested_articles(params, responses), pages)
-    if output_path is not None:
-        append_table(rows, output_path, fmt)
+    if output_path is not None or options:
+        append_table(rows, output_path, fmt, **(options or {}))
     return rows
 
 
@@ -249,8 +251,7 @@ def incremental_articles(responses: DataFrame, pages: DataFrame, since: dt.datet
     window = responses_between(responses, since, until)
     flat = (flatten_articles(window, keep=("request_id",))
             .dropDuplicates(["response_id", "pos"]))
-    return enrich_articles(flat, pages, keep=("response_id", "request_id"),
-                           only_article_urls=True)
+    return enrich_articles(flat, pages, keep=("response_id", "request_id"))
 
 
 def incremental_ingest(spark: SparkSession, responses: DataFrame, pages: DataFrame,

@@ -9,7 +9,7 @@ under the session's shared checkpoint folder, into a fresh folder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import text as T
@@ -53,6 +53,13 @@ def _flat(spark, d):
     return R.flatten_articles(_responses(spark, d))
 
 
+def _quarantined(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to a quarantine table of this run and read back."""
+    path = staging_path(rows.sparkSession, f"quarantine_{name}")
+    TB.write_snapshot(rows, path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # --- parameters and requests -------------------------------------------------
 
 def scan_parameters(spark, d):
@@ -66,8 +73,8 @@ def preview_parameters(spark, d):
 
 
 def validate_parameters(spark, d):
-    """Parameter rows the API would refuse, with sorted problem codes, to quarantine."""
-    return Q.validate_parameters(_params(spark, d))
+    """Quarantine the parameter rows that the API would refuse, with sorted problem codes."""
+    return _quarantined(Q.validate_parameters(_params(spark, d)), "parameters")
 
 
 def build_requests(spark, d):
@@ -80,28 +87,44 @@ def dedupe_requests(spark, d):
     return Q.dedupe_requests(_params(spark, d))
 
 
-def _first_recorded_reply(responses: DataFrame, attempt: int | None = 1) -> DataFrame:
-    """The n-th recorded response of each request, as reply columns."""
-    from pyspark.sql import Window
-    order = Window.partitionBy("request_id").orderBy("requested_at", "response_id")
-    ranked = (R.distinct_responses(responses.select("response_id", "request_id", "requested_at",
-                                                    "status", "body", "error"))
-              .withColumn("attempt", F.row_number().over(order)))
-    if attempt is not None:
-        ranked = ranked.where(F.col("attempt") == attempt)
-    return ranked.select("request_id", "attempt", F.col("status").alias("recorded_status"),
-                         F.col("body").alias("recorded_body"),
-                         F.col("error").alias("recorded_error"))
+RECORDED = ("recorded_status", "recorded_body", "recorded_error")
 
 
 def rest_fanout(spark, d):
     """Send every request in parallel; offline, each reply is the request's
     first recorded response (replayed through the same fan-out stage)."""
-    reqs = Q.build_requests(_params(spark, d))
-    replies = _first_recorded_reply(_responses(spark, d)).drop("attempt")
-    staged = reqs.join(replies, "request_id", "left")
-    return rest.rest_fanout(staged, rest.ReplayTransport(), partitions=10,
-                            drop=("recorded_status", "recorded_body", "recorded_error"))
+    responses = _responses(spark, d)
+    first = (responses.groupBy("request_id")
+             .agg(F.min_by("response_id", F.struct("requested_at", "response_id"))
+                  .alias("response_id")))
+    replies = R.distinct_responses(
+        responses.join(first, ["request_id", "response_id"], "left_semi")
+        .select("response_id", "request_id", F.col("status").alias("recorded_status"),
+                F.col("body").alias("recorded_body"), F.col("error").alias("recorded_error")))
+    staged = Q.build_requests(_params(spark, d)).join(replies.drop("response_id"), "request_id",
+                                                      "left")
+    return rest.rest_fanout(staged, rest.ReplayTransport(), drop=RECORDED)
+
+
+def _replayed(rows: DataFrame, key: str, row_id: str, time: str, ok):
+    """A sender that answers the n-th attempt of a key with its n-th recorded row.
+
+    Of the recorded payloads only ``ok``, whether they are of use, is replayed:
+    an empty body stands for one that is.
+    """
+    order = Window.partitionBy(key).orderBy(time, row_id)
+    recorded = (rows.select(key, row_id, time, F.col("status").alias("recorded_status"),
+                            F.when(ok, F.lit("")).alias("recorded_body"),
+                            F.col("error").alias("recorded_error"))
+                .dropDuplicates([row_id]).withColumn("attempt", F.row_number().over(order))
+                .drop(row_id, time))
+
+    def send(todo: DataFrame) -> DataFrame:
+        url = "url" if key == "url" else "request_url"
+        return rest.rest_fanout(todo.join(recorded, [key, "attempt"], "left"),
+                                rest.ReplayTransport(), url_col=url, drop=RECORDED)
+
+    return send
 
 
 def retry_until_success(spark, d):
@@ -111,37 +134,21 @@ def retry_until_success(spark, d):
     recorded response (or download), so the rounds replay the history.
     """
     checkpoint_dir(spark)
-    reqs = Q.build_requests(_params(spark, d)).select("request_id", "request_url")
-    recorded = _first_recorded_reply(_responses(spark, d), attempt=None)
-
-    def send_api(todo):
-        staged = todo.join(recorded, ["request_id", "attempt"], "left")
-        return rest.rest_fanout(staged, rest.ReplayTransport(), partitions=10,
-                                drop=("recorded_status", "recorded_body", "recorded_error"))
-
-    api = rest.retry_until_success(
-        reqs, send_api, lambda df: (F.col("status") == 200) & R.has_articles_array("body"),
-        key="request_id", max_attempts=5, backoff_seconds=0)
-    api = api.select(F.lit("api").alias("kind"), F.col("request_id").cast("string").alias("item"),
-                     "attempts", "status", "error", "succeeded")
-
-    from pyspark.sql import Window
-    pages = _pages(spark, d).dropDuplicates(["fetch_id"])
-    order = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
-    fetches = (pages.withColumn("attempt", F.row_number().over(order))
-               .select("url", "attempt", F.col("status").alias("recorded_status"),
-                       F.col("html").alias("recorded_body"), F.col("error").alias("recorded_error")))
-    urls = pages.select("url").distinct()
-
-    def send_page(todo):
-        staged = todo.join(fetches, ["url", "attempt"], "left")
-        return rest.rest_fanout(staged, rest.ReplayTransport(), partitions=10, url_col="url",
-                                drop=("recorded_status", "recorded_body", "recorded_error"))
-
-    page = rest.retry_until_success(urls, send_page, lambda df: F.col("body").isNotNull(),
-                                    key="url", max_attempts=5, backoff_seconds=0)
-    page = page.select(F.lit("page").alias("kind"), F.col("url").alias("item"), "attempts",
-                       "status", "error", "succeeded")
+    pages = _pages(spark, d)
+    usable = (F.col("status") == 200) & R.has_articles_array("body")
+    sent = {
+        "api": (Q.build_requests(_params(spark, d)).select("request_id", "request_url"),
+                "request_id", _replayed(_responses(spark, d), "request_id", "response_id",
+                                        "requested_at", usable)),
+        "page": (pages.select("url").distinct(), "url",
+                 _replayed(pages, "url", "fetch_id", "fetched_at", F.col("html").isNotNull())),
+    }
+    api, page = [
+        rest.retry_until_success(todo, send, lambda df: F.col("body").isNotNull(), key=key,
+                                 max_attempts=5, backoff_seconds=0)
+        .select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("item"), "attempts",
+                "status", "error", "succeeded")
+        for kind, (todo, key, send) in sent.items()]
     return api.unionByName(page)
 
 
@@ -174,8 +181,8 @@ def flatten_articles(spark, d):
 
 
 def quarantine_bad_responses(spark, d):
-    """Responses without a usable article list, with the first failing reason."""
-    return R.quarantine_bad_responses(_responses(spark, d))
+    """Quarantine responses without a usable article list, with the first failing reason."""
+    return _quarantined(R.quarantine_bad_responses(_responses(spark, d)), "responses")
 
 
 def request_status_summary(spark, d):
@@ -184,8 +191,8 @@ def request_status_summary(spark, d):
 
 
 def validate_articles(spark, d):
-    """Article elements that cannot be stored or fetched as they are, with reasons."""
-    return R.validate_articles(_responses(spark, d))
+    """Quarantine article elements that cannot be stored or fetched as they are, with reasons."""
+    return _quarantined(R.validate_articles(_responses(spark, d)), "articles")
 
 
 def enrich_articles(spark, d):

@@ -2,13 +2,15 @@
 
 ``run_ingestion`` is the whole job as a scheduled run performs it:
 
-1. every parameter row becomes one request URL and is sent through the REST
-   fan-out; the responses are written to a staging table, because sending
-   is a side effect that must not be repeated by a second read of a lazy plan;
-2. the distinct, safe article URLs of those responses are downloaded once
-   each through the same fan-out and staged as a page table;
-3. ``ingest_articles`` turns the staged tables into enriched rows and appends
-   them to the output table.
+1. parameter rows that the API would refuse are set aside; every other one becomes one request
+   URL and is sent through the REST fan-out;
+2. the distinct, safe article URLs of the responses are downloaded through the same fan-out;
+3. ``ingest_articles`` turns responses and pages into enriched rows and appends them to the output
+   table.
+
+Sending is a side effect that must not be repeated by a second read of a lazy plan, so every answer
+is written to a staging table at once. What failed for a passing reason is sent again after a
+pause. A run that is started again with the same staging folder sends only what is missing there.
 
 Transports are pluggable (``HttpTransport`` for real calls); everything else
 is the same code that runs over stored responses and downloads.
@@ -16,64 +18,106 @@ is the same code that runs over stored responses and downloads.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.urls import unsafe_reason, url_host
-from newsloom.operators.responses import flatten_articles
+from newsloom.operators.pages import article_urls
+from newsloom.operators.responses import (
+    flatten_articles, has_articles_array, quarantine_bad_responses, usable_responses)
 from newsloom.plans.ingest import ingest_articles
-from newsloom.sources.requests import DEFAULT_BASE, build_requests
+from newsloom.sources.requests import (
+    DEFAULT_BASE, accepted_parameters, build_requests, validate_parameters)
 from newsloom.sources.rest import rest_fanout
+from newsloom.sources.tables import read_table
 
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
 
-HTML_TYPES = r"(?i)^\s*(text/html|application/xhtml\+xml)"
-
 
 def call_api(params: DataFrame, transport: Transport, base: str = DEFAULT_BASE,
-             partitions: int = 10) -> DataFrame:
+             partitions: int | None = None, first_id: int = 0) -> DataFrame:
     """One API call per parameter row, as response rows with the call time."""
-    reqs = build_requests(params, base)
-    sent = rest_fanout(reqs, transport, partitions)
-    return (sent.select(F.monotonically_increasing_id().alias("response_id"), "request_id",
-                        F.current_timestamp().alias("requested_at"), "status", "body",
-                        "error"))
+    sent = rest_fanout(build_requests(params, base), transport, partitions)
+    return sent.select((F.monotonically_increasing_id() + first_id).alias("response_id"),
+                       "request_id", F.current_timestamp().alias("requested_at"), "status",
+                       "body", "error")
 
 
-def download_pages(responses: DataFrame, transport: Transport, partitions: int = 10) -> DataFrame:
-    """Download each distinct safe article URL once, as page-store rows.
+def download_pages(urls: DataFrame, transport: Transport, partitions: int | None = None,
+                   first_id: int = 0) -> DataFrame:
+    """One download for each row of ``urls`` (``url``), as page-store rows.
 
-    A page is kept whole as html for a 2xx answer;
-    otherwise html is null and error says why. Unsafe URLs are not sent.
+    A page is kept whole as html for a 2xx answer; otherwise html is null and
+    error says why.
     """
-    urls = (flatten_articles(responses).select("url").where(F.col("url").isNotNull())
-            .distinct().where(unsafe_reason("url").isNull()))
-    got = rest_fanout(urls, transport, partitions, url_col="url")
+    got = rest_fanout(urls.select("url"), transport, partitions, url_col="url")
     ok = F.col("status").between(200, 299) & F.col("body").isNotNull()
     error = (F.when(F.col("error").isNotNull(), F.col("error"))
              .when(~F.col("status").between(200, 299), F.concat(F.lit("HTTP "), F.col("status"))))
-    return got.select(F.monotonically_increasing_id().alias("fetch_id"), "url",
+    return got.select((F.monotonically_increasing_id() + first_id).alias("fetch_id"), "url",
                       url_host("url").alias("host"), F.current_timestamp().alias("fetched_at"),
                       "status", F.when(ok, F.col("body")).alias("html"),
                       F.when(~ok, error).alias("error"))
 
 
-def run_ingestion(spark: SparkSession, params: DataFrame, api: Transport, web: Transport,
-                  staging: str, output_path: str, base: str = DEFAULT_BASE,
-                  partitions: int = 10) -> DataFrame:
-    """Parameters to appended article rows through live calls; returns the rows.
+def may_pass() -> Column:
+    """True for failures that a later attempt may not meet: no answer, a rate limit, a server error."""
+    status = F.col("status")
+    return status.isNull() | status.isin(408, 429) | (status >= 500)
+
+
+def send_missing(items: DataFrame, key: str, send: Callable[[DataFrame, int], DataFrame],
+                 row_id: str, settled: Column, path: str, attempts: int,
+                 backoff_seconds: float) -> DataFrame:
+    """Answers to ``items``, sent until each has a ``settled`` one or attempts run out.
 
-    Responses and pages are staged under ``staging`` (``/responses``,
-    ``/pages``) so each request and each URL is sent exactly once per run.
+    ``send`` gets the items still to be sent and the first free ``row_id``. All
+    answers are appended to the table at ``path``, and items that answers there
+    settle already aren't sent. Returns that table.
+    """
+    spark = items.sparkSession
+    none = send(items.limit(0), 0)
+    none.write.mode("ignore").parquet(path)
+    for attempt in range(attempts):
+        stored = spark.read.schema(none.schema).parquet(path)
+        todo = items.join(stored.where(settled).select(key), key, "left_anti")
+        if todo.isEmpty():
+            break
+        if attempt:
+            time.sleep(backoff_seconds * 2 ** (attempt - 1))
+        last = stored.agg(F.max(row_id)).first()[0]
+        send(todo, 0 if last is None else last + 1).write.mode("append").parquet(path)
+    return spark.read.schema(none.schema).parquet(path)
+
+
+def run_ingestion(spark: SparkSession, params: DataFrame, api: Transport, web: Transport,
+                  staging: str, output_path: str | None = None, base: str = DEFAULT_BASE,
+                  partitions: int | None = None, attempts: int = 5, backoff_seconds: float = 1.0,
+                  fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Parameters to appended article rows through live calls; returns the output table.
+
+    ``staging`` holds the run's tables: ``responses`` and ``pages`` with every
+    answer, ``refused_parameters`` and ``bad_responses`` with what was set aside
+    and why. ``partitions`` is the number of tasks that send at a time, by
+    default one for each core. The output table is named by ``output_path``, or
+    by ``options`` of the format ``fmt``.
     """
-    call_api(params, api, base, partitions).write.mode("errorifexists").parquet(
-        f"{staging}/responses")
-    responses = spark.read.parquet(f"{staging}/responses")
-    download_pages(responses, web, partitions).write.mode("errorifexists").parquet(
-        f"{staging}/pages")
-    pages = spark.read.parquet(f"{staging}/pages")
-    ingest_articles(params, responses, pages, output_path)
-    return spark.read.parquet(output_path)
+    tasks = partitions or spark.sparkContext.defaultParallelism
+    validate_parameters(params).write.mode("ignore").parquet(f"{staging}/refused_parameters")
+    answered = F.when(F.col("status") == 200, has_articles_array("body")).otherwise(~may_pass())
+    responses = send_missing(
+        accepted_parameters(params), "request_id",
+        lambda todo, first_id: call_api(todo, api, base, tasks, first_id),
+        "response_id", answered, f"{staging}/responses", attempts, backoff_seconds)
+    quarantine_bad_responses(responses).write.mode("ignore").parquet(f"{staging}/bad_responses")
+    usable = usable_responses(responses)
+    urls = article_urls(flatten_articles(usable)).where(unsafe_reason("url").isNull())
+    pages = send_missing(
+        urls, "url", lambda todo, first_id: download_pages(todo, web, tasks, first_id),
+        "fetch_id", ~may_pass(), f"{staging}/pages", attempts, backoff_seconds)
+    ingest_articles(params, usable, pages, output_path, fmt, options)
+    return read_table(spark, output_path, fmt, **(options or {}))

@@ -61,8 +61,25 @@ def _param_time(c: Column) -> Column:
     return F.when(c.rlike(_DATE), date_only).when(c.rlike(_DATE_TIME), date_time)
 
 
-def _blank(c: str) -> Column:
-    return F.coalesce(F.trim(F.col(c)) == "", F.lit(True))
+def _problems(params: DataFrame) -> Column:
+    """Sorted codes of what the API would refuse in a row; absent columns aren't judged."""
+    def text(c: str) -> Column:
+        return F.col(c) if c in params.columns else F.lit(None).cast("string")
+
+    blank = lambda c: F.coalesce(F.trim(text(c)) == "", F.lit(True))
+    start, end = _param_time(text("from_date")), _param_time(text("to_date"))
+    checks = [
+        ("no_query", blank("q") & blank("sources") & blank("domains")),
+        ("bad_date", (text("from_date").isNotNull() & start.isNull())
+         | (text("to_date").isNotNull() & end.isNull())),
+        ("date_order", F.coalesce(start > end, F.lit(False))),
+    ]
+    if "page" in params.columns:
+        checks.append(("bad_page", F.coalesce(F.col("page") < 1, F.lit(True))))
+    if "page_size" in params.columns:
+        checks.append(("bad_page_size",
+                       F.coalesce(~F.col("page_size").between(1, 100), F.lit(True))))
+    return F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(code)) for code, c in checks])))
 
 
 def validate_parameters(params: DataFrame, key: str = "request_id") -> DataFrame:
@@ -71,22 +88,9 @@ def validate_parameters(params: DataFrame, key: str = "request_id") -> DataFrame
     'no_query', 'bad_page', 'bad_page_size', 'bad_date', 'date_order'.
     Rows without problems are not returned.
     """
-    frm, to = _param_time(F.col("from_date")), _param_time(F.col("to_date"))
-    bad_date = ((F.col("from_date").isNotNull() & frm.isNull())
-                | (F.col("to_date").isNotNull() & to.isNull()))
-    checks = [
-        ("no_query", _blank("q") & _blank("sources") & _blank("domains")),
-        ("bad_page", F.coalesce(F.col("page") < 1, F.lit(True))),
-        ("bad_page_size", F.coalesce(~F.col("page_size").between(1, 100), F.lit(True))),
-        ("bad_date", bad_date),
-        ("date_order", F.coalesce(frm > to, F.lit(False))),
-    ]
-    problems = F.filter(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]),
-                        lambda x: x.isNotNull())
-    return (params.select(key, F.array_sort(problems).alias("problems"))
-            .where(F.size("problems") > 0))
+    return params.select(key, _problems(params).alias("problems")).where(F.size("problems") > 0)
 
 
-def accepted_parameters(params: DataFrame, key: str = "request_id") -> DataFrame:
+def accepted_parameters(params: DataFrame) -> DataFrame:
     """The parameter rows that pass validation: the ones worth an API call."""
-    return params.join(validate_parameters(params, key).select(key), key, "left_anti")
+    return params.where(F.size(_problems(params)) == 0)

@@ -4,7 +4,7 @@ A transport is a picklable callable from a pandas batch of request rows to
 a batch with ``status``, ``body`` and ``error``. ``HttpTransport`` sends real
 GET requests; ``ReplayTransport`` answers from recorded columns already on
 the rows, so the same stage runs offline over stored responses. The fan-out
-is ``repartition(n).mapInPandas(...)``: requests spread over ``n`` tasks, each
+is a ``mapInPandas`` over the requests, spread over ``n`` tasks if asked for; each
 task sends its batch with a bounded thread pool, and a failing request gives
 a row with its error instead of failing the job.
 
@@ -15,6 +15,7 @@ reading it twice, and expect at-least-once delivery when tasks are retried.
 from __future__ import annotations
 
 import concurrent.futures
+import http.client
 import re
 import sys
 import time
@@ -74,6 +75,34 @@ class _Redirects(urllib.request.HTTPRedirectHandler):
         return super().redirect_request(req, fp, code, msg, headers, newurl)
 
 
+def _with_read_timeout(connection: type, seconds: float) -> type:
+    """The connection class, waiting up to ``seconds`` for data once it is connected."""
+    class Connection(connection):
+        def connect(self):
+            super().connect()
+            self.sock.settimeout(seconds)
+
+    return Connection
+
+
+class _Http(urllib.request.HTTPHandler):
+    def __init__(self, read_timeout: float):
+        super().__init__()
+        self.connection = _with_read_timeout(http.client.HTTPConnection, read_timeout)
+
+    def http_open(self, req):
+        return self.do_open(self.connection, req)
+
+
+class _Https(urllib.request.HTTPSHandler):
+    def __init__(self, read_timeout: float):
+        super().__init__()
+        self.connection = _with_read_timeout(http.client.HTTPSConnection, read_timeout)
+
+    def https_open(self, req):
+        return self.do_open(self.connection, req)
+
+
 class HttpTransport:
     """GET each URL with timeouts and a small thread pool per task; bodies are kept whole.
 
@@ -87,7 +116,8 @@ class HttpTransport:
                  headers: dict[str, str] | None = None, max_redirects: int = 5,
                  per_host_interval: float = 0.0):
         self.url_col = url_col
-        self.timeout = max(connect_timeout, read_timeout)
+        self.connect_timeout = connect_timeout
+        self.read_timeout = read_timeout
         self.threads = threads
         self.headers = dict(headers or {})
         self.max_redirects = max_redirects
@@ -98,8 +128,9 @@ class HttpTransport:
             return None, None, "no url"
         try:
             req = urllib.request.Request(url, headers=self.headers)
-            opener = urllib.request.build_opener(_Redirects(self.max_redirects))
-            with opener.open(req, timeout=self.timeout) as resp:
+            opener = urllib.request.build_opener(
+                _Redirects(self.max_redirects), _Http(self.read_timeout), _Https(self.read_timeout))
+            with opener.open(req, timeout=self.connect_timeout) as resp:
                 charset = resp.headers.get_content_charset() or "utf-8"
                 return resp.status, resp.read().decode(charset, errors="replace"), None
         except urllib.error.HTTPError as exc:
@@ -131,9 +162,12 @@ class HttpTransport:
 
 
 def rest_fanout(requests: DataFrame, transport: Callable[[pd.DataFrame], pd.DataFrame],
-                partitions: int = 10, url_col: str = "request_url",
+                partitions: int | None = None, url_col: str = "request_url",
                 drop: tuple[str, ...] = ()) -> DataFrame:
-    """Send every request row through ``transport`` in ``partitions`` tasks.
+    """Send every request row through ``transport``, by default in the tasks that hold them.
+
+    ``partitions`` spreads the requests over that many tasks, which bounds how
+    many are under way at a time.
 
     Adds ``status``, ``body`` and ``error`` to each row; ``drop`` removes
     helper columns (such as recorded replies) from the output. Unsafe URLs
@@ -161,7 +195,9 @@ def rest_fanout(requests: DataFrame, transport: Callable[[pd.DataFrame], pd.Data
             yield pd.concat([pdf[names].reset_index(drop=True), result.reset_index(drop=True)],
                             axis=1)
 
-    return staged.repartition(partitions).mapInPandas(run, schema)
+    if partitions is not None:
+        staged = staged.repartition(partitions)
+    return staged.mapInPandas(run, schema)
 
 
 def retry_until_success(pending: DataFrame, send: Callable[[DataFrame], DataFrame],

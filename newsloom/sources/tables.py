@@ -47,8 +47,12 @@ def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Add rows to a table without rewriting the rows already stored."""
+def append_table(df: DataFrame, path: str | None = None, fmt: str = "parquet",
+                 **options: str) -> None:
+    """Add rows to a table without rewriting the rows already stored.
+
+    Stores that options address, such as a keyspace and a table, take no path.
+    """
     df.write.format(fmt).options(**options).mode("append").save(path)
 
 
@@ -75,16 +79,14 @@ def upsert_rows(stored: DataFrame, new_rows: DataFrame, key: str,
 
 
 def export_partitioned(df: DataFrame, path: str, partition_col: str,
-                       fmt: str = "parquet", spread: int = 8) -> None:
+                       fmt: str = "parquet") -> None:
     """Write a folder partitioned by one column; a rerun replaces only the
     partitions it writes (dynamic partition overwrite). Null values get
     their own partition folder.
 
-    Rows are shuffled by the partition value and a deterministic row hash
-    into ``spread`` buckets, so a value holding a large share of the rows is
-    written by several tasks (and a retried task writes the same rows).
+    Rows are brought together by the partition value; Spark splits a value that
+    holds a large share of the rows over as many tasks as its size needs.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.repartition(F.col(partition_col), bucket).write.format(fmt).mode("overwrite")
+    (df.hint("rebalance", F.col(partition_col)).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).save(path))

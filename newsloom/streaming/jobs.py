@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.times import utc_date
-from newsloom.operators.pages import url_to_content
-from newsloom.operators.responses import flatten_articles
+from newsloom.operators.responses import body_articles, flatten_articles
 from newsloom.plans.ingest import OUTPUT_COLUMNS, enrich_articles, one_row_per_url
 
 
@@ -55,45 +54,59 @@ def stream_dedupe_fetches(spark: SparkSession, fetch_stream: DataFrame, store_pa
 
     The page store itself is the de-duplication index: each micro-batch
     keeps one row per fetch_id and only the ids that no earlier batch
-    stored. No unbounded streaming state is kept.
+    stored. The store is partitioned by the day of download, which a re-delivered
+    record shares, so a batch looks up ids only in the days it holds itself. No
+    unbounded streaming state is kept.
     """
-    def fresh(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = batch.dropDuplicates(["fetch_id"])
+    day = F.coalesce(F.date_format("fetched_at", "yyyy-MM-dd"), F.lit("unknown"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["fetch_id"]).withColumn("fetched_on", day)
+        days = [r[0] for r in batch.select(day).distinct().collect()]
         try:
-            seen = (spark.read.parquet(store_path).where(F.col("batch_id") < batch_id)
+            seen = (spark.read.parquet(store_path)
+                    .where((F.col("batch_id") < batch_id)
+                           & F.col("fetched_on").cast("string").isin(days))
                     .select("fetch_id"))
             rows = rows.join(seen, "fetch_id", "left_anti")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        return rows
+        rows = rows.select(*batch.columns, "fetched_on")
+        (rows.write.mode("overwrite").partitionBy("fetched_on")
+         .parquet(f"{store_path}/batch_id={batch_id}"))
 
-    run_available(lambda: fetch_stream.writeStream.foreachBatch(_batch_writer(store_path, fresh))
+    run_available(lambda: fetch_stream.writeStream.foreachBatch(write)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return spark.read.parquet(store_path).drop("batch_id")
+    return spark.read.parquet(store_path).drop("batch_id", "fetched_on")
+
+
+def _growing_counts(spark: SparkSession, counts: DataFrame, out_path: str, checkpoint: str,
+                    keys: tuple[str, ...]) -> DataFrame:
+    """Counts that a stream keeps per key. Each micro-batch writes the keys it changed;
+    since counts only grow, a key's greatest values are its current ones."""
+    run_available(lambda: counts.writeStream.outputMode("update")
+                  .foreachBatch(_batch_writer(out_path, lambda batch, _: batch))
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return (spark.read.parquet(out_path).groupBy(*keys)
+            .agg(*[F.max(c).alias(c) for c in counts.columns if c not in keys]))
 
 
 def stream_fetch_failures(spark: SparkSession, fetch_stream: DataFrame, out_path: str,
                           checkpoint: str) -> DataFrame:
     """Daily download attempts, failures and timeouts per host.
 
-    A streaming de-duplication on fetch_id feeds a windowed aggregation by
-    UTC day and host; the complete result is rewritten each trigger (one row
-    per day and host, small), so late records simply update their day.
+    A streaming de-duplication on fetch_id, of rows without their html, feeds
+    an aggregation by UTC day and host. Late records simply update their day.
     """
-    counts = (fetch_stream.dropDuplicates(["fetch_id"])
+    failed = F.col("html").isNull()
+    counts = (fetch_stream.select("fetch_id", "fetched_at", "host", failed.alias("failed"),
+                                  (failed & (F.col("error") == "read timed out")).alias("late"))
+              .dropDuplicates(["fetch_id"])
               .groupBy(F.window("fetched_at", "1 day").alias("w"), "host")
-              .agg(F.count("*").alias("attempts"),
-                   F.sum(F.col("html").isNull().cast("long")).alias("failures"),
-                   F.sum((F.col("html").isNull() & (F.col("error") == "read timed out"))
-                         .cast("long")).alias("timeouts")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
-    run_available(lambda: counts.writeStream.outputMode("complete").foreachBatch(write)
-                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return (spark.read.parquet(out_path)
+              .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"),
+                   F.count_if("late").alias("timeouts")))
+    return (_growing_counts(spark, counts, out_path, checkpoint, ("w", "host"))
             .select(utc_date(F.col("w.start")).alias("day"), "host", "attempts", "failures",
                     "timeouts"))
 
@@ -102,22 +115,20 @@ def stream_article_counts(spark: SparkSession, response_stream: DataFrame, out_p
                           checkpoint: str) -> DataFrame:
     """Hourly elements and distinct URLs per source, corrected by late responses.
 
-    Streaming keeps counts per (hour, source, url) after de-duplicating
-    responses by response_id; no watermark, so responses days late still
-    count. The result per (hour, source) is a sum and a count over that
-    state table.
+    Responses are reduced to the source and URL of their articles before
+    repeats are dropped by response_id. Streaming then keeps counts per (hour,
+    source, url); no watermark, so responses days late still count. The result
+    per (hour, source) is a sum and a count over them.
     """
-    elements = (flatten_articles(response_stream.dropDuplicates(["response_id"]),
-                                 keep=("requested_at",))
-                .groupBy(F.window("requested_at", "1 hour").alias("w"), "source_name", "url")
-                .agg(F.count("*").alias("n")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
-    run_available(lambda: elements.writeStream.outputMode("complete").foreachBatch(write)
-                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return (spark.read.parquet(out_path)
+    articles = F.transform(body_articles("body"), lambda a: F.struct(
+        a["source"]["name"].alias("source_name"), a["url"].alias("url")))
+    counts = (response_stream.select("response_id", "requested_at", articles.alias("articles"))
+              .dropDuplicates(["response_id"])
+              .select("requested_at", F.explode("articles").alias("a"))
+              .groupBy(F.window("requested_at", "1 hour").alias("w"),
+                       F.col("a.source_name").alias("source_name"), F.col("a.url").alias("url"))
+              .agg(F.count("*").alias("n")))
+    return (_growing_counts(spark, counts, out_path, checkpoint, ("w", "source_name", "url"))
             .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "source_name")
             .agg(F.sum("n").alias("elements"), F.count("url").alias("urls")))
@@ -136,7 +147,7 @@ def stream_ingest_articles(spark: SparkSession, response_stream: DataFrame,
     """
     def upsert_delta(batch: DataFrame, batch_id: int) -> DataFrame:
         flat = flatten_articles(batch)
-        rows = enrich_articles(flat, read_pages(), only_article_urls=True).select(*OUTPUT_COLUMNS)
+        rows = enrich_articles(flat, read_pages()).select(*OUTPUT_COLUMNS)
         return one_row_per_url(rows)
 
     run_available(lambda: response_stream.writeStream
@@ -152,7 +163,3 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     return (deltas.groupBy("url").agg(latest.alias("r")).select(*[
         F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS]))
 
-
-__all__ = ["read_stream", "read_upserted", "run_available", "stream_article_counts",
-           "stream_dedupe_fetches", "stream_fetch_failures", "stream_ingest_articles",
-           "url_to_content"]

@@ -15,6 +15,7 @@ from newsloom.operators import responses as R
 from newsloom.plans import ingest as I
 from newsloom.plans import jobs
 from newsloom.sources import rest
+from newsloom.sources.tables import append_table
 from newsloom.streaming import jobs as ST
 
 # Test transports are shipped to executors by value.
@@ -38,7 +39,7 @@ def test_ingest_rows_follow_latest_response(spark, sf001):
     assert rows.where(~F.col("description").rlike(r"^[\x20-\x7E]*$")).count() == 0
 
 
-def test_enrich_restricted_to_article_urls_is_unchanged(spark, sf001):
+def test_enriched_rows_carry_the_content_of_their_url(spark, sf001):
     responses = spark.read.parquet(f"{sf001}/api_responses.parquet")
     pages = spark.read.parquet(f"{sf001}/fetched_pages.parquet")
     # The responses of one time window (as a micro-batch sees), plus made-up odd
@@ -50,11 +51,46 @@ def test_enrich_restricted_to_article_urls_is_unchanged(spark, sf001):
     batch = (responses.where(F.col("requested_at") >= F.lit("2026-03-01").cast("timestamp"))
              .select("response_id", "request_id", "body").unionByName(odd))
     flat = R.flatten_articles(batch)
-    whole = I.enrich_articles(flat, pages)
-    only = I.enrich_articles(flat, pages, only_article_urls=True)
-    assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, only.collect()),
-                                                                   key=str)
-    assert only.where("url is null and content = 'Error'").count() == 1
+    rows = I.enrich_articles(flat, pages)
+    content = {r.url: r.content for r in P.url_to_content(flat, pages).collect()}
+    expected = [(r.url, r.title, content.get(r.url, "Error")) for r in flat.collect()]
+    found = [(r.url, r.title, r.content) for r in rows.collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert rows.where("url is null and content = 'Error'").count() == 1
+
+
+class _Table:
+    """Stands in for a frame and its writer; remembers how it was written."""
+
+    def __init__(self):
+        self.write, self.calls = self, {}
+
+    def __getattr__(self, name):
+        def call(*args, **named):
+            self.calls[name] = args or named
+            return self
+        return call
+
+
+def test_append_to_a_store_that_options_address():
+    table = _Table()
+    append_table(table, fmt="some.store", keyspace="news", table="articles")
+    assert table.calls == {"format": ("some.store",), "mode": ("append",), "save": (None,),
+                           "options": {"keyspace": "news", "table": "articles"}}
+
+
+def test_read_timeout_starts_once_connected():
+    class Socket:
+        def settimeout(self, seconds):
+            self.seconds = seconds
+
+    class Connection:
+        def connect(self):
+            self.sock = Socket()
+
+    connection = rest._with_read_timeout(Connection, 7)()
+    connection.connect()
+    assert connection.sock.seconds == 7
 
 
 def test_incremental_windows_add_up(spark, sf001):

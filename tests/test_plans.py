@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from newsloom.operators import labels as L
 from newsloom.plans import ingest as I
 from newsloom.plans import jobs
 
@@ -44,9 +45,19 @@ def test_unnesting_does_not_copy_array_expressions_into_filters(spark, sf001):
 
 
 def test_response_bodies_are_parsed_once(spark, sf001):
-    for job in (jobs.flatten_articles, jobs.enrich_articles, jobs.articles_per_query):
+    for job in (jobs.flatten_articles, jobs.articles_per_query):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1, job.__name__
+    # Enrichment needs the articles twice and reads stored ones.
+    plan = jobs.enrich_articles(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "from_json(" not in plan
+
+
+def test_enrichment_and_labels_extract_only_the_pages_they_need(spark, sf001):
+    for rows in (jobs.enrich_articles(spark, sf001), L.labelled_blocks(
+            jobs._pages(spark, sf001), spark.read.parquet(f"{sf001}/block_labels.parquet"))):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("LeftSemi, (fetch_id") > plan.index("ArrowEvalPython")
 
 
 def test_incremental_runs_extract_only_the_pages_they_need(spark, sf001):
