@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.llm.columns import carried
 from newsloom.llm.storage import stored, stored_table
 
 LEAST_TEXTS = 4
@@ -68,16 +69,18 @@ def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> Dat
     another document rather than a text with boilerplate; it stays whole, for a
     search for near-duplicates to judge. Exact copies of a text are treated
     alike. Null texts stay null; a text without recurring lines stays as it is.
+    Further columns are carried along; one named ``dropped_lines`` is replaced.
     """
     drops = (recurring_lines(docs.select("doc_id", "text"), least_texts).groupBy("digest")
-             .agg(F.collect_set("at").alias("_drop"), F.sum("words").alias("_words")))
-    partly = F.col("_words") < COPY_SHARE * F.regexp_count("text", F.lit(r"[^ \t-\r]+"))
+             .agg(F.collect_set("at").alias("drop"), F.sum("words").alias("words")))
+    partly = F.col("words") < COPY_SHARE * F.regexp_count("text", F.lit(r"[^ \t-\r]+"))
     rest = F.array_join(F.filter(F.split("text", "\n"),
-                                 lambda _, i: ~F.array_contains("_drop", i)), "\n")
+                                 lambda _, i: ~F.array_contains("drop", i)), "\n")
     columns = [c for c in docs.columns if c != "dropped_lines"]
-    return (docs.withColumn("_digest", F.md5("text"))
-            .join(drops.withColumnRenamed("digest", "_digest"), "_digest", "left")
-            .withColumn("_partly", F.coalesce(partly, F.lit(False)))
-            .select(*[F.when(F.col("_partly"), rest).otherwise(F.col("text")).alias("text")
-                      if c == "text" else F.col(c) for c in columns],
-                    F.when(F.col("_partly"), F.size("_drop")).otherwise(0).alias("dropped_lines")))
+    there, back = carried([c for c in columns if c != "text"])
+    return (docs.select("text", *there, F.md5("text").alias("digest"))
+            .join(drops, "digest", "left")
+            .withColumn("partly", F.coalesce(partly, F.lit(False)))
+            .select(*[F.when(F.col("partly"), rest).otherwise(F.col("text")).alias("text")
+                      if c == "text" else back[c] for c in columns],
+                    F.when(F.col("partly"), F.size("drop")).otherwise(0).alias("dropped_lines")))

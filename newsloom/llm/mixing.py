@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.llm.columns import carried
+
 PERIOD = 1000
 BLOCK_CHARS = 100_000
 SEGMENT_CHARS = 8_000_000
@@ -59,35 +61,36 @@ def mix_sources(docs: DataFrame, source: str = "source", smoothing: float = 0.7)
     ``smoothing``, so that small sources come up more often than their size
     alone gives. Every row is placed exactly once. Once a source has run out,
     the others go on in their proportions. A null source counts as one of its
-    own, a null text as empty; repeated rows each have their place.
+    own, a null text as empty; repeated rows each have their place. Further columns
+    are carried along, but for those of the three names above, which are replaced.
     """
     added = ("target_weight", "block", "slot")
-    columns = [F.col(c) for c in docs.columns if c not in added]
+    there, back = carried([c for c in docs.columns if c not in added])
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     size = F.coalesce(F.length("text"), F.lit(0)) + 1
-    named = docs.withColumns({"_name": name, "_size": size.cast("long")})
-    totals = named.groupBy("_name").agg(F.sum("_size").alias("_total"))
-    plan = schedule(totals.select(F.col("_name").alias("name"),
-                                  F.pow("_total", F.lit(smoothing)).alias("weight")))
-    plan = F.broadcast(plan.withColumnRenamed("name", "_name").join(totals, "_name"))
+    named = docs.select("doc_id", *there, name.alias("name"),
+                        size.cast("long").alias("size"))
+    totals = named.groupBy("name").agg(F.sum("size").alias("total"))
+    plan = schedule(totals.select("name", F.pow("total", F.lit(smoothing)).alias("weight")))
+    plan = F.broadcast(plan.join(totals, "name"))
 
     def in_segments(rows: DataFrame) -> DataFrame:
         """Hot sources are dealt to segments of bounded size, each ordered by one task."""
-        return rows.withColumn("_segment", F.pmod(F.xxhash64("doc_id", "_size"),
-                                                  F.ceil(F.col("_total") / SEGMENT_CHARS)))
+        return rows.withColumn("segment", F.pmod(F.xxhash64("doc_id", "size"),
+                                                  F.ceil(F.col("total") / SEGMENT_CHARS)))
 
-    before = Window.partitionBy("_name").orderBy("_segment").rowsBetween(
+    before = Window.partitionBy("name").orderBy("segment").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (in_segments(named.select("_name", "doc_id", "_size").join(
-        F.broadcast(totals), "_name")).groupBy("_name", "_segment").agg(F.sum("_size").alias("n"))
-        .select("_name", "_segment", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset")))
-    within = Window.partitionBy("_name", "_segment").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0))
+    offsets = (in_segments(named.select("name", "doc_id", "size").join(
+        F.broadcast(totals), "name")).groupBy("name", "segment").agg(F.sum("size").alias("n"))
+        .select("name", "segment", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
+    within = Window.partitionBy("name", "segment").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("offset") + F.coalesce(F.sum("size").over(within), F.lit(0))
     block = F.floor(start / BLOCK_CHARS)
     turn = F.floor(F.col("block") / F.col("parts"))
-    return (in_segments(named.join(plan, "_name")).join(offsets, ["_name", "_segment"])
+    return (in_segments(named.join(plan, "name")).join(offsets, ["name", "segment"])
             .withColumn("block", block)
-            .select(*columns, (F.col("parts") / F.col("period")).alias("target_weight"), "block",
+            .select(*back.values(), (F.col("parts") / F.col("period")).alias("target_weight"), "block",
                     (turn * F.col("period") + F.get("steps", (F.col("block") % F.col("parts"))
                                                     .cast("int"))).alias("slot")))

@@ -59,12 +59,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 
     About ``sample_rows`` labelled documents, chosen by a hash of their id,
     take part, so that training fits in memory at any size. Null labels and ids
-    are left out.
+    are left out. Several labels of a document count as their mean, and of rows
+    that repeat a ``doc_id`` one teaches.
     """
-    usable = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    usable = (labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+              .groupBy("doc_id").agg(F.avg("quality").alias("quality")))
     chosen = sample_of(usable, "doc_id", sample_rows)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("quality", _statistics("text").alias("x")).toPandas())
+            .select("doc_id", "quality", _statistics("text").alias("x"))
+            .dropDuplicates(["doc_id"]).toPandas())
     x = np.array(rows["x"].to_list()).reshape(-1, N_STATISTICS)
     return fit_boosted_trees(x, rows["quality"].to_numpy(float))
 
