@@ -1,13 +1,14 @@
 """Approximate nearest neighbours: inverted lists scanned with an adaptive number of dimensions.
 
 Vectors are dealt to the lists of their nearest centres. A query looks into the lists nearest to
-it. There, vectors lie rotated at random and in blocks of columns, so that the distance over the
+it, as many as sample queries needed to find their true neighbours. There, vectors lie rotated at random and in blocks of columns, so that the distance over the
 first columns estimates the whole one. After each block a hypothesis test drops the candidates
 whose partial distance shows that they can't be among the nearest; few are ever read to the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ SAMPLE_ROWS = 20_000
 LIST_ROWS = 1_000
 MOST_LISTS = 4_096
 PROBES = 12
+RECALL = 0.95
+SAMPLE_QUERIES = 256
 BLOCK_VALUES = 2_000_000
 BLOCK_COLUMNS = 16
 ERROR_BOUND = 2.1
@@ -55,6 +58,47 @@ def fit_lists(sample: np.ndarray, n: int, rounds: int = 10) -> Lists:
     return Lists(centres)
 
 
+def lists_needed(indexed: DataFrame, queries: DataFrame, lists: Lists, k: int,
+                 recall: float) -> int:
+    """Lists that a query has to read so that ``recall`` of all true neighbours lie in them.
+
+    About 256 of ``queries`` are compared with every vector of ``indexed``.
+    They are drawn independently of the vectors that the centres were fitted on.
+    """
+    drawn = queries.withColumn("draw", F.xxhash64("vec_id", F.lit("query")))
+    sample = sample_of(drawn, "draw", SAMPLE_QUERIES).select("vec_id", "embedding").toPandas()
+    if sample.empty:
+        return 1
+    ids, x = sample["vec_id"].to_numpy(), np.array(sample["embedding"].to_list(), np.float64)
+    shared = indexed.sparkSession.sparkContext.broadcast((ids, x))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, x = shared.value
+        near, own = np.full((len(x), k), np.inf), np.full((len(x), k), -1)
+        for batch in batches:
+            rows = np.array(batch["vector"].to_list(), np.float64).reshape(-1, x.shape[1])
+            distance = (x ** 2).sum(axis=1)[:, None] - 2 * x @ rows.T + (rows ** 2).sum(axis=1)
+            distance[ids[:, None] == batch["vec_id"].to_numpy()] = np.inf
+            near = np.hstack([near, distance])
+            own = np.hstack([own, np.broadcast_to(batch["list"].to_numpy(), distance.shape)])
+            best = np.argpartition(near, k - 1, axis=1)[:, :k]
+            near, own = (np.take_along_axis(a, best, axis=1) for a in (near, own))
+        query, place = np.nonzero(np.isfinite(near))
+        yield pd.DataFrame({"query": query, "list": own[query, place],
+                            "distance": near[query, place]})
+
+    order = Window.partitionBy("query").orderBy("distance")
+    true = (indexed.select("vec_id", "vector", "list")
+            .mapInPandas(run, "query int, list int, distance double")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query", "list").toPandas())
+    if true.empty:
+        return 1
+    turn = np.argsort(lists.nearest(x, len(lists.centres)), axis=1)
+    turns = np.sort(turn[true["query"], true["list"]])
+    return int(turns[int(np.ceil(recall * len(turns))) - 1]) + 1
+
+
 def scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
     """Candidates (columns of ``columns``) that may be among the ``k`` nearest to ``query``.
 
@@ -100,7 +144,7 @@ def _search_block(rotation: np.ndarray, k: int):
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
-                       probes: int = PROBES) -> DataFrame:
+                       probes: int = PROBES, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each of ``queries``, by Euclidean distance.
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
@@ -108,8 +152,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     no neighbour of itself. Vectors that are null or zero, hold a null or
     non-finite component or differ in length from most others take no part,
     nor do rows without an id; a repeated id counts once. Centres are fitted
-    on about 20,000 vectors; all are indexed. A query reads ``probes`` lists, and
-    more where those hold too few vectors.
+    on about 20,000 vectors; all are indexed. A query reads at least ``probes``
+    lists, more where those hold too few vectors, and as many, up to all, as it
+    takes for ``recall`` of the true neighbours of sample queries to lie in them.
     """
     whole = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                                                  & (F.abs(x) < float("inf")))
@@ -150,10 +195,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     count = indexed.groupBy("list").count().toPandas()
     sizes = np.zeros(len(lists.centres), np.int64)
     sizes[count["list"]] = count["count"]
-    asked = (usable(queries).where(F.size("embedding") == width)
-             .select("vec_id", F.col("embedding").alias("vector"),
-                     F.explode(lists_of(probes, sizes)("embedding")).alias("list")))
-    asked = stored(asked)
+    asked = usable(queries).where(F.size("embedding") == width)
+    if len(lists.centres) > probes:
+        probes = max(probes, lists_needed(indexed, asked, lists, k, recall))
+    asked = stored(asked.select("vec_id", F.col("embedding").alias("vector"),
+                                F.explode(lists_of(probes, sizes)("embedding")).alias("list")))
     room = max(1, BLOCK_VALUES // width)
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / room).cast("int")
                                                     .alias(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from newsloom.llm import nearest
 from newsloom.llm.nearest import nearest_neighbours
 from newsloom.llm.warc import page_records, read_warc, write_warc
 
@@ -30,6 +31,19 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_recall_holds_with_many_more_lists_than_are_read_at_least(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 25)
+    x = np.random.default_rng(6).normal(size=(8000, 24))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                    "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 80 = 0")).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        distance = ((x - x[query]) ** 2).sum(axis=1)
+        hits += len(set(np.argsort(distance)[1:11]) & set(own["vec_id"]))
+    assert hits >= 0.9 * 1000
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 40
     pages = [(3, "http://a.example/3", long), (1, None, long), (2, "u", "short"), (4, "u", "short"),
