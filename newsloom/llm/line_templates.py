@@ -1,14 +1,15 @@
-"""Lines that recur across documents, found as templates in a tree of fixed depth.
+"""Lines that recur across documents, as they are or as templates.
 
-A line's place in the tree is its number of tokens, which single spaces part, and its first three
-tokens, whatever numbers these hold. Where enough different texts share a place, tokens that enough of
-them have at the same position are constant and all others variable; what a line looks like after
-that is its template. Only lines in crowded places are taken apart into tokens.
+A line's place is its number of tokens, which single spaces part, and its first three tokens,
+whatever numbers these hold. Of the tokens after these, the ones that a given share of the texts at
+the place have at the same position are constant and all others variable; what a line looks like
+after that is its template. As a place may hold a common template and rare ones, several shares are
+tried. Only lines in crowded places are taken apart into tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.columns import carried
@@ -17,48 +18,77 @@ from newsloom.llm.storage import stored, stored_table
 LEAST_TEXTS = 4
 LEADING = 3
 LEAST_CONSTANT = 0.6
+SHARES = (0.5, 0.2, 0.05)
 COPY_SHARE = 0.8
+RUN_WORDS = 5
+
+
+def _words(text: str) -> Column:
+    return F.regexp_count(text, F.lit(r"[^ \t-\r]+"))
+
+
+def _templates(lines: DataFrame, least_texts: int) -> DataFrame:
+    """The templates of each line, as ``group``; ``shared`` words stand in runs without a variable."""
+    kept = ["digest", "at", "place", "crowd", "doc_id", "size", "words"]
+    spots = (lines.where(F.col("crowd") >= least_texts)
+             .select(*kept, F.posexplode("tokens").alias("spot", "token")))
+    held = (spots.where("token <> 0").groupBy("place", "spot", "token")
+            .agg(F.count_distinct("digest").alias("texts"), F.first("crowd").alias("crowd"))
+            .where(F.col("texts") >= F.greatest(F.lit(least_texts), SHARES[-1] * F.col("crowd")))
+            .select("place", "spot", "token", (F.col("texts") / F.col("crowd")).alias("share")))
+    shapes = [F.struct(F.count_if(F.col("share") >= s).alias("constants"), F.bit_xor(
+        F.when(F.col("share") >= s, F.xxhash64("spot", "token"))).alias("shape")) for s in SHARES]
+    constants = F.col("shape.constants")
+    return (spots.join(held, ["place", "spot", "token"], "left").groupBy("digest", "at")
+            .agg(*[F.first(c).alias(c) for c in kept[2:]], F.count("*").alias("tokens"),
+                 F.array(*shapes).alias("shapes"))
+            .withColumn("shape", F.explode(F.array_distinct("shapes")))
+            .where(constants + LEADING >= LEAST_CONSTANT * (F.col("tokens") + LEADING))
+            .select("digest", "at", "doc_id", "size", "words", F.lit(False).alias("exact"),
+                    F.greatest(F.lit(0), F.col("words") - RUN_WORDS * (F.col("tokens") - constants))
+                    .alias("shared"), F.xxhash64("place", "shape.shape").alias("group")))
 
 
 def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """Where recurring templates stand: ``digest`` of the text, ``at`` (line number), ``words``.
+    """Lines that stand in an earlier text too: ``digest`` of the text, ``at`` (line number).
 
-    A template recurs when ``least_texts`` different texts have it. Its lines
-    in the text with the smallest ``doc_id`` aren't listed, so one remains.
+    ``recurs`` tells whether the line or a template of it is in ``least_texts``
+    different texts. Lines in the text with
+    the smallest ``doc_id`` aren't listed, so one remains. ``source`` is the text
+    that has the line first, with its ``size`` in words and the ``shared`` words.
     """
     leading = F.regexp_replace(F.substring_index("line", " ", LEADING), "[0-9]+", "0")
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    texts = docs.where("text IS NOT NULL").withColumn("digest", F.md5("text"))
-    lines = (texts.select("doc_id", "digest", F.posexplode_outer(F.split("text", "\n"))
+    texts = (docs.where("text IS NOT NULL")
+             .select("doc_id", "text", F.md5("text").alias("digest"), _words("text").alias("size")))
+    lines = (texts.select("doc_id", "digest", "size", F.posexplode_outer(F.split("text", "\n"))
                           .alias("at", "line"))
              .where(F.col("line").rlike(r"[^ \t-\r]"))
              .withColumn("place", F.xxhash64(spaces, leading)))
-    crowded = stored_table(lines.select("place", "digest").distinct().groupBy("place").count()
-                           .where(F.col("count") >= least_texts).select("place"), "places")
+    crowded = stored_table(lines.select("place", "digest").distinct().groupBy("place")
+                           .agg(F.count("*").alias("crowd")).where("crowd > 1"), "places")
     token = lambda w: F.when(w.rlike("[0-9]"), F.lit(0)).otherwise(F.xxhash64(w))
+    later = F.slice(F.split("line", " "), LEADING + 1, 1 << 30)
     lines = stored(lines.join(crowded, "place").groupBy("digest", "at")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("place").alias("place"),
-                        F.first("line").alias("line"))
-                   .withColumn("tokens", F.transform(F.split("line", " "), token)).drop("line"))
-    spots = lines.select("place", "digest", "at", "doc_id",
-                         F.posexplode("tokens").alias("spot", "token"))
-    constant = (spots.where("token <> 0").groupBy("place", "spot", "token")
-                .agg(F.count_distinct("digest").alias("texts"))
-                .where(F.col("texts") >= least_texts).drop("texts").withColumn("fixed", F.lit(True)))
-    fixed = F.coalesce("fixed", F.lit(False))
-    shape = F.array_sort(F.collect_list(F.when(fixed, F.struct("spot", "token"))))
-    templates = (spots.join(constant, ["place", "spot", "token"], "left")
-                 .groupBy("digest", "at")
-                 .agg(F.first("place").alias("place"), F.min("doc_id").alias("doc_id"), F.count("*").alias("words"),
-                      F.count_if(fixed).alias("constants"), F.xxhash64(shape).alias("shape"))
-                 .where(F.col("constants") >= LEAST_CONSTANT * F.col("words")))
-    templates = stored(templates.drop("constants"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))["digest"]
-    known = (templates.groupBy("place", "shape")
-             .agg(F.count_distinct("digest").alias("texts"), first.alias("first"))
-             .where(F.col("texts") >= least_texts))
-    return (templates.join(known, ["place", "shape"]).where(F.col("digest") != F.col("first"))
-            .select("digest", "at", "words"))
+                   .agg(F.min("doc_id").alias("doc_id"),
+                        *[F.first(c).alias(c) for c in ("place", "crowd", "size", "line")])
+                   .withColumn("words", _words("line")).withColumn("group", F.xxhash64("line"))
+                   .withColumn("tokens", F.when(F.col("crowd") >= least_texts,
+                                                F.transform(later, token))).drop("line"))
+    found = stored(lines.select("digest", "at", "doc_id", "size", "words", F.lit(True).alias("exact"),
+                                F.col("words").alias("shared"), "group")
+                   .unionByName(_templates(lines, least_texts)))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "size"))
+    known = (found.groupBy("group").agg(F.count_distinct("digest").alias("texts"),
+                                        first.alias("first")).where("texts > 1"))
+    recurs = F.col("texts") >= least_texts
+    source = F.struct("shared", F.col("first.digest").alias("digest"),
+                      F.col("first.size").alias("size"))
+    return (found.join(known, "group").where(F.col("digest") != F.col("first.digest"))
+            .where(F.col("exact") | recurs).groupBy("digest", "at")
+            .agg(F.bool_or(recurs).alias("recurs"), F.first("size").alias("size"),
+                 F.first("words").alias("words"),
+                 F.max(source).alias("source")))
 
 
 def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
@@ -67,20 +97,24 @@ def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> Dat
     ``docs`` needs ``doc_id`` and ``text``. One text keeps each recurring line.
     A text of which at least four fifths of the words recur is a copy of
     another document rather than a text with boilerplate; it stays whole, for a
-    search for near-duplicates to judge. Exact copies of a text are treated
-    alike. Null texts stay null; a text without recurring lines stays as it is.
-    Further columns are carried along; one named ``dropped_lines`` is replaced.
+    search for near-duplicates to judge. Exact copies of a text are
+    treated alike. Null texts stay null; a text without recurring lines stays as
+    it is. Further columns are carried along; one named ``dropped_lines`` is
+    replaced.
     """
-    drops = (recurring_lines(docs.select("doc_id", "text"), least_texts).groupBy("digest")
-             .agg(F.collect_set("at").alias("drop"), F.sum("words").alias("words")))
-    partly = F.col("words") < COPY_SHARE * F.regexp_count("text", F.lit(r"[^ \t-\r]+"))
+    recurring = F.sum(F.when(F.col("recurs"), F.col("words")))
+    drops = (recurring_lines(docs.select("doc_id", "text"), least_texts)
+             .groupBy("digest")
+             .agg(F.collect_list(F.when(F.col("recurs"), F.col("at"))).alias("drop"),
+                  (recurring >= COPY_SHARE * F.first("size")).alias("copy"))
+             .where(~F.col("copy") & (F.size("drop") > 0)).drop("copy"))
     rest = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda _, i: ~F.array_contains("drop", i)), "\n")
+    partly = F.col("drop").isNotNull()
     columns = [c for c in docs.columns if c != "dropped_lines"]
     there, back = carried([c for c in columns if c != "text"])
     return (docs.select("text", *there, F.md5("text").alias("digest"))
             .join(drops, "digest", "left")
-            .withColumn("partly", F.coalesce(partly, F.lit(False)))
-            .select(*[F.when(F.col("partly"), rest).otherwise(F.col("text")).alias("text")
+            .select(*[F.when(partly, rest).otherwise(F.col("text")).alias("text")
                       if c == "text" else back[c] for c in columns],
-                    F.when(F.col("partly"), F.size("drop")).otherwise(0).alias("dropped_lines")))
+                    F.when(partly, F.size("drop")).otherwise(0).alias("dropped_lines")))
