@@ -43,7 +43,7 @@ def _templates(lines: DataFrame, least_texts: int) -> DataFrame:
             .agg(*[F.first(c).alias(c) for c in kept[2:]], F.count("*").alias("tokens"),
                  F.array(*shapes).alias("shapes"))
             .withColumn("shape", F.explode(F.array_distinct("shapes")))
-            .where(constants + LEADING >= LEAST_CONSTANT * (F.col("tokens") + LEADING))
+            .where(constants >= LEAST_CONSTANT * F.col("tokens"))
             .select("digest", "at", "doc_id", "size", "words", F.lit(False).alias("exact"),
                     F.greatest(F.lit(0), F.col("words") - RUN_WORDS * (F.col("tokens") - constants))
                     .alias("shared"), F.xxhash64("place", "shape.shape").alias("group")))
