@@ -19,6 +19,7 @@ LEAST_TEXTS = 4
 LEADING = 3
 LEAST_CONSTANT = 0.6
 SHARES = (0.5, 0.2, 0.05)
+LONG_WORDS = 50
 COPY_SHARE = 0.8
 RUN_WORDS = 5
 
@@ -53,7 +54,7 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     """Lines that stand in an earlier text too: ``digest`` of the text, ``at`` (line number).
 
     ``recurs`` tells whether the line or a template of it is in ``least_texts``
-    different texts. Lines in the text with
+    different texts, or a line of 50 words or more in two. Lines in the text with
     the smallest ``doc_id`` aren't listed, so one remains. ``source`` is the text
     that has the line first, with its ``size`` in words and the ``shared`` words.
     """
@@ -81,7 +82,8 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "size"))
     known = (found.groupBy("group").agg(F.count_distinct("digest").alias("texts"),
                                         first.alias("first")).where("texts > 1"))
-    recurs = F.col("texts") >= least_texts
+    recurs = ((F.col("texts") >= least_texts)
+              | (F.col("exact") & (F.col("words") >= LONG_WORDS)))
     source = F.struct("shared", F.col("first.digest").alias("digest"),
                       F.col("first.size").alias("size"))
     return (found.join(known, "group").where(F.col("digest") != F.col("first.digest"))
