@@ -89,7 +89,6 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     return (found.join(known, "group").where(F.col("digest") != F.col("first.digest"))
             .where(F.col("exact") | recurs).groupBy("digest", "at")
             .agg(F.bool_or(recurs).alias("recurs"), F.first("size").alias("size"),
-                 F.first("words").alias("words"),
                  F.max(source).alias("source")))
 
 
@@ -97,18 +96,21 @@ def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> Dat
     """``docs`` with recurring lines taken out of ``text``, and ``dropped_lines``, their number.
 
     ``docs`` needs ``doc_id`` and ``text``. One text keeps each recurring line.
-    A text of which at least four fifths of the words recur is a copy of
-    another document rather than a text with boilerplate; it stays whole, for a
-    search for near-duplicates to judge. Exact copies of a text are
+    A text that shares at least four fifths of all words with one and the same
+    other text is a copy of it rather than a text with boilerplate; it stays
+    whole, for a search for near-duplicates to judge. Exact copies of a text are
     treated alike. Null texts stay null; a text without recurring lines stays as
     it is. Further columns are carried along; one named ``dropped_lines`` is
     replaced.
     """
-    recurring = F.sum(F.when(F.col("recurs"), F.col("words")))
+    shared = F.sum("source.shared")
+    either = F.first("size") + F.first("source.size") - shared
     drops = (recurring_lines(docs.select("doc_id", "text"), least_texts)
-             .groupBy("digest")
+             .groupBy("digest", F.col("source.digest").alias("other"))
              .agg(F.collect_list(F.when(F.col("recurs"), F.col("at"))).alias("drop"),
-                  (recurring >= COPY_SHARE * F.first("size")).alias("copy"))
+                  (shared >= COPY_SHARE * either).alias("copy"))
+             .groupBy("digest").agg(F.flatten(F.collect_list("drop")).alias("drop"),
+                                    F.bool_or("copy").alias("copy"))
              .where(~F.col("copy") & (F.size("drop") > 0)).drop("copy"))
     rest = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda _, i: ~F.array_contains("drop", i)), "\n")
