@@ -21,6 +21,8 @@ from newsloom.llm.storage import stored_table
 from newsloom.session import staging_path
 from newsloom.sources.tables import table_path
 
+WINDOW_TOKENS = 64 * 2048
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents more likely of good quality than not, judged by the labelled ones.
@@ -69,8 +71,18 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents as token pieces of sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
+    """All documents as token pieces of sequences of 2,048 tokens, numbered in the order of ``docs``.
+
+    ``docs`` is read from files, in any order; their names and the places of the
+    rows in them restore the one in which they were written. It holds between
+    windows of about 64 sequences; inside a window, documents are mixed.
+    """
+    file = F.col("_metadata.file_name")
+    order = ["digits", "file", "row"]
+    placed = docs.select("doc_id", "text", F.length(file).alias("digits"), file.alias("file"),
+                         F.col("_metadata.row_index").alias("row"))
+    return pack_documents(placed.repartitionByRange(*order).sortWithinPartitions(*order),
+                          tokenizer_file("byte_bpe_50k.tiktoken"), 2048, WINDOW_TOKENS)
 
 
 STAGES = [

@@ -69,7 +69,8 @@ def place(lengths: np.ndarray, length: int) -> list[tuple[int, int, int, int, in
     return pieces
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, length: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, length: int = 2048,
+                   window_tokens: int = WINDOW_TOKENS) -> DataFrame:
     """One row per piece of a document, with its place in a training sequence.
 
     ``docs`` needs ``doc_id`` and ``text``; ``ranks`` is the content of a BPE
@@ -78,8 +79,9 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = 2048) -> DataFra
     in the document, ``ids`` (its token ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.
 
-    Every task packs the documents it reads, in windows of four million tokens
-    or one longer document, so nothing is shuffled and memory stays bounded.
+    Every task packs the documents it reads, in windows of ``window_tokens`` or
+    one longer document, so nothing is shuffled and memory stays bounded. Sequence
+    ids follow the order of the partitions and of the windows in them.
     Repeated rows are packed as often as they occur; an empty table gives no
     pieces.
     """
@@ -104,7 +106,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = 2048) -> DataFra
                 window.append((None if pd.isna(doc_id) else int(doc_id),
                                np.append(ids, END_ID).astype("<u4")))
                 tokens += len(ids) + 1
-                if tokens >= WINDOW_TOKENS:
+                if tokens >= window_tokens:
                     yield packed()
                     window, tokens = [], 0
         if window:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -65,6 +66,21 @@ def test_stages_accept_an_empty_table(spark, tables_dir):
         assert stage(spark, docs, tables_dir).count() == 0, name
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_sequences_follow_the_order_of_the_files(spark, tmp_path):
+    path = str(tmp_path / "ordered")
+    text = F.repeat(F.concat(F.col("id").cast("string"), F.lit(" word ")), 100)
+    for part in (spark.range(0, 500, 1, 1), spark.range(500, 3000, 1, 1)):
+        part.select(F.col("id").alias("doc_id"), text.alias("text")).write.mode("append").parquet(path)
+    small, large = sorted((tmp_path / "ordered").glob("*.parquet"), key=lambda f: f.stat().st_size)
+    small.rename(small.with_name("part-00000.parquet"))
+    large.rename(large.with_name("part-00001.parquet"))
+    pieces = pipeline.pack_sequences(spark, spark.read.parquet(path), "").toPandas()
+    assert pieces["doc_id"].nunique() == 3000
+    number = pieces.groupby("doc_id")["sequence_id"].agg(["min", "max"])
+    assert number["max"][:500].max() < number["min"][1500:].min()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 def test_whole_pipeline_packs_the_documents_that_stay(spark, tables_dir):
     pieces = pipeline.run(spark, tables_dir).toPandas()
