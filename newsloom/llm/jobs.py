@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.exact_copies import mark_exact_copies, plain_text
 from newsloom.llm.language import learn_languages, predict_language
 from newsloom.llm.line_frequency import document_rules
 from newsloom.llm.line_templates import drop_recurring_lines
@@ -31,6 +32,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, tables_dir, "documents"), words=2, percent=80)
 
 
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one of equal text that stays, and a digest of its text."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = mark_exact_copies(docs.withColumn("text_sha256", F.sha2(plain_text("text"), 256)))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def _fold(folds: int):
     """A document's fold: the CRC-32 of its id, written as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
