@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.llm.bitmaps import bitmap_of, matched, slot_of
 from newsloom.llm.columns import carried
 from newsloom.llm.storage import stored_table
 
 PREFIX = 256
-SLOTS_PER_ROW = 8
-MOST_SLOTS = 1 << 28
 
 
 def plain_text(text: Column | str) -> Column:
@@ -28,20 +27,8 @@ def plain_text(text: Column | str) -> Column:
 
 
 def _shared(slots: DataFrame) -> DataFrame:
-    """Bitmaps of the values of ``slot`` that more than one row has; at most 32 MB."""
-    return (slots.groupBy("slot").count().where("count > 1")
-            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-
-
-def _matched(rows: DataFrame, shared: DataFrame) -> DataFrame:
-    """``rows`` with ``matched``: whether ``shared`` has their ``slot``."""
-    place = F.bitmap_bit_position("slot")
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    bit = F.getbit(byte.cast("int"), (place % 8).cast("int"))
-    return (rows.withColumn("bucket", F.bitmap_bucket_number("slot"))
-            .join(F.broadcast(shared), "bucket", "left")
-            .withColumn("matched", F.coalesce(bit == 1, F.lit(False))).drop("bucket", "bits"))
+    """A bitmap of the values of ``slot`` that more than one row has."""
+    return bitmap_of(slots.groupBy("slot").count().where("count > 1"))
 
 
 def mark_exact_copies(docs: DataFrame) -> DataFrame:
@@ -56,15 +43,15 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     """
     results = ("keep_id", "group_size", "kept")
     there, back = carried([c for c in docs.columns if c not in results])
-    slots = min(MOST_SLOTS, 1 << (SLOTS_PER_ROW * docs.count()).bit_length())
-    slot = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(slots))
+    rows = docs.count()
+    slot = lambda *parts: slot_of(F.xxhash64(*parts), rows)
     length, start = F.length("plain"), F.substring("plain", 1, PREFIX)
     plain = docs.select(plain_text("text").alias("plain"), F.col("doc_id").alias("id"), *there)
     looks = stored_table(plain.select(slot(length).alias("slot"), slot(length, start)
                                       .alias("next")), "beginnings")
-    alike = _matched(looks, _shared(looks)).where("matched").select(F.col("next").alias("slot"))
+    alike = matched(looks, _shared(looks)).where("matched").select(F.col("next").alias("slot"))
     alike = stored_table(_shared(alike), "shared-beginnings")
-    known = _matched(plain.withColumn("slot", slot(length, start)), alike)
+    known = matched(plain.withColumn("slot", slot(length, start)), alike)
     # A row that matches nothing has its slot to itself, which serves as its key.
     digest = F.when(F.col("matched"), F.sha2("plain", 256)).otherwise(F.col("slot").cast("string"))
     known = known.withColumn("digest", digest)
