@@ -68,7 +68,7 @@ def tokenizer_file(name: str) -> bytes:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2,048 tokens, with a checksum each."""
     pieces = pack_documents(_table(spark, tables_dir, "documents"),
-                            tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
+                            tokenizer_file("byte_bpe_50k.json"), 2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 

@@ -64,6 +64,10 @@ def test_stages_accept_an_empty_table(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").limit(0)
     for name, stage in pipeline.STAGES[:-1]:
         assert stage(spark, docs, tables_dir).count() == 0, name
+    if "TOKENIZER_DIR" in os.environ:
+        path = f"{tables_dir}/none"
+        docs.write.parquet(path)
+        assert pipeline.pack_sequences(spark, spark.read.parquet(path), tables_dir).count() == 0
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
