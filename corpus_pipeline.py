@@ -82,7 +82,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     placed = docs.select("doc_id", "text", F.length(file).alias("digits"), file.alias("file"),
                          F.col("_metadata.row_index").alias("row"))
     return pack_documents(placed.repartitionByRange(*order).sortWithinPartitions(*order),
-                          tokenizer_file("byte_bpe_50k.tiktoken"), 2048, WINDOW_TOKENS)
+                          tokenizer_file("byte_bpe_50k.json"), 2048, WINDOW_TOKENS)
 
 
 STAGES = [
