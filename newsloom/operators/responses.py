@@ -11,7 +11,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import elements_with_position
@@ -30,6 +30,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _accept_repeated_names() -> None:
+    """Let the session read JSON objects that repeat a field name; the last value counts.
+
+    By default Spark refuses such an object as a variant, and one of them would cost
+    all articles of its response.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _closed(body: Column | str) -> Column:
     """The body as first element of a JSON array whose second element marks its end.
 
@@ -44,8 +53,9 @@ def body_object(body: Column | str, fields: str) -> Column:
 
     Field names match case-sensitively, unknown fields are ignored, missing
     fields and fields of another type are null, and of a repeated name the
-    last value counts. A variant field is null when a name repeats within it.
+    last value counts.
     """
+    _accept_repeated_names()
     parsed = F.from_json(_closed(body), f"array<struct<{fields},complete:boolean>>",
                          {"allowSingleQuotes": "false"})
     whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & F.get(p, 1)["complete"])
@@ -54,6 +64,7 @@ def body_object(body: Column | str, fields: str) -> Column:
 
 def parse_body(body: Column | str) -> Column:
     """The body as a VARIANT when it is one complete JSON value, else null."""
+    _accept_repeated_names()
     v = F.try_parse_json(_closed(body))
     return F.when(F.try_variant_get(v, "$[1].complete", "boolean"),
                   F.try_variant_get(v, "$[0]", "variant"))

@@ -22,6 +22,7 @@ from newsloom.operators import responses as R
 from newsloom.operators import store as S
 from newsloom.operators.search import search_articles as search
 from newsloom.plans import ingest as I
+from newsloom.plans import live as V
 from newsloom.session import checkpoint_dir, staging_path
 from newsloom.sources import requests as Q
 from newsloom.sources import rest
@@ -414,6 +415,19 @@ def export_articles_partitioned(spark, d):
     return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
+def supervised_ingestion(spark, d):
+    """A whole run over recorded answers, and what became of every request.
+
+    The n-th call of a request is answered by its n-th recorded response, and a request is
+    sent until one is usable. Articles are appended to a new table.
+    """
+    responses = _responses(spark, d)
+    usable = (F.col("status") == 200) & R.has_articles_array("body")
+    return V.supervise(_params(spark, d), V.recorded_calls(responses), lambda _: _pages(spark, d),
+                       staging_path(spark, "supervised_run"), F.coalesce(usable, F.lit(False)),
+                       staging_path(spark, "articles"))
+
+
 def resume_ingestion(spark, d):
     """Requests still lacking a usable response, to resend after a stop."""
     return I.resume_ingestion(_params(spark, d), _responses(spark, d))

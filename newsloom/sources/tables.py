@@ -7,6 +7,7 @@ a path that the same plan reads; keyed overwrites go to a new snapshot.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,18 @@ def read_table(spark: SparkSession, path: str | None = None, fmt: str = "parquet
     return reader.load(path) if path is not None else reader.load()
 
 
+def read_if_exists(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
+                   **options: str) -> DataFrame | None:
+    """The table, or None if nothing was ever written to it."""
+    try:
+        return read_table(spark, path, fmt, **options)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA",
+                                  "TABLE_OR_VIEW_NOT_FOUND"):
+            return None
+        raise
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
