@@ -20,6 +20,7 @@ from newsloom.operators import labels as L
 from newsloom.operators import pages as P
 from newsloom.operators import responses as R
 from newsloom.operators import store as S
+from newsloom.operators import topics as W
 from newsloom.operators.search import search_articles as search
 from newsloom.plans import ingest as I
 from newsloom.plans import live as V
@@ -363,6 +364,12 @@ def predict_content_blocks(spark, d):
     return L.predict_content_blocks(_pages(spark, d), L.load_block_classifier(path))
 
 
+def tag_article_topics(spark, d):
+    """The search topic of every stored article, by a model learned from the responses."""
+    model = W.learn_topics(_store(spark, d), _responses(spark, d), staging_path(spark, "topics"))
+    return W.tag_topics(_store(spark, d), model)
+
+
 # --- the whole job and the output table ------------------------------------------
 
 def ingest_articles(spark, d):
@@ -598,6 +605,13 @@ def stream_ingest_articles(spark, d):
                                      staging_path(spark, "stream_articles_ck"))
 
 
+def stream_topic_alerts(spark, d):
+    """Followed search phrases that the articles of the response stream mention."""
+    return ST.stream_topic_alerts(spark, _stream(spark, d, "api_responses"), _params(spark, d),
+                                  staging_path(spark, "stream_alerts"),
+                                  staging_path(spark, "stream_alerts_ck"))
+
+
 def stream_article_counts(spark, d):
     """Hourly elements and URLs per source from the response stream."""
     return ST.stream_article_counts(spark, _stream(spark, d, "api_responses"),

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.times import utc_date
 from newsloom.operators.responses import body_articles, flatten_articles
+from newsloom.operators.topics import topic_mentions
 from newsloom.plans.ingest import OUTPUT_COLUMNS, enrich_articles, one_row_per_url
 
 
@@ -156,6 +157,22 @@ def stream_ingest_articles(spark: SparkSession, response_stream: DataFrame,
     return read_upserted(spark, out_path)
 
 
+def stream_topic_alerts(spark: SparkSession, response_stream: DataFrame, params: DataFrame,
+                        out_path: str, checkpoint: str) -> DataFrame:
+    """Which followed search phrases the arriving articles mention, and since when.
+
+    Each micro-batch writes its own alerts. An alert's time is the earliest one of all batches,
+    so neither repeats nor the order of arrival matter, and no stream state is kept.
+    """
+    def alerts(batch: DataFrame, _: int) -> DataFrame:
+        return topic_mentions(params, flatten_articles(batch, keep=("requested_at",)))
+
+    run_available(lambda: response_stream.writeStream.foreachBatch(_batch_writer(out_path, alerts))
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return (spark.read.parquet(out_path).groupBy("phrase", "url")
+            .agg(F.min("first_seen").alias("first_seen")))
+
+
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The current table of a merge-on-read store: per URL, the latest batch's row."""
     deltas = spark.read.parquet(path)
