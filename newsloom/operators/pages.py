@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import clean_text
 from newsloom.functions.times import utc_date
+from newsloom.functions.encoding import decoded
 from newsloom.functions.urls import unsafe_reason, url_host
 from newsloom.operators.extract import extract_main_text
 
@@ -76,6 +77,17 @@ def page_texts(pages: DataFrame) -> DataFrame:
             .select("fetch_id", clean_text(F.col("text")).alias("content")))
 
 
+def decoded_texts(downloads: DataFrame) -> DataFrame:
+    """``encoding`` and main ``text`` of every download, by fetch_id, from its bytes alone.
+
+    ``downloads`` has ``fetch_id``, ``body`` (the bytes received) and ``content_type``.
+    """
+    pages = downloads.select("fetch_id", decoded("body", "content_type").alias("page"))
+    pages = pages.select("fetch_id", "page.encoding", "page.html")
+    names = pages.select("fetch_id", "encoding").dropDuplicates(["fetch_id"])
+    return extract_main_text(pages).join(names, "fetch_id").select("fetch_id", "encoding", "text")
+
+
 def only_fetches(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """The page rows whose fetch_id is in ``wanted``: extraction costs far more than this join."""
     return pages.join(wanted.select("fetch_id"), "fetch_id", "left_semi")

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from newsloom.functions.encoding import decode_page
 from newsloom.functions.urls import unsafe_reason
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -131,11 +132,9 @@ class HttpTransport:
             opener = urllib.request.build_opener(
                 _Redirects(self.max_redirects), _Http(self.read_timeout), _Https(self.read_timeout))
             with opener.open(req, timeout=self.connect_timeout) as resp:
-                charset = resp.headers.get_content_charset() or "utf-8"
-                return resp.status, resp.read().decode(charset, errors="replace"), None
+                return resp.status, decode_page(resp.read(), resp.headers["Content-Type"])[1], None
         except urllib.error.HTTPError as exc:
-            body = exc.read().decode("utf-8", errors="replace")
-            return exc.code, body, None
+            return exc.code, decode_page(exc.read(), exc.headers["Content-Type"])[1], None
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
