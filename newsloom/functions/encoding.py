@@ -52,7 +52,7 @@ def page_encoding(data: bytes, content_type: str | None) -> str:
 def decode_page(data: bytes, content_type: str | None) -> tuple[str, str]:
     """The encoding and the text of a page; bytes that don't fit become U+FFFD."""
     name = page_encoding(data, content_type)
-    return name, data.decode(name, errors="replace").removeprefix("﻿")
+    return name, data.decode(name, errors="replace").removeprefix("\ufeff")
 
 
 @F.pandas_udf(StructType([StructField("encoding", StringType()), StructField("html", StringType())]))
