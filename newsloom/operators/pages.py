@@ -283,11 +283,11 @@ def host_fetch_budget(elements: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def successive_downloads(pages: DataFrame) -> DataFrame:
-    """Every successful download that follows another one of the same URL, with that one's id."""
-    before = F.lag("fetch_id").over(Window.partitionBy("url").orderBy("fetched_at", "fetch_id"))
+    """Every successful download that follows another one of the same URL, with that one's id and time."""
+    order = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
     return (pages.where(_ok()).select("fetch_id", "url", "fetched_at")
             .dropDuplicates(["fetch_id"])
-            .withColumn("previous_fetch_id", before)
+            .withColumns({f"previous_{c}": F.lag(c).over(order) for c in ("fetch_id", "fetched_at")})
             .where(F.col("previous_fetch_id").isNotNull()))
 
 

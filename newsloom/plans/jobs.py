@@ -21,6 +21,7 @@ from newsloom.operators import pages as P
 from newsloom.operators import responses as R
 from newsloom.operators import store as S
 from newsloom.operators import topics as W
+from newsloom.operators import visits as N
 from newsloom.operators.search import search_articles as search
 from newsloom.plans import ingest as I
 from newsloom.plans import live as V
@@ -553,14 +554,35 @@ def host_fetch_budget(spark, d):
     return P.host_fetch_budget(elements, _pages(spark, d))
 
 
+def schedule_page_fetches(spark, d):
+    """A start time for every URL of the fetch queue that keeps the gap between calls to a host."""
+    checkpoint_dir(spark)
+    flat = (R.flatten_articles(_responses(spark, d), keep=("requested_at",))
+            .select("response_id", "pos", "url", "requested_at").checkpoint())
+    seen = flat.groupBy("url").agg(F.min("requested_at").alias("first_seen"))
+    return N.schedule_fetches(P.pending_page_fetches(flat, _pages(spark, d)).join(seen, "url"))
+
+
+def plan_page_visits(spark, d):
+    """How often each downloaded page changes, and when to download it next."""
+    pages = _pages(spark, d)
+    downloads, revisions = _revisions(pages)
+    return N.plan_visits(pages, downloads, revisions)
+
+
 def article_revisions(spark, d):
     """Every change of an article's text between two downloads, by paragraph."""
-    pages = _pages(spark, d)
+    return _revisions(_pages(spark, d))[1]
+
+
+def _revisions(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Downloads that follow another one of their URL, and those with a changed text."""
+    checkpoint_dir(pages.sparkSession)
     downloads = P.successive_downloads(pages).checkpoint()
     wanted = downloads.select(F.explode(F.array("fetch_id", "previous_fetch_id"))
                               .alias("fetch_id"))
     texts = X.extract_main_text(P.only_fetches(pages, wanted)).checkpoint()
-    return P.article_revisions(downloads, texts)
+    return downloads, P.article_revisions(downloads, texts)
 
 
 def overlapping_searches(spark, d):

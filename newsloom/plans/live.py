@@ -27,14 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.urls import unsafe_reason, url_host
-from newsloom.operators.pages import article_urls, latest_success
+from newsloom.operators.pages import latest_success
 from newsloom.operators.responses import (
     flatten_articles, has_articles_array, quarantine_bad_responses, usable_responses)
+from newsloom.operators.visits import schedule_fetches
 from newsloom.plans.ingest import ingest_articles
 from newsloom.plans.ledger import Ledger
 from newsloom.sources.requests import (
     DEFAULT_BASE, accepted_parameters, build_requests, validate_parameters)
-from newsloom.sources.rest import rest_fanout
+from newsloom.sources.rest import paced_fanout, rest_fanout
 from newsloom.sources.tables import read_if_exists, read_table
 
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
@@ -50,14 +51,16 @@ def call_api(params: DataFrame, transport: Transport, base: str = DEFAULT_BASE,
                        "body", "error")
 
 
-def download_pages(urls: DataFrame, transport: Transport, partitions: int | None = None,
+def download_pages(urls: DataFrame, transport: Transport, partitions: int, gap: int = 1,
                    first_id: int = 0) -> DataFrame:
-    """One download for each row of ``urls`` (``url``), as page-store rows.
+    """One download for each row of ``urls`` (``url``, ``first_seen``), as page-store rows.
 
+    Calls to one host are at least ``gap`` seconds apart, whichever task sends them.
     A page is kept whole as html for a 2xx answer; otherwise html is null and
     error says why.
     """
-    got = rest_fanout(urls.select("url"), transport, partitions, url_col="url")
+    queue = schedule_fetches(urls.withColumn("host", url_host("url")), gap)
+    got = paced_fanout(queue, transport, gap, partitions, url_col="url")
     ok = F.col("status").between(200, 299) & F.col("body").isNotNull()
     error = (F.when(F.col("error").isNotNull(), F.col("error"))
              .when(~F.col("status").between(200, 299), F.concat(F.lit("HTTP "), F.col("status"))))
@@ -140,8 +143,8 @@ def supervise(params: DataFrame, call: Send, pages_of: Callable[[DataFrame], Dat
               options: dict[str, str] | None = None) -> DataFrame:
     """The steps of a run, each of which a restarted run continues where it was stopped.
 
-    ``call`` sends requests, ``pages_of`` gives the page store for article URLs. An answer that is
-    ``settled`` isn't asked for again. Returns one row per request: ``outcome`` (refused, answered
+    ``call`` sends requests, ``pages_of`` gives the page store for article URLs (``url``,
+    ``first_seen``). An answer that is ``settled`` isn't asked for again. Returns one row per request: ``outcome`` (refused, answered
     or failed), ``attempts``, the usable ``response_id``, and how many ``articles``, different ``urls``
     and ``page_errors`` (URLs without a page) it brought.
     """
@@ -150,7 +153,9 @@ def supervise(params: DataFrame, call: Send, pages_of: Callable[[DataFrame], Dat
                              f"{staging}/responses", attempts, backoff_seconds)
     append_new(quarantine_bad_responses(responses), "response_id", f"{staging}/bad_responses")
     usable = usable_responses(responses)
-    pages = pages_of(article_urls(flatten_articles(usable)))
+    seen = (flatten_articles(usable, keep=("requested_at",)).where("url IS NOT NULL")
+            .groupBy("url").agg(F.min("requested_at").alias("first_seen")))
+    pages = pages_of(seen)
     ledger = Ledger(params.sparkSession, f"{staging}/ledger", output_path, fmt, options)
     ledger.append(usable, "response_id", lambda new: ingest_articles(params, new, pages))
     return account_for(params, responses, pages)
@@ -181,13 +186,15 @@ def account_for(params: DataFrame, responses: DataFrame, pages: DataFrame) -> Da
 def run_ingestion(spark: SparkSession, params: DataFrame, api: Transport, web: Transport,
                   staging: str, output_path: str | None = None, base: str = DEFAULT_BASE,
                   partitions: int | None = None, attempts: int = 5, backoff_seconds: float = 1.0,
-                  fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+                  fmt: str = "parquet", options: dict[str, str] | None = None,
+                  host_gap: int = 1) -> DataFrame:
     """Parameters to appended article rows through live calls; returns the output table.
 
     ``staging`` holds the run's tables: ``responses`` and ``pages`` with every
     answer, ``refused_parameters`` and ``bad_responses`` with what was set aside
     and why, and the ``ledger`` of what was appended. ``partitions`` is the number of tasks that send
-    at a time, by default one for each core. The output table is named by ``output_path``, or
+    at a time, by default one for each core. Pages of one host are fetched ``host_gap`` seconds apart
+    or more. The output table is named by ``output_path``, or
     by ``options`` of the format ``fmt``.
     """
     tasks = partitions or spark.sparkContext.defaultParallelism
@@ -197,7 +204,7 @@ def run_ingestion(spark: SparkSession, params: DataFrame, api: Transport, web: T
         return call_api(todo, api, base, tasks, next_id(stored, "response_id"))
 
     def download(todo: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return download_pages(todo, web, tasks, next_id(stored, "fetch_id"))
+        return download_pages(todo, web, tasks, host_gap, next_id(stored, "fetch_id"))
 
     def pages_of(urls: DataFrame) -> DataFrame:
         return send_missing(urls.where(unsafe_reason("url").isNull()), "url", download, ~may_pass(),

@@ -107,22 +107,19 @@ class _Https(urllib.request.HTTPSHandler):
 class HttpTransport:
     """GET each URL with timeouts and a small thread pool per task; bodies are kept whole.
 
-    Redirects are capped and must stay on safe targets; requests to one host
-    from one task are spaced by ``per_host_interval`` seconds. Credentials
-    belong to the transport (``headers``), never to a table.
+    Redirects are capped and must stay on safe targets. Credentials belong to
+    the transport (``headers``), never to a table.
     """
 
     def __init__(self, url_col: str = "request_url", connect_timeout: float = 20.0,
                  read_timeout: float = 100.0, threads: int = 8,
-                 headers: dict[str, str] | None = None, max_redirects: int = 5,
-                 per_host_interval: float = 0.0):
+                 headers: dict[str, str] | None = None, max_redirects: int = 5):
         self.url_col = url_col
         self.connect_timeout = connect_timeout
         self.read_timeout = read_timeout
         self.threads = threads
         self.headers = dict(headers or {})
         self.max_redirects = max_redirects
-        self.per_host_interval = per_host_interval
 
     def _one(self, url):
         if url is None:
@@ -138,28 +135,56 @@ class HttpTransport:
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
-    def _host_sequence(self, urls):
-        """Run one host's URLs in order, spaced by the per-host interval."""
-        out = []
-        for i, (pos, url) in enumerate(urls):
-            if i and self.per_host_interval > 0:
-                time.sleep(self.per_host_interval)
-            out.append((pos, self._one(url)))
-        return out
-
     def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
-        by_host: dict[str, list] = {}
-        for pos, url in enumerate(batch[self.url_col].tolist()):
-            host = urllib.parse.urlsplit(url).netloc.lower() if url else ""
-            by_host.setdefault(host, []).append((pos, url))
-        results = [None] * len(batch)
         with concurrent.futures.ThreadPoolExecutor(self.threads) as pool:
-            for done in pool.map(self._host_sequence, by_host.values()):
-                for pos, result in done:
-                    results[pos] = result
+            results = list(pool.map(self._one, batch[self.url_col]))
         return pd.DataFrame(results, columns=["status", "body", "error"])
 
 
+class Paced:
+    """Calls each host through ``transport`` one request at a time, ``gap`` seconds after the last answer.
+
+    It must get all requests to a host, in one task. A task's first call to a host waits as well, as
+    an earlier attempt of the task, or the run before, may have called just now. Hosts
+    don't wait for each other, as long as a batch names no more of them than there are ``threads``.
+    """
+
+    def __init__(self, transport: Callable[[pd.DataFrame], pd.DataFrame], host_col: str, gap: float,
+                 threads: int = 64):
+        self.transport, self.host_col = transport, host_col
+        self.gap, self.threads = gap, threads
+        self.free: dict[str, float] = {}
+
+    def _in_turn(self, queue: pd.DataFrame) -> pd.DataFrame:
+        host, answers = queue[self.host_col].iloc[0], []
+        for i in range(len(queue)):
+            free = self.free.get(host, time.monotonic() + self.gap)
+            time.sleep(max(0.0, free - time.monotonic()))
+            answers.append(self.transport(queue.iloc[[i]].reset_index(drop=True)))
+            self.free[host] = time.monotonic() + self.gap
+        return pd.concat(answers).set_index(queue.index)
+
+    def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
+        queues = [queue for _, queue in batch.groupby(self.host_col, sort=False)]
+        with concurrent.futures.ThreadPoolExecutor(self.threads) as pool:
+            return pd.concat(pool.map(self._in_turn, queues)).sort_index()
+
+
+def paced_fanout(requests: DataFrame, transport: Callable[[pd.DataFrame], pd.DataFrame], gap: float,
+                 partitions: int, url_col: str = "request_url") -> DataFrame:
+    """``rest_fanout`` with at least ``gap`` seconds between any two calls to one host.
+
+    ``requests`` has ``host`` and ``start_second`` as ``schedule_fetches`` gives them. All
+    requests to a host are sent by one task, which costs no time, as they have to wait for each
+    other anyway. Speculative copies of tasks would call hosts a second time, so they must be
+    switched off.
+    """
+    if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+        raise ValueError("set spark.speculation to false: copies of a task don't keep the gap")
+    queues = requests.repartition(partitions, "host").sortWithinPartitions("start_second", "host")
+    return rest_fanout(queues, Paced(transport, "host", gap), url_col=url_col)
+
+
 def rest_fanout(requests: DataFrame, transport: Callable[[pd.DataFrame], pd.DataFrame],
                 partitions: int | None = None, url_col: str = "request_url",
                 drop: tuple[str, ...] = ()) -> DataFrame:
