@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +129,25 @@ def upsert_articles(stored: DataFrame, new_rows: DataFrame,
     return result
 
 
+def merge_articles(new_rows: DataFrame, table: str, snapshot_path: str) -> DataFrame:
+    """Keyed overwrite by url of a catalogue table; returns the table as it is afterwards.
+
+    A table that merges rows itself rewrites only the files that hold replaced rows. Of any
+    other table a new version is written to ``snapshot_path``, as ``upsert_articles`` does.
+    """
+    spark = new_rows.sparkSession
+    rows = one_row_per_url(new_rows).alias("new")
+    try:
+        (rows.mergeInto(table, F.expr(f"{table}.url = new.url"))
+         .whenMatched().updateAll().whenNotMatched().insertAll().merge())
+    except UnsupportedOperationException as exc:
+        if exc.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
+            raise
+        upsert_articles(spark.table(table), new_rows, snapshot_path)
+        return spark.read.parquet(snapshot_path)
+    return spark.table(table)
+
+
 def compact_article_store(stored: DataFrame, snapshot_path: str | None = None,
                           fmt: str = "parquet") -> DataFrame:
     """One row per url: a non-'Error' row first, then the longest content."""

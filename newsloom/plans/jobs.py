@@ -595,6 +595,13 @@ def next_result_pages(spark, d):
     return A.next_result_pages(_params(spark, d), _responses(spark, d))
 
 
+def next_search_params(spark, d):
+    """The next run's parameter table, written so that an ingestion run can read it."""
+    out = staging_path(spark, "search_params")
+    TB.write_snapshot(A.next_search_params(_params(spark, d), _responses(spark, d)), out)
+    return spark.read.parquet(out)
+
+
 def reconcile_article_store(spark, d):
     """Differences between the stored table and the API responses, per URL."""
     return S.reconcile_article_store(_store(spark, d), _responses(spark, d))

@@ -141,3 +141,39 @@ def test_long_chains_are_one_cluster(spark):
     stored = spark.createDataFrame(rows, "url string, content string").withColumns(
         {c: F.lit(None).cast("string") for c in columns})
     assert D.duplicate_clusters(stored).select("cluster_id", "cluster_size").distinct().count() == 1
+
+
+class MergingRows:
+    """Stands for rows sent to a table that can merge; notes what it is asked to do."""
+
+    def __init__(self, refusal=None):
+        self.steps, self.refusal = [], refusal
+
+    def __getattr__(self, step):
+        def note(*args):
+            self.steps.append((step, *map(str, args)))
+            if self.refusal and step == "merge":
+                raise self.refusal
+            return self
+        return note
+
+
+def test_tables_that_merge_replace_rows_by_url(spark, monkeypatch):
+    rows = spark.createDataFrame([("u", "new"), ("v", "x")], "url string, content string")
+    asked = MergingRows()
+    monkeypatch.setattr(I, "one_row_per_url", lambda _: asked)
+    rows.limit(1).createOrReplaceTempView("merging")
+    assert I.merge_articles(rows, "merging", "unused").count() == 1
+    assert [s[0] for s in asked.steps] == ["alias", "mergeInto", "whenMatched", "updateAll",
+                                           "whenNotMatched", "insertAll", "merge"]
+    assert asked.steps[1][1] == "merging" and "merging.url" in asked.steps[1][2]
+
+
+def test_other_tables_get_a_new_version(spark, tmp_path):
+    stored = spark.createDataFrame([("u", "old"), ("w", "y"), (None, "z")], "url string, content string")
+    name = "articles_" + tmp_path.name.replace("-", "_")
+    stored.write.option("path", str(tmp_path / "stored")).saveAsTable(name)
+    rows = spark.createDataFrame([("u", "new"), ("v", "x")], stored.schema)
+    got = I.merge_articles(rows, name, str(tmp_path / "next")).collect()
+    assert {tuple(r) for r in got} == {("u", "new"), ("v", "x"), ("w", "y"), (None, "z")}
+    assert spark.table(name).count() == 3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import json
 import math
 import re
@@ -229,3 +230,30 @@ def test_stream_reads_pages_that_arrive_between_batches(spark, tmp_path):
     assert run() == {"https://a.example/1": sentence}
     arrive(2, page_for=2)
     assert run() == {"https://a.example/1": sentence, "https://a.example/2": sentence}
+
+
+def test_next_searches_go_on_where_articles_end(spark, sf001, elements):
+    params = _rows(spark, sf001, "search_params")
+    key = lambda p: (p.q, p.search_in, p.sources, p.domains, p.language, p.sort_by, p.page_size)
+    search_of = {p.request_id: key(p) for p in params}
+    ends = {}
+    for r, _, a in elements:
+        text = a.get("publishedAt") or ""
+        m = re.fullmatch(r"(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d(?:\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?", text)
+        if r.request_id not in search_of or not m or text < "2000":
+            continue
+        zone = "+00:00" if m[3] in (None, "Z") else m[3]
+        t = dt.datetime.fromisoformat(f"{m[1]}T{m[2]}{zone}").astimezone(dt.UTC)
+        if t <= r.requested_at.astimezone(dt.UTC):
+            search = search_of[r.request_id]
+            ends[search] = max(ends.get(search, t), t)
+    expected = {}
+    for search in set(search_of.values()):
+        rows = [p for p in params if key(p) == search]
+        last = max(rows, key=lambda p: (p.created_at, p.request_id))
+        start = ends[search].strftime("%Y-%m-%dT%H:%M:%SZ") if search in ends else last.from_date
+        expected[search] = (min(p.request_id for p in rows), start, None, 1)
+    got = jobs.next_search_params(spark, sf001)
+    assert got.columns == [c for c in params[0].asDict() if c != "created_at"]
+    assert {key(r): (r.request_id, r.from_date, r.to_date, r.page) for r in got.collect()} == expected
+    assert any(search not in ends for search in expected) and len(ends) > 20
