@@ -4,8 +4,8 @@ For each language a tree of byte contexts up to three symbols long is counted ov
 training texts. A text costs, in each language, the number of bits that the language's tree
 needs to code it: a symbol seen after the longest known context takes its share there;
 otherwise an escape is paid and the next shorter context is asked, down to equal shares. The
-statistics are frozen, so these code lengths are worked out once for every context and symbol
-and a text is scored with one table look-up per byte. The cheapest language wins.
+cheapest language wins. The statistics are frozen, so a model holds code lengths: one for every
+symbol seen after a context and one for the escape from it, and nothing for what never occurred.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 SYMBOLS = bytes([b & 31 if chr(b).isalpha() else 0 for b in range(128)]) + bytes(range(27, 155))
 N_SYMBOLS = 155
 
+# Text to learn a language from. More changes its statistics very little, but makes the model grow.
+TRAINING_CHARS = 50_000_000
+
 
 def _windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Symbols of the texts in windows of bounded size.
@@ -55,12 +58,12 @@ def _joined(parts: list[bytes], owners: list[int]):
     return np.frombuffer(b"".join(parts), np.uint8), ends - lengths, ends - ORDER, np.array(owners)
 
 
-def _codes(symbols: np.ndarray, base: int) -> np.ndarray:
+def _codes(symbols: np.ndarray) -> np.ndarray:
     """Number of each run of ORDER + 1 symbols."""
     n = len(symbols) - ORDER
     code = symbols[:n].astype(np.uint32)
     for i in range(1, ORDER + 1):
-        code *= np.uint32(base)
+        code *= np.uint32(N_SYMBOLS)
         code += symbols[i:n + i]
     return code
 
@@ -78,7 +81,7 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for symbols, _, ends, _ in _windows(texts.to_list()):
                 inner = np.ones(len(symbols) - ORDER, bool)
                 inner[(ends[:-1, None] + np.arange(ORDER)).ravel()] = False
-                own.append(np.unique(_codes(symbols, N_SYMBOLS)[inner], return_counts=True))
+                own.append(np.unique(_codes(symbols)[inner], return_counts=True))
                 if len(own) > 16:
                     own[:] = [_merged(own)]
     for lang, own in found.items():
@@ -87,81 +90,82 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "run": runs.astype(np.int64), "n": n})
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Code lengths in bits of every symbol after every context, for each language.
+def _find(codes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``codes`` are in the sorted array ``among``, and the places of those."""
+    at = np.minimum(np.searchsorted(among, codes), len(among) - 1)
+    found = among[at] == codes
+    return found, at[found]
 
-    ``first`` gives the row of ``bits`` where a context's symbols start;
-    contexts never seen start at the row of their shorter context. With a
-    alphabet of A symbols (155 at most) the table has at most A**4 rows; only
-    contexts that occur in the training texts take room.
+
+class ContextTree:
+    """The code lengths in bits of one language, as sorted arrays for each length of context.
+
+    ``levels`` holds, from no context to the longest: the runs seen (context and symbol) with the bits
+    of their last symbol, and the contexts seen with the bits of the escape from them.
     """
 
+    def __init__(self, runs: np.ndarray, n: np.ndarray):
+        self.levels = []
+        for order in range(ORDER + 1):
+            seen, count = _merged([(runs % N_SYMBOLS ** (order + 1), n)])
+            contexts, first = np.unique(seen // N_SYMBOLS, return_index=True)
+            distinct = np.diff(first, append=len(seen))
+            total = np.add.reduceat(count, first) + distinct
+            self.levels.append((seen.astype(np.uint32),
+                                np.log2(np.repeat(total, distinct) / count).astype(np.float32),
+                                contexts.astype(np.uint32),
+                                np.log2(total / distinct).astype(np.float32)))
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """Bits that the last symbol of each run of ORDER + 1 symbols takes after the others."""
+        bits, left = np.zeros(len(codes)), np.arange(len(codes))
+        for order in range(ORDER, -1, -1):
+            runs, own, contexts, escape = self.levels[order]
+            code = codes[left] % np.uint32(N_SYMBOLS ** (order + 1))
+            found, at = _find(code, runs)
+            bits[left[found]] += own[at]
+            left, code = left[~found], code[~found]
+            known, at = _find(code // np.uint32(N_SYMBOLS), contexts)
+            bits[left[known]] += escape[at]
+        bits[left] += np.log2(N_SYMBOLS)
+        return bits
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The context tree of each language; its size follows the runs that occur in the training texts."""
+
     languages: list[str]
-    symbol_of_byte: bytes
-    n_symbols: int
-    first: np.ndarray
-    bits: np.ndarray
+    trees: list[ContextTree]
+    n_symbols: int = N_SYMBOLS
 
     def cost(self, texts: list[str]) -> np.ndarray:
         """Bits that each text (row) takes in each language (column)."""
-        total = np.zeros((len(texts), len(self.languages)))
-        alphabet = np.frombuffer(self.symbol_of_byte, np.uint8)
+        total = np.zeros((len(texts), len(self.trees)))
         for symbols, starts, ends, owners in _windows(texts):
-            code = _codes(alphabet[symbols], self.n_symbols)
-            context, last = np.divmod(code, np.uint32(self.n_symbols))
-            bits = self.bits[self.first[context] + last]
-            spans = np.stack([starts, np.minimum(ends, len(bits) - 1)], axis=1).ravel()
-            sums = np.add.reduceat(bits, spans, axis=0, dtype=np.float64)[::2]
-            if ends[-1] == len(bits):
-                sums[-1] += bits[-1] if spans[-1] > spans[-2] else 0
-            np.add.at(total, owners, sums)
+            codes, at = np.unique(_codes(symbols), return_inverse=True)
+            for column, tree in enumerate(self.trees):
+                upto = np.concatenate(([0.0], np.cumsum(tree.bits(codes)[at])))
+                np.add.at(total[:, column], owners, upto[ends] - upto[starts])
         return total
 
 
-def learn_languages(docs: DataFrame) -> LanguageModel:
+def learn_languages(docs: DataFrame, chars: int = TRAINING_CHARS) -> LanguageModel:
     """Context trees of every language in ``docs`` (``text``, ``lang``); null values teach nothing.
 
-    Runs of symbols are counted over whole texts on the executors. Only their
-    totals, whose number the alphabet bounds, come together to make the model.
+    Runs of symbols are counted over whole texts on the executors. Of a language with more
+    than ``chars`` characters, so many texts are learned from that they hold about that much,
+    chosen by a hash of the text. That bounds the model, which goes to every task.
     """
-    runs = (docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    docs = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    share = docs.groupBy("lang").agg((chars / (1 + F.sum(F.length("text")))).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    runs = (docs.join(F.broadcast(share), "lang").where(place < F.col("share")).select("lang", "text")
             .mapInPandas(_count_runs, "lang string, run long, n long")
             .groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(runs["lang"].unique())
-    digits = [runs["run"].to_numpy() // N_SYMBOLS ** i % N_SYMBOLS for i in range(ORDER, -1, -1)]
-    used = np.unique(np.concatenate([*digits, [0]]))
-    size = len(used) + 1  # the last symbol stands for all that training texts don't have
-    alphabet = np.full(256, size - 1, np.uint8)
-    alphabet[used] = np.arange(len(used))
-    digits = [alphabet[d].astype(np.int64) for d in digits]
-
-    context = sum(d * size ** (ORDER - 1 - i) for i, d in enumerate(digits[:-1]))
-    seen = np.unique(context)
-    short = size ** (ORDER - 1)
-    first = np.arange(size ** ORDER, dtype=np.int64) % short * size
-    first[seen] = short * size + np.arange(len(seen)) * size
-    bits = np.empty((short * size + len(seen) * size, len(languages)), np.float32)
-    for column, lang in enumerate(languages):
-        rows = (runs["lang"] == lang).to_numpy()
-        n, last = runs["n"].to_numpy()[rows], digits[-1][rows]
-        share = np.full((1, size), 1 / size)
-        for order in range(ORDER + 1):
-            if order < ORDER:
-                known = np.arange(size ** order)
-                at = context[rows] % size ** order
-            else:
-                known, at = seen, np.searchsorted(seen, context[rows])
-            count = np.bincount(at * size + last, n, len(known) * size).reshape(-1, size)
-            distinct = (count > 0).sum(axis=1, keepdims=True)
-            shorter = share[known % max(1, size ** (order - 1))] if order else share
-            total = count.sum(axis=1, keepdims=True) + distinct
-            longer = np.where(count > 0, count, distinct * shorter) / np.maximum(total, 1)
-            share = np.where(total > 0, longer, shorter)
-            if order == ORDER - 1:
-                bits[:short * size, column] = -np.log2(share).ravel()
-        bits[short * size:, column] = -np.log2(share).ravel()
-    return LanguageModel(languages, bytes(alphabet), size, first, bits)
+    found = {lang: ContextTree(own["run"].to_numpy(), own["n"].to_numpy())
+             for lang, own in runs.groupby("lang")}
+    return LanguageModel(list(found), list(found.values()))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
