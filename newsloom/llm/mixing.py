@@ -9,7 +9,7 @@ parts, so only one period of it is worked out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.columns import carried
@@ -53,14 +53,17 @@ def schedule(sources: DataFrame, period: int = PERIOD) -> DataFrame:
             .select("period", F.inline("sources")).drop("done"))
 
 
-def mix_sources(docs: DataFrame, source: str = "source", smoothing: float = 0.7) -> DataFrame:
+def mix_sources(docs: DataFrame, source: str = "source", smoothing: float = 0.7,
+                weights: dict[str | None, float] | None = None, whole: bool = True) -> DataFrame:
     """``docs`` with ``target_weight``, ``block`` and ``slot``: read by ``slot``, the mixture.
 
     ``docs`` needs ``doc_id``, ``text`` and the ``source`` column. A source's
     target weight is its share of all characters to the power of
     ``smoothing``, so that small sources come up more often than their size
-    alone gives. Every row is placed exactly once. Once a source has run out,
-    the others go on in their proportions. A null source counts as one of its
+    alone gives. ``weights`` sets them instead, in any unit; sources that it doesn't
+    name get the smallest weight that it does. Every row is placed exactly once. Once a source has
+    run out, the others go on in their proportions; with ``whole=False`` the mixture ends there, and
+    what is left of the other sources is not returned. A null source counts as one of its
     own, a null text as empty; repeated rows each have their place. Further columns
     are carried along, but for those of the three names above, which are replaced.
     """
@@ -71,8 +74,19 @@ def mix_sources(docs: DataFrame, source: str = "source", smoothing: float = 0.7)
     named = docs.select("doc_id", *there, name.alias("name"),
                         size.cast("long").alias("size"))
     totals = named.groupBy("name").agg(F.sum("size").alias("total"))
-    plan = schedule(totals.select("name", F.pow("total", F.lit(smoothing)).alias("weight")))
-    plan = F.broadcast(plan.join(totals, "name"))
+    weight = F.pow("total", F.lit(smoothing))
+    if weights:
+        given = F.create_map(*[F.lit(x) for s, w in weights.items()
+                               for x in ("" if s is None else f"={s}", float(w))])
+        weight = F.coalesce(F.try_element_at(given, F.col("name")), F.lit(float(min(weights.values()))))
+    plan = schedule(totals.select("name", weight.alias("weight"))).join(totals, "name")
+
+    def slot(block: Column) -> Column:
+        return (F.floor(block / F.col("parts")) * F.col("period")
+                + F.get("steps", (block % F.col("parts")).cast("int")))
+
+    end = None if whole else plan.agg(F.min(slot(F.ceil(F.col("total") / BLOCK_CHARS)))).first()[0]
+    plan = F.broadcast(plan)
 
     def in_segments(rows: DataFrame) -> DataFrame:
         """Hot sources are dealt to segments of bounded size, each ordered by one task."""
@@ -87,10 +101,8 @@ def mix_sources(docs: DataFrame, source: str = "source", smoothing: float = 0.7)
     within = Window.partitionBy("name", "segment").orderBy(
         F.xxhash64("doc_id"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("offset") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    block = F.floor(start / BLOCK_CHARS)
-    turn = F.floor(F.col("block") / F.col("parts"))
-    return (in_segments(named.join(plan, "name")).join(offsets, ["name", "segment"])
-            .withColumn("block", block)
-            .select(*back.values(), (F.col("parts") / F.col("period")).alias("target_weight"), "block",
-                    (turn * F.col("period") + F.get("steps", (F.col("block") % F.col("parts"))
-                                                    .cast("int"))).alias("slot")))
+    mixed = (in_segments(named.join(plan, "name")).join(offsets, ["name", "segment"])
+             .withColumn("block", F.floor(start / BLOCK_CHARS))
+             .select(*back.values(), (F.col("parts") / F.col("period")).alias("target_weight"), "block",
+                     slot(F.col("block")).alias("slot")))
+    return mixed if end is None else mixed.where(F.col("slot") < end)
