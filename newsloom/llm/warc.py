@@ -31,6 +31,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from newsloom.llm.storage import stored_table
+
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type",
            "target_uri": "WARC-Target-URI", "refers_to": "WARC-Refers-To",
            "payload_digest": "WARC-Payload-Digest"}
@@ -204,16 +206,16 @@ def page_records(pages: DataFrame) -> DataFrame:
     rows = (pages.select("page_id", "url", payload.alias("payload"))
             .withColumns({"payload_bytes": F.octet_length("payload").cast("long"),
                           "payload_digest": F.sha2("payload", 256)}))
-    long_enough = F.col("payload_bytes") >= LEAST_REVISIT_BYTES
-    first = (rows.where(long_enough).groupBy("payload_digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-             .select(F.col("payload_digest").alias("key"), "first"))
-    # Payloads too short to be revisited get keys of their own, which match nothing.
-    key = F.when(long_enough, F.col("payload_digest")).otherwise(
-        F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
-    revisit = F.coalesce(F.col("page_id") > F.col("first"), F.lit(False))
+    page = ["page_id", "payload_digest"]
+    # Copies of one page are told apart by id and digest alone; payloads are joined by page.
+    digests = stored_table(rows.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
+                           .select(page).distinct(), "page-digests")
+    first = (digests.groupBy("payload_digest")
+             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    revisits = digests.join(first, "payload_digest").where("page_id > first")
+    revisit = F.col("first").isNotNull()
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
-    return (rows.withColumn("key", key).join(first, "key", "left")
+    return (rows.join(revisits, page, "left")
             .select(urn("page_id").alias("record_id"),
                     F.when(revisit, "revisit").otherwise("response").alias("record_type"),
                     F.col("url").alias("target_uri"),

@@ -62,3 +62,17 @@ def test_archive_round_trip(spark, tmp_path):
     revisits = read_warc(spark, path, payloads=False).where(F.col("record_type") == "revisit")
     assert [r.record_id for r in revisits.collect()] == ["<urn:page:3>"]
     assert "Filter (" not in revisits._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_a_page_and_odd_rows_are_archived(spark, tmp_path):
+    long = "<p>é</p>" * 40
+    pages = spark.createDataFrame([*[(i, long) for i in range(9, 0, -1)], (1, long), (None, long),
+                                   (5, "other " * 40)], "page_id long, html string")
+    pages = pages.withColumn("url", F.lit("u"))
+    rows = page_records(pages).collect()
+    assert len(rows) == 12 and {r.refers_to for r in rows} == {None, "<urn:page:1>"}
+    # Page 5 stands for two texts, of which only the common one is a copy.
+    assert sorted(r.record_id or "" for r in rows if r.record_type == "response") == [
+        "", "<urn:page:1>", "<urn:page:1>", "<urn:page:5>"]
+    write_warc(page_records(pages.limit(0)), str(tmp_path / "none"))
+    assert read_warc(spark, str(tmp_path / "none")).count() == 0
