@@ -29,6 +29,13 @@ def test_equal_texts_are_one_group_whatever_their_white_space(spark):
     assert mark_exact_copies(docs.limit(0)).count() == 0
 
 
+def test_different_texts_are_never_copies_however_many_there_are(spark):
+    # Every other length occurs twice, with different beginnings.
+    texts = [start + "x" * n for n in range(2000) for start in "ab"[:1 + n % 2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert mark_exact_copies(docs).where("group_size > 1 OR NOT kept OR keep_id <> doc_id").count() == 0
+
+
 def test_rows_that_repeat_an_id_share_its_fate(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a")], "doc_id long, text string")
     found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in mark_exact_copies(docs).collect()}
