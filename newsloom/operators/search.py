@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,38 +14,102 @@ from newsloom.functions.arrays import explode_elements
 from newsloom.operators.pages import ERROR_CONTENT
 from newsloom.operators.store import best_row_per_url
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task compares about this many articles with as many phrases at a time.
+BLOCK_ARTICLES = 10_000
+BLOCK_PHRASES = 512
+CELLS = 1 << 20
+
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
 
 
+def _best_of_block(k: int):
+    """The ``k`` best articles of a block for each phrase of a block."""
+    columns = ["phrase_no", "url", "title", "score"]
+
+    def spread(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """All elements, and the row that each comes from."""
+        return np.concatenate(lists.to_list()), np.repeat(np.arange(len(lists)), lists.map(len))
+
+    def run(articles: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
+        best = pd.DataFrame(columns=columns)
+        if articles.empty or phrases.empty:
+            return best
+        word, phrase = spread(phrases["words"])
+        words, place = np.unique(word, return_inverse=True)
+        weights = np.zeros((len(words), len(phrases)))
+        weights[place, phrase] = np.concatenate(phrases["weights"].to_list())
+        step = max(1, CELLS // max(weights.shape))
+        for start in range(0, len(articles), step):
+            part = articles.iloc[start:start + step]
+            word, row = spread(part["words"])
+            asked = np.isin(word, words)
+            shares = np.zeros((len(part), len(words)))
+            shares[row[asked], np.searchsorted(words, word[asked])] = (
+                np.concatenate(part["shares"].to_list())[asked])
+            scores = shares @ weights
+            scores = np.where(scores > 0, scores.round(6), -1)
+            least = np.partition(scores, -k, axis=0)[-k] if len(part) > k else 0
+            row, phrase = np.nonzero((scores >= least) & (scores >= 0))
+            found = part[["url", "title"]].iloc[row].assign(
+                phrase_no=phrases["phrase_no"].to_numpy()[phrase], score=scores[row, phrase])
+            best = (pd.concat([best, found[columns]] if len(best) else [found[columns]])
+                    .sort_values(["phrase_no", "score", "url"], ascending=[True, False, True],
+                                 na_position="first").groupby("phrase_no").head(k))
+        return best
+
+    return run
+
+
 def search_articles(params: DataFrame, stored: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best matches among stored articles for every saved search phrase.
 
-    BM25 (k1 = 1.2, b = 0.75) over title and content of each URL's best stored row. Only
-    words that some phrase asks for leave the documents, already counted per document, and
-    that small table is checkpointed because the document frequencies read it as well.
+    BM25 (k1 = 1.2, b = 0.75) over title and content of each URL's best stored row. An article
+    leaves this step as one row with the words that some phrase asks for, numbered and counted.
+    Nearly every article holds a word of nearly every long phrase, so blocks of articles meet
+    blocks of phrases, and only the best of each block are written anywhere.
     """
     phrases = (params.select(F.lower(F.btrim("q", F.lit(" "))).alias("phrase"))
-               .where(F.col("phrase").isNotNull()).distinct())
-    asked = explode_elements(phrases, F.array_distinct(_words(F.col("phrase"))), ("phrase",),
+               .where(F.col("phrase").isNotNull()).distinct()
+               .select(F.monotonically_increasing_id().alias("phrase_no"), "phrase").checkpoint())
+    asked = explode_elements(phrases, F.array_distinct(_words(F.col("phrase"))), ("phrase_no",),
                              "word")
+    words = (asked.select("word").distinct()
+             .select("word", F.monotonically_increasing_id().alias("word_no")).checkpoint())
     content = F.when(F.col("content") != ERROR_CONTENT, F.col("content"))
     text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce(content, F.lit("")))
     docs = best_row_per_url(stored).select("url", "title", _words(text).alias("words"))
-    totals = docs.agg(F.count("*").alias("n"), F.avg(F.size("words")).alias("mean"))
-    found = (explode_elements(docs.withColumn("length", F.size("words")), "words",
-                              ("url", "title", "length"), "word")
-             .join(asked.select("word").distinct(), "word", "left_semi")
-             .groupBy("url", "title", "length", "word").agg(F.count("*").alias("tf"))
+    n, mean = docs.agg(F.count("*"), F.avg(F.size("words"))).first()
+    article = ("url", "title", "length")
+    found = (explode_elements(docs.withColumn("length", F.size("words")), "words", article, "word")
+             .join(F.broadcast(words), "word")
+             .groupBy(*article, "word_no").agg(F.count("*").alias("tf"))
+             .groupBy(*article).agg(F.collect_list(F.struct("word_no", "tf")).alias("hits"))
              .checkpoint())
-    n, mean = totals.select("n").scalar(), totals.select("mean").scalar()
-    df = found.groupBy("word").agg(F.count("*").alias("df"))
+    df = found.select(F.explode("hits.word_no").alias("word_no")).groupBy("word_no").agg(
+        F.count("*").alias("df"))
     weight = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    part = weight * 2.2 * F.col("tf") / (F.col("tf") + 0.3 + 0.9 * F.col("length") / mean)
-    scores = (found.join(df, "word").select("word", "url", "title", part.alias("part"))
-              .join(asked, "word").groupBy("phrase", "url", "title")
-              .agg(F.round(F.sum("part"), 6).alias("score")))
-    rank = F.row_number().over(Window.partitionBy("phrase").orderBy(F.desc("score"), "url"))
-    return (scores.withColumn("rank", rank).where(F.col("rank") <= k)
+    weighted = (asked.join(words, "word").join(df, "word_no")
+                .groupBy("phrase_no").agg(F.collect_list(F.struct(
+                    "word_no", weight.alias("weight"))).alias("asked")))
+    share = F.transform("hits", lambda h: 2.2 * h["tf"] / (
+        h["tf"] + 0.3 + 0.9 * F.col("length") / F.lit(mean)))
+
+    blocks = max(stored.sparkSession.sparkContext.defaultParallelism, 1 + n // BLOCK_ARTICLES)
+    slices = 1 + phrases.count() // BLOCK_PHRASES
+    part = lambda key, number: F.pmod(F.xxhash64(key), F.lit(number)).cast("int")
+    every = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+    articles = found.select(part("url", blocks).alias("block"), every(slices).alias("slice"), "url",
+                            "title", F.col("hits.word_no").alias("words"), share.alias("shares"))
+    asks = weighted.select(every(blocks).alias("block"), part("phrase_no", slices).alias("slice"),
+                           "phrase_no", F.col("asked.word_no").alias("words"),
+                           F.col("asked.weight").alias("weights"))
+    best = (articles.groupBy("block", "slice").cogroup(asks.groupBy("block", "slice"))
+            .applyInPandas(_best_of_block(k), "phrase_no long, url string, title string, "
+                                              "score double"))
+    rank = F.row_number().over(Window.partitionBy("phrase_no").orderBy(F.desc("score"), "url"))
+    return (best.withColumn("rank", rank).where(F.col("rank") <= k).join(phrases, "phrase_no")
             .select("phrase", "rank", "url", "title", "score"))

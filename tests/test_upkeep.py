@@ -203,6 +203,28 @@ def test_search_articles(spark, sf001):
         assert got[key][0] == url and got[key][1] == pytest.approx(score, abs=2e-6)
 
 
+def test_search_stores_each_article_once_and_not_once_a_word(spark, tmp_path, monkeypatch):
+    """Made-up articles with long titles that all hold every word of every phrase."""
+    from newsloom.operators import search
+
+    monkeypatch.setattr(search, "BLOCK_PHRASES", 7)
+    monkeypatch.setattr(search, "CELLS", 300)
+    words = [f"w{i}" for i in range(60)]
+    params = spark.createDataFrame([(" ".join(words[i:]),) for i in range(20)], "q string")
+    rows = [(f"https://a.example/{i:03}", "x" * 2000, " ".join(words)) for i in range(300)]
+    stored = spark.createDataFrame(rows, "url string, title string, content string")
+    monkeypatch.setattr(search, "best_row_per_url", lambda df: df)
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        found = search.search_articles(params, stored).collect()
+    finally:
+        spark.sparkContext.setCheckpointDir(before.removeprefix("file:").rsplit("/", 1)[0])
+    assert sorted((r.phrase, r["rank"], r.url) for r in found) == sorted(
+        (" ".join(words[i:]), n + 1, f"https://a.example/{n:03}") for i in range(20) for n in range(10))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < 5 * 300 * 2000
+
+
 def test_stream_reads_pages_that_arrive_between_batches(spark, tmp_path):
     """Made-up responses and pages: the second batch's page is stored after the first ran."""
     from newsloom.streaming.jobs import read_stream, stream_ingest_articles
