@@ -102,3 +102,13 @@ def test_host_template_blocks(spark):
     pages = spark.createDataFrame(rows, "fetch_id long, host string, html string")
     got = {(r.host, r.text): (r.pages, r.share) for r in X.host_template_blocks(pages).collect()}
     assert got == {("h.example", "Menu"): (5, 1.0)}
+
+
+def test_only_pieces_with_references_leave_arrow():
+    import pyarrow as pa
+
+    from newsloom.functions.html import decode_references
+
+    pieces = pa.array([["a &amp; b", "plain", None], [], None, ["&eacute;", "x"]])
+    assert decode_references.func(pieces).to_pylist() == [["a & b", "plain", None], [], None, ["é", "x"]]
+    assert decode_references.func(pieces.slice(0, 0)).to_pylist() == []
