@@ -39,6 +39,10 @@ RESULT_FIELDS = (StructField("status", IntegerType()), StructField("body", Strin
                  StructField("error", StringType()))
 
 
+# A task holds the replies to this many requests before it passes them on.
+AT_A_TIME = 512
+
+
 class ReplayTransport:
     """Answers each request with the recorded reply carried on its row."""
 
@@ -203,8 +207,13 @@ def rest_fanout(requests: DataFrame, transport: Callable[[pd.DataFrame], pd.Data
     schema = StructType(keep + list(RESULT_FIELDS))
     names = [f.name for f in keep]
 
-    def run(batches):
+    def few(batches):
         for pdf in batches:
+            for start in range(0, len(pdf), AT_A_TIME):
+                yield pdf.iloc[start:start + AT_A_TIME].reset_index(drop=True)
+
+    def run(batches):
+        for pdf in few(batches):
             safe = pdf["_unsafe"].isna()
             result = pd.DataFrame({"status": pd.Series([None] * len(pdf), dtype="Int32"),
                                    "body": pd.Series([None] * len(pdf), dtype=object),

@@ -229,3 +229,14 @@ def test_redirect_targets_follow_the_safety_rule():
     for url in ("http://10.1.2.3/", "ftp://news.example/", "https://user@news.example/",
                 "http://LOCALHOST:8080/x", "http://192.168.0.9/", "https:///nohost"):
         assert not rest.safe_target(url), url
+
+
+def test_a_task_holds_the_replies_to_few_requests(spark):
+    def transport(batch):
+        return pd.DataFrame({"status": [len(batch)] * len(batch), "body": "", "error": None})
+
+    requests = (spark.range(1200, numPartitions=1)
+                .selectExpr("id", "concat('https://a.example/', id) AS request_url"))
+    sent = rest.rest_fanout(requests, transport).collect()
+    assert sorted(r.id for r in sent) == list(range(1200))
+    assert max(r.status for r in sent) <= 512
