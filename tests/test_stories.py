@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from newsloom.operators.stories import follow_stories
+from pyspark.sql import functions as F
+
+from newsloom.operators.duplicates import shingle_digests
+from newsloom.operators.stories import _followed, follow_stories
 
 START = dt.datetime(2026, 3, 1)
 SCHEMA = "report_id string, published timestamp, text string"
@@ -59,3 +62,28 @@ def test_closed_stories_and_odd_reports(spark, tmp_path):
     nothing = spark.createDataFrame([], SCHEMA)
     assert follow_stories(nothing, str(tmp_path / "b"), 0).count() == 0
     assert follow_stories(nothing, str(tmp_path / "b"), 1).count() == 0
+
+
+def rows_moved(node, seen):
+    """Rows written by the shuffles of a finished plan; a shuffle that is read twice counts once."""
+    kind = node.getClass().getSimpleName()
+    if kind == "ReusedExchangeExec":
+        return 0
+    written = node.metrics().get("shuffleRecordsWritten") if kind == "ShuffleExchangeExec" else None
+    below = [node.children().apply(i) for i in range(node.children().size())]
+    if kind == "AdaptiveSparkPlanExec":
+        below = [node.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        below = [node.plan()]
+    seen.append(kind)
+    return (written.get().value() if written else 0) + sum(rows_moved(b, seen) for b in below)
+
+
+def test_a_report_is_not_moved_for_every_open_day(spark):
+    texts = (spark.createDataFrame(reports(), SCHEMA)
+             .select("report_id", "published", shingle_digests(F.col("text")).alias("shingles")).checkpoint())
+    found, seen = _followed(texts, texts.limit(0)), []
+    assert 100 < len(found.collect()) < 180
+    moved = rows_moved(found._jdf.queryExecution().executedPlan(), seen)
+    # 32 values a report, some of them in two groups, and the pairs found by them.
+    assert "ShuffleExchangeExec" in seen and 32 * 180 < moved < 80 * 180
