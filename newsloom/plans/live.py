@@ -33,6 +33,7 @@ from newsloom.operators.responses import (
 from newsloom.operators.visits import schedule_fetches
 from newsloom.plans.ingest import ingest_articles
 from newsloom.plans.ledger import Ledger
+from newsloom.session import checkpoint_dir
 from newsloom.sources.requests import (
     DEFAULT_BASE, accepted_parameters, build_requests, validate_parameters)
 from newsloom.sources.rest import paced_fanout, rest_fanout
@@ -89,20 +90,26 @@ def send_missing(items: DataFrame, key: str, send: Send, settled: Column, path:
     ``send`` gets the items still to be sent and the answers so far (None at first). All
     answers are appended to the table at ``path``, and items that answers there
     settle already aren't sent. Sending also ends when no answer comes at all. Returns that table.
+
+    What is left to send is kept in the checkpoint folder, so that an attempt starts from the items
+    of the one before and neither looks up ``items`` nor judges the answers a second time.
     """
     spark = items.sparkSession
+    checkpoint_dir(spark)
     none = send(items.limit(0), None)
     none.write.mode("ignore").parquet(path)
     stored = spark.read.schema(none.schema).parquet(path)
+    todo, known = items, stored.count()
     for attempt in itertools.count() if attempts is None else range(attempts):
-        todo = items.join(stored.where(settled).select(key), key, "left_anti")
+        todo = todo.join(stored.where(settled).select(key), key, "left_anti").checkpoint()
         if todo.isEmpty():
             break
         if attempt and backoff_seconds:
             time.sleep(backoff_seconds * 2 ** (attempt - 1))
         send(todo, stored).write.mode("append").parquet(path)
-        known, stored = stored.count(), spark.read.schema(none.schema).parquet(path)
-        if stored.count() == known:
+        stored = spark.read.schema(none.schema).parquet(path)
+        before, known = known, stored.count()
+        if known == before:
             break
     return stored
 
@@ -153,25 +160,35 @@ def supervise(params: DataFrame, call: Send, pages_of: Callable[[DataFrame], Dat
                              f"{staging}/responses", attempts, backoff_seconds)
     append_new(quarantine_bad_responses(responses), "response_id", f"{staging}/bad_responses")
     usable = usable_responses(responses)
+    answers = usable.select("request_id", "response_id").checkpoint()
     seen = (flatten_articles(usable, keep=("requested_at",)).where("url IS NOT NULL")
             .groupBy("url").agg(F.min("requested_at").alias("first_seen")))
     pages = pages_of(seen)
+    latest = latest_success(pages).checkpoint()
     ledger = Ledger(params.sparkSession, f"{staging}/ledger", output_path, fmt, options)
-    ledger.append(usable, "response_id", lambda new: ingest_articles(params, new, pages))
-    return account_for(params, responses, pages)
+
+    def rows_of(new: DataFrame) -> DataFrame:
+        return ingest_articles(params, responses.join(new, "response_id", "left_semi"), pages,
+                               latest=latest)
+
+    ledger.append(answers, "response_id", rows_of)
+    return account_for(params, responses, answers, latest)
 
 
-def account_for(params: DataFrame, responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """What became of every request; see ``supervise``."""
-    usable = usable_responses(responses).select("request_id", "response_id", "body")
-    found = latest_success(pages).select("url", F.lit(True).alias("found"))
-    articles = (flatten_articles(usable, keep=("request_id",)).select("request_id", "url")
+def account_for(params: DataFrame, responses: DataFrame, answers: DataFrame,
+                latest: DataFrame) -> DataFrame:
+    """What became of every request; see ``supervise``.
+
+    ``answers`` names the usable responses, ``latest`` the URLs with a successful download.
+    """
+    found = latest.select("url", F.lit(True).alias("found"))
+    articles = (flatten_articles(usable_responses(responses), keep=("request_id",)).select("request_id", "url")
                 .join(found, "url", "left").groupBy("request_id")
                 .agg(F.count("*").alias("articles"), F.count_distinct("url").alias("urls"),
                      F.count_distinct(F.when(F.col("found").isNull(), F.col("url")))
                      .alias("page_errors")))
     calls = responses.groupBy("request_id").agg(F.count("*").alias("attempts"))
-    answer = usable.groupBy("request_id").agg(F.max("response_id").alias("response_id"))
+    answer = answers.groupBy("request_id").agg(F.max("response_id").alias("response_id"))
     refused = validate_parameters(params).select("request_id", F.lit(True).alias("refused"))
     outcome = (F.when(F.col("refused"), "refused")
                .when(F.col("response_id").isNotNull(), "answered").otherwise("failed"))

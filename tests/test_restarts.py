@@ -10,7 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from newsloom.operators.responses import (
     decode_responses, flatten_articles, infer_response_schema, quarantine_bad_responses)
 from newsloom.plans.ledger import Ledger
-from newsloom.plans.live import recorded_calls, supervise
+from newsloom.plans.live import recorded_calls, send_missing, supervise
 
 RESPONSES = ("response_id long, request_id long, requested_at timestamp, status int, body string, "
              "error string")
@@ -109,3 +109,32 @@ def test_a_repeated_field_name_costs_no_article(spark):
     assert decode_responses(rows).first().n_articles == 2
     paths = {r.path: r.kinds for r in infer_response_schema(rows).collect()}
     assert paths[".articles[].url"] == ["string"]
+
+
+def test_items_are_looked_up_once_for_all_attempts(spark, tmp_path):
+    lookups, sent = spark.sparkContext.accumulator(0), []
+
+    def counted(n):
+        lookups.add(1)
+        return n
+
+    def send(todo, stored):
+        if stored is not None:
+            sent.append(todo.count())
+        return todo.select("id", (F.col("id") < 2 * len(sent)).alias("ok"))
+
+    items = spark.range(6).select(F.udf(counted, "long")("id").alias("id"))
+    answers = send_missing(items, "id", send, F.col("ok"), str(tmp_path / "answers"), 3, 0)
+    assert sent == [6, 4, 2]
+    assert answers.count() == 12
+    assert lookups.value == 6
+
+
+def test_the_report_of_a_run_reads_no_pages_again(spark, tmp_path):
+    params, history, pages = _tables(spark)
+    pages.write.parquet(str(tmp_path / "pages"))
+    pages = spark.read.parquet(str(tmp_path / "pages"))
+    report = supervise(params, recorded_calls(history), lambda _: pages, str(tmp_path / "run"),
+                       F.coalesce(F.col("status") == 200, F.lit(False)), str(tmp_path / "out"))
+    assert not set(pages.inputFiles()) & set(report.inputFiles())
+    assert {r.request_id: r.page_errors for r in report.collect()} == {1: 1, 2: 2, 3: 0, 4: 0, 5: 0}
