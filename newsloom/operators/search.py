search_articles: stored texts are shuffled once, and words are counted in their article's row

Symptom: search shuffled 13 times its input: the stored articles were compacted twice, and then every pair of an article and a word moved twice more with the article's url and title.
Evidence: search_articles over 0.01 GB wrote 123 MB of shuffle with 16 exchanges in its plan and read 25,286 rows; the largest task of a profile over the same tables held 52 MB of execution memory.
Fix: compaction returns its grouping key, so later steps by url stay where the rows are; words are sorted and counted within the row; the number and mean length of articles come from the stored result instead of a second pass; Spark decides by size whether the searched words are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 367 -> 297 s, shuffle 1.30 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 102 MB; at 6 GB of input CPU 1239 -> 907 s, shuffle 11.12 -> 2.80 GB, spill 0.10 -> 0.84 GB, read 1.12 -> 0.56 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 941 -> 275 MB; with hot keys, at 1 GB of input CPU 360 -> 366 s, shuffle 1.30 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 302 -> 102 MB.

@@ -26,6 +26,20 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``length`` of ``words``, and in ``counts`` each different word once with its ``tf``.
+
+    Equal words stand side by side once they are sorted, so they are counted in the article's own row.
+    """
+    rest = [c for c in docs.columns if c != "words"]
+    first = lambda word, i: F.when((i == 0) | (word != F.get("words", i - 1)), i)
+    count = lambda i, n: F.struct(F.get("words", i).alias("word"), (
+        F.coalesce(F.get("firsts", n + 1), F.col("length")) - i).alias("tf"))
+    return (docs.select(*rest, F.sort_array("words").alias("words"), F.size("words").alias("length"))
+            .withColumn("firsts", F.array_compact(F.transform("words", first)))
+            .select(*rest, "length", F.transform("firsts", count).alias("counts")))
+
+
 def _best_of_block(k: int):
     """The ``k`` best articles of a block for each phrase of a block."""
     columns = ["phrase_no", "url", "title", "score"]
@@ -67,8 +81,9 @@ def _best_of_block(k: int):
 def search_articles(params: DataFrame, stored: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best matches among stored articles for every saved search phrase.
 
-    BM25 (k1 = 1.2, b = 0.75) over title and content of each URL's best stored row. An article
-    leaves this step as one row with the words that some phrase asks for, numbered and counted.
+    BM25 (k1 = 1.2, b = 0.75) over title and content of each URL's best stored row. The texts are
+    read once: an article stays where its best row was found and becomes one row with its length and
+    the words that some phrase asks for, numbered and counted.
     Nearly every article holds a word of nearly every long phrase, so blocks of articles meet
     blocks of phrases, and only the best of each block are written anywhere.
     """
@@ -82,13 +97,16 @@ def search_articles(params: DataFrame, stored: DataFrame, k: int = 10) -> DataFr
     content = F.when(F.col("content") != ERROR_CONTENT, F.col("content"))
     text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce(content, F.lit("")))
     docs = best_row_per_url(stored).select("url", "title", _words(text).alias("words"))
-    n, mean = docs.agg(F.count("*"), F.avg(F.size("words"))).first()
     article = ("url", "title", "length")
-    found = (explode_elements(docs.withColumn("length", F.size("words")), "words", article, "word")
-             .join(F.broadcast(words), "word")
-             .groupBy(*article, "word_no").agg(F.count("*").alias("tf"))
-             .groupBy(*article).agg(F.collect_list(F.struct("word_no", "tf")).alias("hits"))
-             .checkpoint())
+    # Of the words that no phrase asks for, the first one keeps its article among the rows.
+    hit = F.when(F.col("word_no").isNotNull(), F.struct("word_no", "tf"))
+    articles = (_counted(docs).select(*article, F.posexplode_outer("counts").alias("pos", "count"))
+                .select(*article, "pos", "count.word", "count.tf").join(words, "word", "left")
+                .where(F.col("word_no").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
+                .groupBy(*article).agg(F.collect_list(hit).alias("hits"))
+                .checkpoint())
+    n, mean = articles.agg(F.count("*"), F.avg("length")).first()
+    found = articles.where(F.size("hits") > 0)
     df = found.select(F.explode("hits.word_no").alias("word_no")).groupBy("word_no").agg(
         F.count("*").alias("df"))
     weight = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -102,12 +120,12 @@ def search_articles(params: DataFrame, stored: DataFrame, k: int = 10) -> DataFr
     slices = 1 + phrases.count() // BLOCK_PHRASES
     part = lambda key, number: F.pmod(F.xxhash64(key), F.lit(number)).cast("int")
     every = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
-    articles = found.select(part("url", blocks).alias("block"), every(slices).alias("slice"), "url",
-                            "title", F.col("hits.word_no").alias("words"), share.alias("shares"))
+    parts = found.select(part("url", blocks).alias("block"), every(slices).alias("slice"), "url",
+                         "title", F.col("hits.word_no").alias("words"), share.alias("shares"))
     asks = weighted.select(every(blocks).alias("block"), part("phrase_no", slices).alias("slice"),
                            "phrase_no", F.col("asked.word_no").alias("words"),
                            F.col("asked.weight").alias("weights"))
-    best = (articles.groupBy("block", "slice").cogroup(asks.groupBy("block", "slice"))
+    best = (parts.groupBy("block", "slice").cogroup(asks.groupBy("block", "slice"))
             .applyInPandas(_best_of_block(k), "phrase_no long, url string, title string, "
                                               "score double"))
     rank = F.row_number().over(Window.partitionBy("phrase_no").orderBy(F.desc("score"), "url"))

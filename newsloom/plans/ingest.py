@@ -102,6 +102,8 @@ def one_row_per_url(rows: DataFrame, longest_content: bool = False) -> DataFrame
     (optionally the longest content next), then the smallest row by the
     columns in table order. A partial min_by aggregate, so a URL with a
     huge number of rows is reduced in every map task before the shuffle.
+    The url returned is the grouping key, so that Spark knows how the rows are
+    spread and later steps by url need no further shuffle.
     """
     prefs = [(F.col("content") == ERROR_CONTENT)]
     if longest_content:
@@ -110,7 +112,7 @@ def one_row_per_url(rows: DataFrame, longest_content: bool = False) -> DataFrame
     cols = rows.columns
     return (rows.where(F.col("url").isNotNull()).groupBy("url")
             .agg(F.min_by(F.struct(*cols), order).alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+            .select(*[F.col("url" if c == "url" else f"r.{c}").alias(c) for c in cols]))
 
 
 def upsert_articles(stored: DataFrame, new_rows: DataFrame,

@@ -60,6 +60,12 @@ def test_compaction_prefers_text_then_longest(spark):
     assert got == [("u1", None)]
 
 
+def test_steps_by_url_after_compaction_need_no_further_shuffle(spark):
+    stored = _rows(spark, [("a", None, None, "S", "t", "u1", None, "text", None)])
+    later = I.compact_article_store(stored).groupBy("url").agg(F.collect_list("title"))
+    assert later._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+
+
 def test_sample_is_exact_per_stratum_and_seeded(spark, sf001):
     stored = spark.read.parquet(f"{sf001}/article_store.parquet")
     pop = S.best_row_per_url(stored).groupBy("source_name").count().toPandas()

@@ -174,6 +174,19 @@ def test_article_revisions(spark, sf001):
     assert got == expected and got
 
 
+def test_articles_without_searched_words_still_count_in_scores(spark):
+    from newsloom.operators.search import search_articles
+
+    stored = spark.createDataFrame(
+        [("u1", "Ferry, ferry", None), ("u1", "Ferry", "Error"), ("u2", None, "Error"),
+         ("u3", "harbour", ""), (None, "ferry", "ferry")], "url string, title string, content string")
+    params = spark.createDataFrame([(" FERRY",), ("ferry",), ("tide",), ("",), (None,)], "q string")
+    found = search_articles(params, stored).collect()
+    # Three articles of 2, 0 and 1 words; the first one has the word twice.
+    score = round(math.log(1 + 2.5 / 1.5) * 2.2 * 2 / (2 + 0.3 + 0.9 * 2), 6)
+    assert [tuple(r) for r in found] == [("ferry", 1, "u1", "Ferry, ferry", score)]
+
+
 def test_search_articles(spark, sf001):
     def words(text):
         return re.findall(r"[^\W_]+", text.lower())
