op13_exact_copies: texts are read twice instead of three times

Symptom: all texts were read and their white space unified a third time, only to attach the groups that had been found.
Evidence: op13_exact_copies over 0.51 GB took 218 task seconds per GB, in three scans of equal cost; the text of every document was unified in each.
Fix: the second scan stores each document's digest together with the columns that the caller keeps, and the groups are joined to that small table; the job no longer carries the texts along.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 334 -> 312 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.26 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 1775 -> 1270 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 12.59 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 196 -> 185 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.39 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -31,7 +31,7 @@ def _shared(slots: DataFrame) -> DataFrame:
     return bitmap_of(slots.groupBy("slot").count().where("count > 1"))
 
 
-def mark_exact_copies(docs: DataFrame) -> DataFrame:
+def mark_exact_copies(docs: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """``docs`` with ``keep_id``, ``group_size`` and ``kept``; needs ``doc_id`` and ``text``.
 
     Texts are equal if they differ in white space only; null counts as empty.
@@ -39,10 +39,15 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     ``group_size`` their number; ``kept`` tells whether a row has that id. Rows that
     repeat an id are one document and share its fate. Rows without an id stay only if no
     equal text has one. Further columns are carried along; those named like a
-    result are replaced.
+    result are replaced. ``keep`` names the columns to carry, by default all.
+
+    The texts are read twice: for their lengths and beginnings, and to hash those that are still
+    alike. The second time, digests are stored together with the carried columns, so a
+    caller that has no more use for the texts leaves them out of ``keep``.
     """
     results = ("keep_id", "group_size", "kept")
-    there, back = carried([c for c in docs.columns if c not in results])
+    columns = docs.columns if keep is None else keep
+    there, back = carried([c for c in columns if c not in results])
     rows = docs.count()
     slot = lambda *parts: slot_of(F.xxhash64(*parts), rows)
     length, start = F.length("plain"), F.substring("plain", 1, PREFIX)
@@ -55,7 +60,7 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     # Rows that match nothing may still share a slot by chance, so they never form a group. Their
     # slot only spreads them over the tasks of the join.
     digest = F.when(F.col("matched"), F.sha2("plain", 256)).otherwise(F.col("slot").cast("string"))
-    known = known.withColumn("digest", digest)
+    known = stored_table(known.withColumn("digest", digest).drop("plain", "slot"), "digests")
     groups = stored_table(known.where("matched").groupBy("digest")
                           .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
                           .where("group_size > 1"), "copies")

@@ -35,7 +35,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one of equal text that stays, and a digest of its text."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    marked = mark_exact_copies(docs.withColumn("text_sha256", F.sha2(plain_text("text"), 256)))
+    docs = docs.withColumn("text_sha256", F.sha2(plain_text("text"), 256))
+    marked = mark_exact_copies(docs, keep=("doc_id", "text_sha256"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

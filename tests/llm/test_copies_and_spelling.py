@@ -42,6 +42,18 @@ def test_rows_that_repeat_an_id_share_its_fate(spark):
     assert found == {(1, 1, 3, True), (2, 1, 3, False)}
 
 
+def test_the_result_reads_no_text_again(spark, tmp_path):
+    rows = [(1, "a", "x"), (2, "a ", "y"), (3, None, None), (None, "a", "z")]
+    spark.createDataFrame(rows, "doc_id long, text string, `my.tag` string").write.parquet(
+        str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = mark_exact_copies(docs, keep=("my.tag",))
+    assert found.columns == ["my.tag", "keep_id", "group_size", "kept"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("x", 1, 2, True), ("y", 2, 1, True), (None, 3, 1, True), ("z", 1, 2, False)}
+    assert not set(docs.inputFiles()) & set(found.inputFiles())
+
+
 def _near(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
