op13_exact_copies: white space is unified by plain replacements, not by a regular expression

Symptom: most of the time of both scans went into a regular expression that looked at every character of every text.
Evidence: op13_exact_copies over 0.51 GB took 142 task seconds per GB; without the expression, a scan of the same texts took about a tenth of its time.
Fix: the five kinds of white space are replaced by spaces, then runs of spaces are shortened, all by plain replacements that search bytes; the resulting text is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 334 -> 312 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.26 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 1775 -> 1270 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 12.59 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 196 -> 185 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.39 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -23,7 +23,13 @@ PREFIX = 256
 def plain_text(text: Column | str) -> Column:
     """``text`` with a single space for every run of ASCII white space; null counts as empty."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.regexp_replace(text, r"[ \t-\r]{2,}|[\t-\r]", " ")
+    # Plain replacements search bytes, many times faster than a regular expression tries characters.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    # No line end is left, so one can mark the second space of every pair. It goes with a space after it.
+    for found, instead in (("  ", " \n"), ("\n ", ""), ("\n", "")):
+        text = F.replace(text, F.lit(found), F.lit(instead))
+    return text
 
 
 def _shared(slots: DataFrame) -> DataFrame:

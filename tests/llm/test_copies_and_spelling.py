@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from newsloom.llm.exact_copies import mark_exact_copies
+from newsloom.llm.exact_copies import mark_exact_copies, plain_text
 from newsloom.llm.spelling import count_words, spelling_variants
 
 
@@ -42,6 +43,16 @@ def test_rows_that_repeat_an_id_share_its_fate(spark):
     assert found == {(1, 1, 3, True), (2, 1, 3, False)}
 
 
+def test_plain_text_has_one_space_for_any_run_of_white_space(spark):
+    runs = ["".join(r) for n in range(5) for r in product(" \t\n\v\f\r", repeat=n)]
+    runs += [" " * n for n in range(5, 70)]
+    texts = [f"{run}é{run}b{run}\xa0" for run in runs] + [None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = rows.select("n", plain_text("text").alias("plain")).collect()
+    assert all(r.plain == re.sub("[\x20\x09-\x0d]+", " ", texts[r.n] or "") for r in found)
+    assert "regexp" not in rows.select(plain_text("text"))._jdf.queryExecution().toString()
+
+
 def test_the_result_reads_no_text_again(spark, tmp_path):
     rows = [(1, "a", "x"), (2, "a ", "y"), (3, None, None), (None, "a", "z")]
     spark.createDataFrame(rows, "doc_id long, text string, `my.tag` string").write.parquet(
